@@ -23,7 +23,7 @@ def is_data_file(path: Column) -> Column:
 
 def _valid_partition_dir(name: Column, key: str) -> Column:
     value = F.substring(name, len(key) + 2, 64)
-    parsed = F.try_to_date(value, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(value, "yyyy-MM-dd")
     return (
         name.startswith(f"{key}=")
         & value.rlike(r"^\d{4}-\d{2}-\d{2}$")
@@ -41,7 +41,7 @@ def audit_layout(listing: DataFrame, root: str, key: str = "updated") -> DataFra
     rel = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
     parts = F.split(rel, "/")
     dirs = F.slice(parts, 1, F.size(parts) - 1)
-    valid = (F.size(dirs) == 1) & F.coalesce(_valid_partition_dir(F.element_at(dirs, 1), key), F.lit(False))
+    valid = (F.size(dirs) == 1) & F.coalesce(_valid_partition_dir(F.try_element_at(dirs, F.lit(1)), key), F.lit(False))
     return (
         listing.where(is_data_file(path))
         .select(rel.alias("rel_path"), dirs.alias("partition_values"), valid.alias("is_valid"))
@@ -58,7 +58,7 @@ def partition_sizes(listing: DataFrame, root: str, key: str = "updated") -> Data
     ok = path.startswith(prefix) & (F.size(parts) == 2) & is_data_file(path) & _valid_partition_dir(folder, key)
     return (
         listing.where(ok)
-        .groupBy(F.try_to_date(F.substring(folder, len(key) + 2, 10), F.lit("yyyy-MM-dd")).alias(key))
+        .groupBy(F.try_to_date(F.substring(folder, len(key) + 2, 10), "yyyy-MM-dd").alias(key))
         .agg(
             F.count("*").cast("bigint").alias("files"),
             F.sum("length").cast("bigint").alias("bytes"),
