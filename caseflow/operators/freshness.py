@@ -10,7 +10,7 @@ maximum of all earlier months. No step gathers the whole log into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import http_date_epoch
@@ -22,12 +22,20 @@ def remote_epoch(log: DataFrame) -> DataFrame:
     return log.withColumn("remote_epoch", epoch.cast("bigint"))
 
 
-def freshness_decisions(log: DataFrame, order: tuple[str, ...] = ("checked_at", "fetch_id"), block: str = "month") -> DataFrame:
+def freshness_decisions(
+    log: DataFrame,
+    order: tuple[str, ...] = ("checked_at", "fetch_id"),
+    block: Column | None = None,
+) -> DataFrame:
     """One decision per check: ``error``, ``load`` or ``skip``, with the stamp after it.
 
-    Checks are taken in ``order``. The stamp starts at 0.
+    Checks are taken in ``order``. The stamp starts at 0. ``block`` groups
+    consecutive checks for the scan and must not decrease along ``order``;
+    by default it is the calendar month of the first order column.
     """
-    checks = remote_epoch(log).withColumn("_block", F.date_trunc(block, F.col(order[0])))
+    if block is None:
+        block = F.date_trunc("month", F.col(order[0]))
+    checks = remote_epoch(log).withColumn("_block", block)
     committed = F.when(F.col("transfer_ok") & F.col("remote_epoch").isNotNull(), F.col("remote_epoch"))
     checks = checks.withColumn("_committed", committed)
 

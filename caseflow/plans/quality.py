@@ -238,7 +238,7 @@ SELECT id, updated, country_region, reason FROM (
   FROM case_reports) WHERE reason IS NOT NULL
 """
 
-_FILLED_SQL = """
+FILLED_COLUMNS_SQL = """
 id, updated, COALESCE(confirmed, 0) AS confirmed, confirmed_change, COALESCE(deaths, 0) AS deaths, deaths_change,
 COALESCE(recovered, 0) AS recovered, COALESCE(recovered_change, 0) AS recovered_change,
 COALESCE(CASE WHEN isnan(latitude) THEN NULL ELSE latitude END, 0) AS latitude,
@@ -247,7 +247,7 @@ iso2, iso3, country_region, admin_region_1, iso_subdivision, admin_region_2, loa
 """
 
 PREVIEW_DAILY_SQL = f"""
-SELECT {_FILLED_SQL} FROM case_reports WHERE {CLEAN_SQL}
+SELECT {FILLED_COLUMNS_SQL} FROM case_reports WHERE {CLEAN_SQL}
 ORDER BY updated NULLS FIRST, country_region NULLS FIRST, admin_region_1 NULLS FIRST, admin_region_2 NULLS FIRST, id
 LIMIT 100
 """

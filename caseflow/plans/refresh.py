@@ -32,6 +32,8 @@ from caseflow.operators.rollups import (
     to_regional_serving,
 )
 from caseflow.plans import DEFAULT_AS_OF
+from caseflow.plans.feed_reports import CLEAN_SQL
+from caseflow.plans.quality import FILLED_COLUMNS_SQL
 from caseflow.session import new_work_dir
 from caseflow.sinks import fs, serving
 from caseflow.sinks.partitions import replace_partitions, write_partitioned
@@ -314,3 +316,46 @@ def serving_dedupe_country(spark, tables_dir) -> DataFrame:
     store = _seeded_store(spark, tables_dir, "country_based")
     dedupe_store(spark, store, S.COUNTRY_SERVING_SCHEMA, [S.UPDATED, "country", "death", "confirmed"])
     return serving.read_store(spark, store, S.COUNTRY_SERVING_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) of what each job stores, at its default parameters.
+
+DAILY_CLEAN_REFRESH_SQL = f"""
+SELECT {FILLED_COLUMNS_SQL} FROM case_reports WHERE {CLEAN_SQL} AND updated >= DATE '2021-12-28'
+"""
+
+NOTEBOOK_DAY_LOAD_SQL = f"""
+SELECT {FILLED_COLUMNS_SQL} FROM case_reports WHERE {CLEAN_SQL} AND updated = DATE '2021-12-31'
+"""
+
+DAILY_FILE_COMPACTION_SQL = f"SELECT {FILLED_COLUMNS_SQL} FROM case_reports WHERE {CLEAN_SQL}"
+
+SERVING_DEDUPE_REGIONAL_SQL = """
+SELECT * FROM regional_based WHERE id IN (
+  SELECT MIN(id) FROM regional_based GROUP BY updated, region, latitude, longitude, death, confirmed)
+"""
+
+SERVING_DEDUPE_COUNTRY_SQL = """
+SELECT * FROM country_based WHERE id IN (
+  SELECT MIN(id) FROM country_based GROUP BY updated, country, death, confirmed)
+"""
+
+REFRESH_ALL_SQL = f"""
+WITH clean AS (SELECT * FROM case_reports WHERE {CLEAN_SQL} AND updated >= DATE '2021-12-28'),
+regional AS (
+  SELECT updated, LEAST(SUM(deaths_change), 2147483647) AS death, LEAST(SUM(confirmed_change), 2147483647) AS confirmed
+  FROM clean GROUP BY updated, country_region, admin_region_1, admin_region_2,
+    COALESCE(CASE WHEN isnan(latitude) THEN NULL ELSE latitude END, 0),
+    COALESCE(CASE WHEN isnan(longitude) THEN NULL ELSE longitude END, 0)),
+country AS (
+  SELECT updated, LEAST(SUM(deaths_change), 2147483647) AS death, LEAST(SUM(confirmed_change), 2147483647) AS confirmed
+  FROM clean GROUP BY updated, country_region)
+SELECT 'daily' AS target, updated, CAST(COUNT(*) AS BIGINT) AS rows, CAST(SUM(deaths_change) AS BIGINT) AS death,
+       CAST(SUM(confirmed_change) AS BIGINT) AS confirmed FROM clean GROUP BY updated
+UNION ALL
+SELECT 'regional_based', updated, CAST(COUNT(*) AS BIGINT), CAST(SUM(death) AS BIGINT), CAST(SUM(confirmed) AS BIGINT)
+FROM regional GROUP BY updated
+UNION ALL
+SELECT 'country_based', updated, CAST(COUNT(*) AS BIGINT), CAST(SUM(death) AS BIGINT), CAST(SUM(confirmed) AS BIGINT)
+FROM country GROUP BY updated
+"""

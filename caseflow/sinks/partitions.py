@@ -60,8 +60,9 @@ def replace_partitions(
 ) -> dict[str, list[str]]:
     """Make the partitions in scope hold exactly the rows of ``df``.
 
-    The scope is every partition with value >= ``since``, or the given
-    ``values``, or the whole table when neither is given. Rows of ``df``
+    The scope is every date partition with value >= ``since``, or the
+    partitions with the given ``values`` (dates or other keys), or the
+    whole table when neither is given. Rows of ``df``
     outside the scope are not written. Partitions in scope that get no rows
     are removed; partitions outside it are left untouched. Returns the
     replaced and removed partition values.
@@ -69,6 +70,7 @@ def replace_partitions(
     spark = df.sparkSession
     root = root.rstrip("/")
     scope_values = None if values is None else sorted(set(values))
+    scope_names = None if scope_values is None else {str(v) for v in scope_values}
     data = df
     if since is not None:
         data = data.where(F.col(key) >= F.lit(since))
@@ -79,14 +81,12 @@ def replace_partitions(
     write_partitioned(data, staging, by=key, max_records=max_records, sort_keys=sort_keys, mode="errorifexists")
 
     def in_scope(value: str) -> bool:
+        if scope_names is not None:
+            return value in scope_names
+        if since is None:
+            return True
         d = fs.date_value(value)
-        if d is None:
-            return False
-        if since is not None and d < since:
-            return False
-        if scope_values is not None and d not in scope_values:
-            return False
-        return True
+        return d is not None and d >= since
 
     staged = fs.partition_values(spark, staging, key)
     existing = [v for v in fs.partition_values(spark, root, key) if in_scope(v)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseflow import schema as S
 from caseflow.plans import refresh as RF
 from caseflow.plans.feed_reports import CLEAN_SQL
-from caseflow.plans.quality import _FILLED_SQL
+from caseflow.plans.quality import FILLED_COLUMNS_SQL
 from caseflow.sinks import serving
 from tests.oracle import assert_same, duck, rows_of
 
@@ -25,7 +25,7 @@ def _files(root):
 def test_daily_refresh_matches_sql_and_reruns(spark, sf001, workdir):
     root = os.path.join(workdir, "daily")
     df = RF.daily_clean_refresh(spark, sf001, daily_root=root)
-    sql = f"SELECT {_FILLED_SQL} FROM case_reports WHERE {CLEAN_SQL} AND updated >= DATE '2021-12-28'"
+    sql = f"SELECT {FILLED_COLUMNS_SQL} FROM case_reports WHERE {CLEAN_SQL} AND updated >= DATE '2021-12-28'"
     assert_same(df, sf001, sql)
     assert df.schema == S.FEED_SCHEMA
     first = sorted(os.listdir(root))
@@ -169,7 +169,7 @@ def test_day_rollups_append(spark, sf001):
 
 def test_compaction_keeps_rows_and_caps_files(spark, sf001):
     df = RF.daily_file_compaction(spark, sf001)
-    assert_same(df, sf001, f"SELECT {_FILLED_SQL} FROM case_reports WHERE {CLEAN_SQL}")
+    assert_same(df, sf001, f"SELECT {FILLED_COLUMNS_SQL} FROM case_reports WHERE {CLEAN_SQL}")
 
 
 def test_dedupe(spark, odd):
