@@ -101,7 +101,10 @@ def _matching_names(rows: DataFrame, country: str, col: str) -> DataFrame:
 
     target = _accent_fold(country)
     names = rows.select(col).distinct()
-    return names.where(fold_accents_key(F.col(col)) == F.lit(target))
+    # Marked nondeterministic so the optimizer cannot copy this predicate
+    # through the join onto every row: the folding runs on distinct names only.
+    folded = fold_accents_key.asNondeterministic()(F.col(col))
+    return names.where(folded == F.lit(target))
 
 
 def country_trend_any_case(

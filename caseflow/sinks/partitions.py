@@ -38,15 +38,18 @@ def write_partitioned(
     max_records: int = S.MAX_ROWS_PER_FILE,
     sort_keys: Sequence[str] | None = S.DAILY_SORT_KEYS,
     mode: str = "append",
+    private: bool = False,
 ) -> None:
-    """Write ``df`` under ``path/<by>=<value>/`` with at most ``max_records`` rows per file."""
-    (
-        _ordered(df, sort_keys)
-        .write.mode(mode)
-        .option("maxRecordsPerFile", max_records)
-        .partitionBy(by)
-        .parquet(path)
-    )
+    """Write ``df`` under ``path/<by>=<value>/`` with at most ``max_records`` rows per file.
+
+    ``private`` marks a folder no reader sees yet (staging, a new store):
+    its task outputs are committed straight into place, saving a second
+    rename of every file at job commit.
+    """
+    writer = _ordered(df, sort_keys).write.mode(mode).option("maxRecordsPerFile", max_records)
+    if private:
+        writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.partitionBy(by).parquet(path)
 
 
 def replace_partitions(
@@ -78,7 +81,9 @@ def replace_partitions(
         data = data.where(F.col(key).isin([F.lit(v) for v in scope_values]))
 
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    write_partitioned(data, staging, by=key, max_records=max_records, sort_keys=sort_keys, mode="errorifexists")
+    write_partitioned(
+        data, staging, by=key, max_records=max_records, sort_keys=sort_keys, mode="errorifexists", private=True
+    )
 
     def in_scope(value: str) -> bool:
         if scope_names is not None:

@@ -24,7 +24,7 @@ from caseflow.sinks.partitions import replace_partitions, write_partitioned
 
 def seed_store(df: DataFrame, path: str) -> None:
     """Write an existing serving table into a new store folder."""
-    write_partitioned(df, path, by=S.UPDATED, sort_keys=(S.UPDATED,), mode="errorifexists")
+    write_partitioned(df, path, by=S.UPDATED, sort_keys=(S.UPDATED,), mode="errorifexists", private=True)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

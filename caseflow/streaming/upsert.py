@@ -38,7 +38,8 @@ def upsert(batch: DataFrame, store: str, keys: Sequence[str], partition_col: str
             current = current.select(*batch.columns)
             kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
             rows = kept.unionByName(batch)
-        replace_partitions(rows, store, key=partition_col, values=touched, sort_keys=None)
+        # A range shuffle on the folder key writes about one file per folder.
+        replace_partitions(rows, store, key=partition_col, values=touched, sort_keys=(partition_col,))
     finally:
         batch.unpersist()
 
