@@ -65,3 +65,10 @@ def partition_sizes(listing: DataFrame, root: str, key: str = "updated") -> Data
             F.max("modification_time").alias("last_modified"),
         )
     )
+
+
+def audit_folder(spark, root: str, key: str = "updated") -> DataFrame:
+    """Audit a live folder: list its files (metadata only) and check their layout."""
+    from caseflow.sources.listing import list_files
+
+    return audit_layout(list_files(spark, root), root, key)

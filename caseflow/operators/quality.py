@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,13 +120,13 @@ def name_variants(feed: DataFrame) -> DataFrame:
     ).select("v.level", "v.variant")
     counts = stacked.where(F.col("variant").isNotNull()).groupBy("level", "variant").agg(F.count("*").alias("rows"))
     keyed = counts.withColumn("normalized", variant_key(F.col("variant")))
-    groups = (
-        keyed.groupBy("level", "normalized")
-        .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
-        .drop("_n")
+    # A group holds the raw spellings of one name, so the window stays small.
+    per_name = Window.partitionBy("level", "normalized")
+    return (
+        keyed.withColumn("_variants", F.count("*").over(per_name))
+        .where(F.col("_variants") > 1)
+        .select("level", "normalized", "variant", "rows")
     )
-    return keyed.join(groups, ["level", "normalized"], "left_semi").select("level", "normalized", "variant", "rows")
 
 
 def world_vs_parts(feed: DataFrame) -> DataFrame:
@@ -144,31 +144,68 @@ def world_vs_parts(feed: DataFrame) -> DataFrame:
     )
 
 
+def _canonical_text(field: T.StructField):
+    """A text form that is equal exactly when two values count as one distinct value.
+
+    Floating values fold -0.0 into 0.0 and every NaN into one value, as
+    Spark's grouping does; other types cast to text without collisions.
+    """
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return F.when(c == 0, F.lit("0")).otherwise(c.cast("string"))
+    if isinstance(field.dataType, T.StringType):
+        return c
+    return c.cast("string")
+
+
 def column_profile(feed: DataFrame) -> DataFrame:
-    """Rows, NULLs, NaNs and exact distinct values of every column, in one pass.
+    """Rows, NULLs, NaNs and exact distinct values of every column.
 
-    All columns are aggregated in a single job; Spark expands the distinct
-    counts into one shuffle keyed by (column, value) with map-side dedupe.
+    Counts come from one aggregation over the table. Distinct values come
+    from stacking every column into narrow ``(column, value)`` rows that
+    are de-duplicated map-side before one shuffle, so the cost grows with
+    the number of distinct values, not with the number of columns times rows.
     """
+    fields = feed.schema.fields
     aggs = [F.count("*").alias("_rows")]
-    for f in feed.schema.fields:
+    for f in fields:
         c = F.col(f.name)
         is_float = isinstance(f.dataType, (T.DoubleType, T.FloatType))
         aggs.append(F.count(c).alias(f"{f.name}__filled"))
         aggs.append((F.count(F.when(F.isnan(c), 1)) if is_float else F.lit(0)).alias(f"{f.name}__nans"))
-        aggs.append(F.count_distinct(c).alias(f"{f.name}__distinct"))
-    wide = feed.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column"),
-            F.col("_rows").cast("bigint").alias("rows"),
-            (F.col("_rows") - F.col(f"{f.name}__filled")).cast("bigint").alias("nulls"),
-            F.col(f"{f.name}__nans").cast("bigint").alias("nans"),
-            F.col(f"{f.name}__distinct").cast("bigint").alias("distinct_values"),
-        )
-        for f in feed.schema.fields
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    counts = feed.agg(*aggs).select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f.name).alias("column"),
+                        F.col("_rows").cast("bigint").alias("rows"),
+                        (F.col("_rows") - F.col(f"{f.name}__filled")).cast("bigint").alias("nulls"),
+                        F.col(f"{f.name}__nans").cast("bigint").alias("nans"),
+                    )
+                    for f in fields
+                ]
+            )
+        ).alias("p")
+    ).select("p.*")
+
+    stacked = feed.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(f.name).alias("column"), _canonical_text(f).alias("value")) for f in fields])
+        ).alias("v")
+    ).select("v.column", "v.value")
+    distinct = (
+        stacked.where(F.col("value").isNotNull())
+        .dropDuplicates(["column", "value"])
+        .groupBy("column")
+        .agg(F.count("*").cast("bigint").alias("distinct_values"))
+    )
+    order = F.array_position(F.array(*[F.lit(f.name) for f in fields]), F.col("column"))
+    return (
+        counts.join(distinct, "column", "left")
+        .select("column", "rows", "nulls", "nans", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
+        .orderBy(order)
+    )
 
 
 def schema_mismatches(actual: T.StructType, expected: T.StructType = S.FEED_SCHEMA) -> list[str]:
@@ -256,3 +293,35 @@ def serving_vs_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         & (F.col("stored_death") == F.col("fresh_death"))
     )
     return j.select(S.UPDATED, *[F.col(c).cast("bigint") for c in cols], same.alias("same"))
+
+
+def rejections_by_reason(feed: DataFrame, start: dt.date | None = None) -> DataFrame:
+    """Per date and cleaning rule: how many rows the rule drops and their changes."""
+    from caseflow.operators.cleaning import quarantine
+
+    return (
+        quarantine(feed, start)
+        .groupBy(S.UPDATED, "reason")
+        .agg(
+            F.count("*").cast("bigint").alias("rows"),
+            F.sum(S.CONFIRMED_CHANGE).cast("bigint").alias("confirmed_change"),
+            F.sum(S.DEATHS_CHANGE).cast("bigint").alias("deaths_change"),
+        )
+    )
+
+
+def reporting_gaps(feed: DataFrame) -> DataFrame:
+    """Per exact place: first and last reported date and the dates missing between them."""
+    return (
+        feed.where(clean_report())
+        .groupBy(*S.PLACE_LEVELS)
+        .agg(
+            F.min(S.UPDATED).alias("first_date"),
+            F.max(S.UPDATED).alias("last_date"),
+            F.count_distinct(S.UPDATED).cast("bigint").alias("reported_days"),
+        )
+        .withColumn(
+            "missing_days",
+            (F.datediff("last_date", "first_date") + 1 - F.col("reported_days")).cast("bigint"),
+        )
+    )

@@ -144,7 +144,10 @@ def place_daily_changes(feed: DataFrame) -> DataFrame:
         & (F.col(S.COUNTRY) != S.WORLD_TOTAL_MARKER)
         & F.col(S.CONFIRMED_CHANGE).isNotNull()
     )
-    return rows.groupBy(*PLACE, S.UPDATED).agg(
+    # Partitioned by place once: the daily sums and the per-place windows
+    # downstream share this one shuffle (a place has about one report a day,
+    # so a partial aggregation would not shrink the data first).
+    return rows.repartition(*PLACE).groupBy(*PLACE, S.UPDATED).agg(
         F.sum(S.CONFIRMED_CHANGE).cast("bigint").alias("change"),
         F.count("*").alias("reports"),
     )
@@ -212,7 +215,8 @@ def latest_reports(feed: DataFrame) -> DataFrame:
     rows = feed.where(
         F.col(S.UPDATED).isNotNull() & F.col(S.COUNTRY).isNotNull() & (F.col(S.COUNTRY) != S.WORLD_TOTAL_MARKER)
     )
-    return rows.groupBy(*PLACE, S.UPDATED).agg(latest.alias("r")).select(*PLACE, S.UPDATED, "r.*").drop("lt")
+    # Partitioned by place once, shared with the per-place windows downstream.
+    return rows.repartition(*PLACE).groupBy(*PLACE, S.UPDATED).agg(latest.alias("r")).select(*PLACE, S.UPDATED, "r.*").drop("lt")
 
 
 def cumulative_gaps(feed: DataFrame) -> DataFrame:

@@ -99,6 +99,16 @@ def rejected_rows_quarantine(spark, tables_dir, start: dt.date | None = None, as
     return quarantine(_feed(spark, tables_dir), start).select(S.ID, S.UPDATED, S.COUNTRY, "reason")
 
 
+def quarantine_by_reason(spark, tables_dir) -> DataFrame:
+    """Per date and rule, the rows the cleaning drops and the changes they carry."""
+    return quality.rejections_by_reason(_feed(spark, tables_dir))
+
+
+def reporting_gaps(spark, tables_dir) -> DataFrame:
+    """Per place, its reporting span and the dates it skipped within it."""
+    return quality.reporting_gaps(_feed(spark, tables_dir))
+
+
 def preview_daily(spark, tables_dir, n: int = 100) -> DataFrame:
     """The first rows of the cleaned daily table in its sort order."""
     daily = clean_feed(_feed(spark, tables_dir))
@@ -359,3 +369,23 @@ SELECT LEAST(DATE '2021-12-18', COALESCE(MIN(updated), DATE '2021-12-18')) AS ca
 FROM case_reports WHERE {CLEAN_SQL} AND load_time >= TIMESTAMP '2021-12-20 00:00:00'
   AND load_time < TIMESTAMP '2022-01-01 00:00:00'
 """
+
+QUARANTINE_BY_REASON_SQL = """
+SELECT updated, reason, CAST(COUNT(*) AS BIGINT) AS rows, CAST(SUM(confirmed_change) AS BIGINT) AS confirmed_change,
+       CAST(SUM(deaths_change) AS BIGINT) AS deaths_change
+FROM (SELECT *, CASE
+    WHEN updated IS NULL THEN 'no_date'
+    WHEN country_region IS NULL THEN 'no_country'
+    WHEN country_region = 'Worldwide' THEN 'total_row'
+    WHEN confirmed_change IS NULL OR deaths_change IS NULL THEN 'null_change'
+    WHEN confirmed_change < 0 OR deaths_change < 0 THEN 'negative_change' END AS reason
+  FROM case_reports) WHERE reason IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REPORTING_GAPS_SQL = f"""
+SELECT country_region, admin_region_1, admin_region_2, MIN(updated) AS first_date, MAX(updated) AS last_date,
+       CAST(COUNT(DISTINCT updated) AS BIGINT) AS reported_days,
+       CAST(MAX(updated) - MIN(updated) + 1 - COUNT(DISTINCT updated) AS BIGINT) AS missing_days
+FROM case_reports WHERE {CLEAN_SQL} GROUP BY 1, 2, 3
+"""

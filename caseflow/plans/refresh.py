@@ -34,7 +34,7 @@ from caseflow.operators.rollups import (
 from caseflow.plans import DEFAULT_AS_OF
 from caseflow.plans.feed_reports import CLEAN_SQL
 from caseflow.plans.quality import FILLED_COLUMNS_SQL
-from caseflow.session import new_work_dir
+from caseflow.session import new_work_dir, shared_root
 from caseflow.sinks import fs, serving
 from caseflow.sinks.partitions import replace_partitions, write_partitioned
 from caseflow.sources.freshness import ingest_if_modified
@@ -69,6 +69,7 @@ def read_daily(spark: SparkSession, daily_root: str, start: dt.date | None = Non
 
 def _checked(rollup: DataFrame, violations_of, on_violation: str, report_path: str | None) -> DataFrame:
     """Cut lineage once, then report or refuse rows the serving table cannot hold."""
+    shared_root(rollup.sparkSession)
     rollup = rollup.checkpoint()
     bad = violations_of(rollup)
     if on_violation == "fail":
@@ -221,8 +222,8 @@ def refresh_totals(spark, daily_root: str, regional_store: str, country_store: s
         )
 
     daily = read_daily(spark, daily_root, start)
-    regional = serving.read_store(spark, regional_store, S.REGIONAL_SERVING_SCHEMA)
-    country = serving.read_store(spark, country_store, S.COUNTRY_SERVING_SCHEMA)
+    regional = serving.read_store(spark, regional_store, S.REGIONAL_SERVING_SCHEMA, start=start)
+    country = serving.read_store(spark, country_store, S.COUNTRY_SERVING_SCHEMA, start=start)
     return (
         totals(daily, "daily", S.DEATHS_CHANGE, S.CONFIRMED_CHANGE)
         .unionByName(totals(regional, "regional_based", "death", "confirmed"))
@@ -292,16 +293,21 @@ def daily_file_compaction(spark, tables_dir) -> DataFrame:
 
 def dedupe_store(spark: SparkSession, store: str, schema, keys: list[str]) -> dict[str, list[str]]:
     """Keep the first-loaded row of each set of identical loads, rewriting only
-    the dates that hold duplicates."""
+    the months that hold duplicates."""
     table = serving.read_store(spark, store, schema)
-    dup_dates = [
+    months = [
         r[0]
-        for r in table.groupBy(*keys).count().where(F.col("count") > 1).select(S.UPDATED).distinct().collect()
+        for r in table.groupBy(*keys)
+        .count()
+        .where(F.col("count") > 1)
+        .select(serving.month_of().alias("m"))
+        .distinct()
+        .collect()
     ]
-    if not dup_dates:
+    if not months:
         return {"replaced": [], "removed": []}
-    affected = table.where(F.col(S.UPDATED).isin(dup_dates))
-    return serving.rewrite_dates(spark, store, keep_first_load(affected, keys), dup_dates, schema)
+    affected = table.where(serving.month_of().isin(months))
+    return serving.rewrite_months(spark, store, keep_first_load(affected, keys), months, schema)
 
 
 def serving_dedupe_regional(spark, tables_dir) -> DataFrame:

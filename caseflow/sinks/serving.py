@@ -1,11 +1,17 @@
-"""Serving tables kept as date-partitioned Parquet stores.
-
-A serving table (place-level or country-level rollup) lives in a folder
-partitioned by ``updated``. Refreshes replace a range of dates through
-:func:`caseflow.sinks.partitions.replace_partitions`, so rows before the
-range keep their ids and content, and a refresh that fails before the swap
-leaves the store unchanged. New rows get fresh ids above the store's
-largest id.
+"""Serving tables kept as Parquet stores partitioned by month.
+
+A serving table (place-level or country-level rollup) is small next to the
+feed, so it is stored in one folder per calendar month (``month=YYYY-MM-01``)
+rather than one per date: a month holds a few large files instead of thirty
+tiny ones, and a date filter still skips whole months (the readers add the
+month bound) and row groups by their ``updated`` statistics.
+
+Writes are staged and swapped per month through
+:func:`caseflow.sinks.partitions.replace_partitions`: a refresh from date
+``start`` rewrites the months from ``start``'s month on, keeping the rows of
+that month dated before ``start``. Rows before ``start`` keep their ids and
+content; a refresh that fails before the swap leaves the store unchanged.
+New rows get fresh ids above the store's largest id.
 """
 
 from __future__ import annotations
@@ -21,23 +27,48 @@ from caseflow import schema as S
 from caseflow.sinks import fs
 from caseflow.sinks.partitions import replace_partitions, write_partitioned
 
+MONTH = "month"
+
+
+def month_of(col: str = S.UPDATED):
+    return F.trunc(F.col(col), "month")
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, month_of())
+
+
+def _first_of_month(day: dt.date) -> dt.date:
+    return day.replace(day=1)
+
 
 def seed_store(df: DataFrame, path: str) -> None:
     """Write an existing serving table into a new store folder."""
-    write_partitioned(df, path, by=S.UPDATED, sort_keys=(S.UPDATED,), mode="errorifexists", private=True)
+    write_partitioned(_with_month(df), path, by=MONTH, sort_keys=(MONTH, S.UPDATED), mode="errorifexists", private=True)
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a store back with the columns and types of ``schema``."""
-    if not fs.has_partitions(spark, path, S.UPDATED):
+def read_store(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Read a store back with the columns and types of ``schema``, optionally
+    for a date range (whole months outside it are not read)."""
+    if not fs.has_partitions(spark, path, MONTH):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
+    if start is not None:
+        df = df.where((F.col(MONTH) >= F.lit(_first_of_month(start))) & (F.col(S.UPDATED) >= F.lit(start)))
+    if end is not None:
+        df = df.where((F.col(MONTH) <= F.lit(_first_of_month(end))) & (F.col(S.UPDATED) <= F.lit(end)))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def next_id(spark: SparkSession, path: str) -> int:
     """One more than the largest id in the store (1 for an empty store)."""
-    if not fs.has_partitions(spark, path, S.UPDATED):
+    if not fs.has_partitions(spark, path, MONTH):
         return 1
     top = spark.read.parquet(path).agg(F.max(S.ID)).first()[0]
     return 1 if top is None else int(top) + 1
@@ -52,6 +83,10 @@ def with_fresh_ids(df: DataFrame, first_id: int) -> DataFrame:
     return df.withColumn(S.ID, F.lit(first_id) + F.monotonically_increasing_id())
 
 
+def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def replace_range(
     spark: SparkSession,
     path: str,
@@ -60,25 +95,26 @@ def replace_range(
     schema: T.StructType,
 ) -> dict[str, list[str]]:
     """Delete every stored row dated >= ``start`` and insert ``new_rows`` in its place."""
-    rows = with_fresh_ids(new_rows, next_id(spark, path))
-    rows = rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return replace_partitions(rows, path, key=S.UPDATED, since=start, sort_keys=(S.UPDATED,))
+    rows = _typed(with_fresh_ids(new_rows.where(F.col(S.UPDATED) >= F.lit(start)), next_id(spark, path)), schema)
+    first_month = _first_of_month(start)
+    kept = read_store(spark, path, schema, start=first_month).where(F.col(S.UPDATED) < F.lit(start))
+    content = _with_month(kept.unionByName(rows))
+    return replace_partitions(content, path, key=MONTH, since=first_month, sort_keys=(MONTH, S.UPDATED))
 
 
 def append_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: T.StructType) -> None:
     """Append ``new_rows`` under fresh ids, deleting nothing."""
-    rows = with_fresh_ids(new_rows, next_id(spark, path))
-    rows = rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    write_partitioned(rows, path, by=S.UPDATED, sort_keys=(S.UPDATED,), mode="append")
+    rows = _typed(with_fresh_ids(new_rows, next_id(spark, path)), schema)
+    write_partitioned(_with_month(rows), path, by=MONTH, sort_keys=(MONTH, S.UPDATED), mode="append")
 
 
-def rewrite_dates(
+def rewrite_months(
     spark: SparkSession,
     path: str,
     rows: DataFrame,
-    dates: Iterable[dt.date],
+    months: Iterable[dt.date],
     schema: T.StructType,
 ) -> dict[str, list[str]]:
-    """Replace the given date partitions with ``rows`` (ids kept as given)."""
-    rows = rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return replace_partitions(rows, path, key=S.UPDATED, values=list(dates), sort_keys=(S.UPDATED,))
+    """Replace the given month partitions with ``rows`` (ids kept as given)."""
+    content = _with_month(_typed(rows, schema))
+    return replace_partitions(content, path, key=MONTH, values=list(months), sort_keys=(MONTH, S.UPDATED))

@@ -61,13 +61,22 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     )
 
 
-def _run(writer, available_now: bool = True):
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+def _start(writer, available_now: bool = True):
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+
+
+def _finish(*queries, available_now: bool = True):
+    """With ``availableNow``, wait until every query has read all present input."""
     if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+    return queries if len(queries) > 1 else queries[0]
+
+
+def _run(writer, available_now: bool = True):
+    return _finish(_start(writer, available_now), available_now=available_now)
 
 
 # ----------------------------------------------------------------------------
@@ -92,9 +101,9 @@ def start_daily_clean(stream: DataFrame, paths: StreamPaths, start: dt.date | No
         .partitionBy("reason")
         .outputMode("append")
     )
-    q1 = _run(daily.option("path", paths.output("daily")), available_now)
-    q2 = _run(dropped.option("path", paths.output("quarantine")), available_now)
-    return q1, q2
+    q1 = _start(daily.option("path", paths.output("daily")), available_now)
+    q2 = _start(dropped.option("path", paths.output("quarantine")), available_now)
+    return _finish(q1, q2, available_now=available_now)
 
 
 def stream_daily_clean(spark, tables_dir, start: dt.date | None = None, paths: StreamPaths | None = None) -> DataFrame:
@@ -125,11 +134,12 @@ def start_country_totals(stream: DataFrame, paths: StreamPaths, available_now: b
             F.sum(S.DEATHS_CHANGE).cast("bigint").alias("death"),
             F.sum(S.CONFIRMED_CHANGE).cast("bigint").alias("confirmed"),
         )
+        .withColumn("month", F.trunc(S.UPDATED, "month"))
     )
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint("country"))
-        .foreachBatch(_upsert_sink(paths.output("country"), [S.UPDATED, "country"], S.UPDATED))
+        .foreachBatch(_upsert_sink(paths.output("country"), [S.UPDATED, "country"], "month"))
     )
     return _run(writer, available_now)
 
@@ -152,11 +162,12 @@ def start_regional_totals(stream: DataFrame, paths: StreamPaths, available_now:
             F.sum(S.CONFIRMED_CHANGE).cast("bigint").alias("confirmed"),
         )
         .withColumn("region", region_label())
+        .withColumn("month", F.trunc(S.UPDATED, "month"))
     )
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint("regional"))
-        .foreachBatch(_upsert_sink(paths.output("regional"), list(REGIONAL_KEYS), S.UPDATED))
+        .foreachBatch(_upsert_sink(paths.output("regional"), list(REGIONAL_KEYS), "month"))
     )
     return _run(writer, available_now)
 
@@ -184,7 +195,7 @@ def start_top_regions(stream: DataFrame, paths: StreamPaths, start: dt.date, end
         .where(clean_report())
         .groupBy(region_label().alias("region"))
         .agg(F.sum(S.CONFIRMED_CHANGE).cast("bigint").alias("metric"))
-        .withColumn("bucket", key_bucket(["region"]))
+        .withColumn("bucket", key_bucket(["region"], 16))
     )
     writer = (
         totals.writeStream.outputMode("update")
@@ -234,12 +245,12 @@ def start_load_lag_windows(stream: DataFrame, paths: StreamPaths, delay: str = "
             "late",
             "max_lag_days",
         )
-        .withColumn("day", F.to_date("window_start"))
+        .withColumn("month", F.trunc(F.to_date("window_start"), "month"))
     )
     writer = (
         windows.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint("lag"))
-        .foreachBatch(_upsert_sink(paths.output("lag"), ["window_start"], "day"))
+        .foreachBatch(_upsert_sink(paths.output("lag"), ["window_start"], "month"))
     )
     return _run(writer, available_now)
 
@@ -337,7 +348,7 @@ def start_partition_watch(stream: DataFrame, paths: StreamPaths, root: str = DEF
         .option("path", paths.output("misplaced"))
         .outputMode("append")
     )
-    return _run(writer, available_now), _run(misplaced, available_now)
+    return _finish(_start(writer, available_now), _start(misplaced, available_now), available_now=available_now)
 
 
 def stream_partition_watch(spark, tables_dir, root: str = DEFAULT_DAILY_ROOT, paths: StreamPaths | None = None) -> DataFrame:

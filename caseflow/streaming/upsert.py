@@ -24,7 +24,8 @@ def upsert(batch: DataFrame, store: str, keys: Sequence[str], partition_col: str
     """Insert or replace ``batch`` rows in ``store`` by ``keys``.
 
     ``partition_col`` is one of the batch's columns and decides the store
-    folder a row lives in (a date, or a hash bucket of the key).
+    folder a row lives in (a month, or a hash bucket of the key); coarse
+    folders keep the number of files per batch small.
     """
     spark = batch.sparkSession
     batch = batch.persist()
