@@ -17,7 +17,6 @@ from caseflow.operators.cleaning import (
     dashboard_range,
     filter_time_range,
     preview,
-    quarantine,
 )
 from caseflow.operators.freshness import freshness_decisions
 from caseflow.operators.rollups import (
@@ -28,6 +27,8 @@ from caseflow.operators.rollups import (
 )
 from caseflow.plans import DEFAULT_AS_OF
 from caseflow.plans.feed_reports import CLEAN_SQL, LABEL_SQL
+from caseflow.session import new_work_dir
+from caseflow.sinks.quarantine import write_quarantine
 from caseflow.sources.tables import read_table
 
 # Where the listed daily folder lives, as its listing names it.
@@ -94,9 +95,15 @@ def future_dated_reports(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF) -> D
 
 
 def rejected_rows_quarantine(spark, tables_dir, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Every feed row the daily cleaning drops, with the first rule it fails."""
+    """Every feed row the daily cleaning drops, with the first rule it fails.
+
+    The rows are stored with all their columns in a quarantine folder (as the
+    daily refresh does beside the daily table) and read back.
+    """
     start = _refresh_start(as_of, start)
-    return quarantine(_feed(spark, tables_dir), start).select(S.ID, S.UPDATED, S.COUNTRY, "reason")
+    path = new_work_dir(spark, "quarantine")
+    write_quarantine(_feed(spark, tables_dir), path, start)
+    return spark.read.parquet(path).select(S.ID, S.UPDATED, S.COUNTRY, "reason")
 
 
 def quarantine_by_reason(spark, tables_dir) -> DataFrame:

@@ -37,6 +37,7 @@ from caseflow.plans.quality import FILLED_COLUMNS_SQL
 from caseflow.session import new_work_dir, shared_root
 from caseflow.sinks import fs, serving
 from caseflow.sinks.partitions import replace_partitions, write_partitioned
+from caseflow.sinks.quarantine import write_quarantine
 from caseflow.sources.freshness import ingest_if_modified
 from caseflow.sources.tables import read_table, scan_partitioned
 
@@ -124,6 +125,7 @@ class RefreshConfig:
     country_store: str | None = None
     landing: str | None = None
     state: str | None = None
+    quarantine_root: str | None = None
 
     def validate(self, jobs: tuple[str, ...]) -> None:
         unknown = [j for j in jobs if j not in JOBS]
@@ -155,6 +157,9 @@ def run_refresh(spark: SparkSession, config: RefreshConfig, start: dt.date, jobs
     out = {"ingest": fetched}
     if "daily" in jobs:
         out["daily"] = refresh_daily(feed, config.daily_root, start)
+        if config.quarantine_root:
+            run_dir = f"{config.quarantine_root.rstrip('/')}/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+            write_quarantine(feed, run_dir, start)
     clean = read_daily(spark, config.daily_root, start)
     if "regional" in jobs:
         out["regional"] = refresh_regional(spark, clean, config.regional_store, start)
