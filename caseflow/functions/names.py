@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 def _accent_fold(value: str) -> str:
     decomposed = unicodedata.normalize("NFD", value.rstrip(" "))
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+    return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M")).lower()
 
 
 def _variant_fold(value: str) -> str:

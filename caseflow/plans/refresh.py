@@ -291,7 +291,9 @@ def compact_daily(spark: SparkSession, daily_root: str) -> dict[str, list[str]]:
 def daily_file_compaction(spark, tables_dir) -> DataFrame:
     """Build the daily table as unsorted appends, compact it, and read it back."""
     root = new_work_dir(spark, "daily-compact")
-    write_partitioned(clean_feed(_feed(spark, tables_dir)), root, sort_keys=None, mode="append", private=True)
+    # Appends as interactive loads leave them: one unsorted file per date and writer.
+    appended = clean_feed(_feed(spark, tables_dir)).repartition(S.UPDATED)
+    write_partitioned(appended, root, sort_keys=None, mode="append", private=True)
     compact_daily(spark, root)
     return read_daily(spark, root)
 

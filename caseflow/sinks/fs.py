@@ -2,19 +2,26 @@
 
 Used only for the steps the DataFrame writer cannot express: listing the
 partition folders of a table, and swapping staged partition folders into
-place. Works on any Hadoop-compatible store the session can write to.
+place. Works on any Hadoop-compatible store the session can write to. The
+Hadoop classes and file system handles are looked up once per session, so a
+swap of many partitions costs one gateway call per folder operation.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=8)
+def _path_class(spark: SparkSession):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+
 def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath = _path_class(spark)(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     return jpath.getFileSystem(conf), jpath
 
@@ -70,8 +77,23 @@ def date_value(value: str) -> dt.date | None:
 
 def delete(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    fs.delete(p, True)
+
+
+def swap_folders(spark: SparkSession, staging: str, root: str, names: list[str], removed: list[str]) -> None:
+    """Move ``staging/<name>`` over ``root/<name>`` for each name, then delete
+    ``root/<name>`` for each removed name."""
+    fs, root_path = _path(spark, root)
+    _, staging_path = _path(spark, staging)
+    make = _path_class(spark)
+    fs.mkdirs(root_path)
+    for name in names:
+        target = make(root_path, name)
+        fs.delete(target, True)
+        if not fs.rename(make(staging_path, name), target):
+            raise OSError(f"could not move {staging}/{name} to {root}/{name}")
+    for name in removed:
+        fs.delete(make(root_path, name), True)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -80,3 +102,21 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def newest_modification(spark: SparkSession, path: str, suffix: str = ".parquet") -> int | None:
+    """Latest modification time (epoch seconds) of the visible files ending in
+    ``suffix`` under ``path``, from the file system's metadata only."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return None
+    newest = None
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        name = st.getPath().getName()
+        if name.startswith(("_", ".")) or not name.endswith(suffix):
+            continue
+        stamp = int(st.getModificationTime()) // 1000
+        newest = stamp if newest is None else max(newest, stamp)
+    return newest

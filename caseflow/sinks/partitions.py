@@ -95,12 +95,7 @@ def replace_partitions(
 
     staged = fs.partition_values(spark, staging, key)
     existing = [v for v in fs.partition_values(spark, root, key) if in_scope(v)]
-    for value in staged:
-        target = f"{root}/{key}={value}"
-        fs.delete(spark, target)
-        fs.rename(spark, f"{staging}/{key}={value}", target)
     removed = [v for v in existing if v not in set(staged)]
-    for value in removed:
-        fs.delete(spark, f"{root}/{key}={value}")
+    fs.swap_folders(spark, staging, root, [f"{key}={v}" for v in staged], [f"{key}={v}" for v in removed])
     fs.delete(spark, staging)
     return {"replaced": staged, "removed": removed}

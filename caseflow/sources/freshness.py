@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.sinks import fs
-from caseflow.sources.listing import list_files
 
 STATE_SCHEMA = T.StructType([T.StructField("stamp", T.LongType())])
 
@@ -30,10 +29,11 @@ def write_stamp(spark: SparkSession, state: str, stamp: int) -> None:
 
 
 def source_epoch(spark: SparkSession, source: str) -> int | None:
-    """Newest modification time of the source's Parquet files, in epoch seconds."""
-    listing = list_files(spark, source, glob="*.parquet")
-    row = listing.agg(F.max(F.unix_seconds(F.col("modification_time").cast("timestamp")))).first()
-    return None if row is None or row[0] is None else int(row[0])
+    """Newest modification time of the source's Parquet files, in epoch seconds.
+
+    Read from the file system's metadata; no file is opened.
+    """
+    return fs.newest_modification(spark, source, ".parquet")
 
 
 def ingest_if_modified(spark: SparkSession, source: str, landing: str, state: str) -> dict:

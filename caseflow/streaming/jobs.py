@@ -86,7 +86,9 @@ def _run(writer, available_now: bool = True):
 def start_daily_clean(stream: DataFrame, paths: StreamPaths, start: dt.date | None = None, available_now: bool = True):
     """Append clean rows to the partitioned daily table and dropped rows to a
     quarantine folder, each through its own exactly-once file sink."""
-    clean = clean_feed(stream, start)
+    # Grouped by date before the sink, so a micro-batch writes about one file
+    # per date it touches instead of one per date and input split.
+    clean = clean_feed(stream, start).repartition(S.UPDATED)
     daily = (
         clean.writeStream.format("parquet")
         .option("checkpointLocation", paths.checkpoint("daily"))
@@ -284,7 +286,7 @@ def _apply_rule(key, batches, state):
         return
     checks = pd.concat(frames).sort_values("fetch_id", kind="stable")
     remote = checks["remote_epoch"].astype("Float64")
-    ok = checks["transfer_ok"].fillna(False).astype(bool).to_numpy()
+    ok = checks["transfer_ok"].astype("boolean").fillna(False).to_numpy(dtype=bool)
     has_remote = remote.notna().to_numpy()
     committed = np.where(ok & has_remote, remote.fillna(0).to_numpy(dtype="float64"), 0.0)
     after = np.maximum.accumulate(np.maximum(committed, float(stamp)))

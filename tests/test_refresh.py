@@ -186,3 +186,12 @@ def test_dedupe(spark, odd):
         "SELECT * FROM regional_based WHERE id IN (SELECT MIN(id) FROM regional_based "
         "GROUP BY updated, region, latitude, longitude, death, confirmed)",
     )
+
+
+def test_command_line_rejects_bad_settings_before_work():
+    from caseflow.__main__ import main
+
+    with pytest.raises(LookupError):
+        main(["--source", "x", "--daily-root", "y", "--job", "weekly"])
+    with pytest.raises(ValueError):
+        main(["--source", "x"])
