@@ -20,11 +20,20 @@ from caseflow.functions.names import fold_accents_key
 from caseflow.operators.cleaning import filter_time_range
 
 
+def _collated(df: DataFrame, col: str, collation: str | None) -> DataFrame:
+    """Compare ``col`` under a collation (e.g. ``UTF8_LCASE``, ``UNICODE_CI_AI``)
+    instead of byte by byte, as a case-insensitive serving database would."""
+    if collation is None:
+        return df
+    return df.withColumn(col, F.collate(F.col(col), collation))
+
+
 def map_points(
     regional: DataFrame,
     metric: str,
     start: dt.date | None,
     end: dt.date | None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Total ``metric`` per exact label and coordinate pair over a date range.
 
@@ -32,7 +41,7 @@ def map_points(
     zero totals are kept. Returns ``time, metric, latitude, longitude, region``.
     """
     return (
-        regional.transform(filter_time_range, start, end)
+        _collated(regional.transform(filter_time_range, start, end), "region", collation)
         .groupBy("region", S.LATITUDE, S.LONGITUDE)
         .agg(F.min(S.UPDATED).alias("time"), F.sum(metric).cast("bigint").alias("metric"))
         .select(
@@ -58,13 +67,15 @@ def top_regions(
     start: dt.date | None,
     end: dt.date | None,
     k: int = 10,
+    collation: str | None = None,
 ) -> DataFrame:
     """The ``k`` labels with the largest ``metric`` total over a range.
 
     All coordinates of a label add up, and countries rank against their own
     subdivisions. Ties are broken by label in binary order.
     """
-    return top_labels(regional.transform(filter_time_range, start, end), metric, k)
+    rows = _collated(regional.transform(filter_time_range, start, end), "region", collation)
+    return top_labels(rows, metric, k)
 
 
 def top_labels(rows: DataFrame, metric: str, k: int = 10, label: str = "region") -> DataFrame:
@@ -83,13 +94,14 @@ def country_trend(
     metric: str,
     start: dt.date | None,
     end: dt.date | None,
+    collation: str | None = None,
 ) -> DataFrame:
     """One country's stored daily ``metric`` as ``(time, metric)``.
 
     No aggregation and no gap filling: a date loaded twice gives two rows.
     """
     return (
-        by_country.transform(filter_time_range, start, end)
+        _collated(by_country.transform(filter_time_range, start, end), "country", collation)
         .where(F.col("country") == F.lit(country))
         .select(F.col(S.UPDATED).alias("time"), F.col(metric).cast("bigint").alias("metric"))
         .orderBy("time")
@@ -129,9 +141,10 @@ def country_trend_any_case(
     )
 
 
-def country_list(by_country: DataFrame) -> DataFrame:
-    """Distinct countries over all dates, ascending in binary order."""
-    return by_country.select("country").distinct().orderBy("country")
+def country_list(by_country: DataFrame, collation: str | None = None) -> DataFrame:
+    """Distinct countries over all dates, ascending (binary order unless a
+    collation is given)."""
+    return _collated(by_country.select("country"), "country", collation).distinct().orderBy("country")
 
 
 def country_list_any_case(by_country: DataFrame) -> DataFrame:

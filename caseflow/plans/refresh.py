@@ -36,7 +36,7 @@ from caseflow.plans.feed_reports import CLEAN_SQL
 from caseflow.plans.quality import FILLED_COLUMNS_SQL
 from caseflow.session import new_work_dir, shared_root
 from caseflow.sinks import fs, serving
-from caseflow.sinks.partitions import replace_partitions, write_partitioned
+from caseflow.sinks.partitions import replace_partitions, write_partitioned, write_tasks
 from caseflow.sinks.quarantine import write_quarantine
 from caseflow.sources.freshness import ingest_if_modified
 from caseflow.sources.tables import read_table, scan_partitioned
@@ -292,7 +292,8 @@ def daily_file_compaction(spark, tables_dir) -> DataFrame:
     """Build the daily table as unsorted appends, compact it, and read it back."""
     root = new_work_dir(spark, "daily-compact")
     # Appends as interactive loads leave them: one unsorted file per date and writer.
-    appended = clean_feed(_feed(spark, tables_dir)).repartition(S.UPDATED)
+    feed = clean_feed(_feed(spark, tables_dir))
+    appended = feed.repartition(write_tasks(feed), S.UPDATED)
     write_partitioned(appended, root, sort_keys=None, mode="append", private=True)
     compact_daily(spark, root)
     return read_daily(spark, root)

@@ -23,12 +23,21 @@ from caseflow import schema as S
 from caseflow.sinks import fs
 
 
+def write_tasks(df: DataFrame) -> int:
+    """Number of writer tasks: the session's shuffle partition count.
+
+    Given explicitly, so adaptive execution does not merge the writers of a
+    small input into one task that then opens every partition's file in turn.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _ordered(df: DataFrame, sort_keys: Sequence[str] | None) -> DataFrame:
     if not sort_keys:
         return df
     # A range shuffle on the full sort key spreads one large date over many
     # tasks; each task then writes sorted files for a slice of the key space.
-    return df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    return df.repartitionByRange(write_tasks(df), *sort_keys).sortWithinPartitions(*sort_keys)
 
 
 def write_partitioned(

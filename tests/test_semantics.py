@@ -127,3 +127,17 @@ def test_label_counts_decomposed_accents_as_extra_characters(spark):
     name = unicodedata.normalize("NFD", "é") * 65  # 130 code points, 65 visible letters
     rollup = spark.createDataFrame([(D1, name, 0.0, 0.0, 1, 1)], "updated date, region string, latitude double, longitude double, death long, confirmed long")
     assert regional_violations(rollup).count() == 1
+
+
+def test_collation_option_groups_case_variants(spark):
+    from caseflow.operators.reports import country_list, country_trend
+
+    # Made-up serving rows with case and spacing variants of one name.
+    rows = spark.createDataFrame(
+        [(D1, "Valdoria", 1, 5), (D1, "VALDORIA", 1, 7), (D2, "valdoria", 0, 2), (D2, "Borea", 0, 1)],
+        "updated date, country string, death int, confirmed int",
+    )
+    assert country_list(rows).count() == 4
+    assert country_list(rows, collation="UTF8_LCASE").count() == 2
+    assert country_trend(rows, "Valdoria", "confirmed", D1, D3).count() == 1
+    assert country_trend(rows, "Valdoria", "confirmed", D1, D3, collation="UTF8_LCASE").count() == 3
