@@ -144,27 +144,14 @@ def world_vs_parts(feed: DataFrame) -> DataFrame:
     )
 
 
-def _canonical_text(field: T.StructField):
-    """A text form that is equal exactly when two values count as one distinct value.
-
-    Floating values fold -0.0 into 0.0 and every NaN into one value, as
-    Spark's grouping does; other types cast to text without collisions.
-    """
-    c = F.col(field.name)
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return F.when(c == 0, F.lit("0")).otherwise(c.cast("string"))
-    if isinstance(field.dataType, T.StringType):
-        return c
-    return c.cast("string")
-
-
 def column_profile(feed: DataFrame) -> DataFrame:
     """Rows, NULLs, NaNs and exact distinct values of every column.
 
-    Counts come from one aggregation over the table. Distinct values come
-    from stacking every column into narrow ``(column, value)`` rows that
-    are de-duplicated map-side before one shuffle, so the cost grows with
-    the number of distinct values, not with the number of columns times rows.
+    Counts come from one aggregation over the table. Each column's distinct
+    values are counted in its own branch that scans only that column (so
+    all branches together read the table once) and de-duplicates map-side
+    on the column's own type, where NaN and -0.0 fold as Spark's grouping
+    folds them. The branches run as one job.
     """
     fields = feed.schema.fields
     aggs = [F.count("*").alias("_rows")]
@@ -178,33 +165,32 @@ def column_profile(feed: DataFrame) -> DataFrame:
             F.array(
                 *[
                     F.struct(
+                        F.lit(i).alias("_pos"),
                         F.lit(f.name).alias("column"),
                         F.col("_rows").cast("bigint").alias("rows"),
                         (F.col("_rows") - F.col(f"{f.name}__filled")).cast("bigint").alias("nulls"),
                         F.col(f"{f.name}__nans").cast("bigint").alias("nans"),
                     )
-                    for f in fields
+                    for i, f in enumerate(fields)
                 ]
             )
         ).alias("p")
     ).select("p.*")
 
-    stacked = feed.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(f.name).alias("column"), _canonical_text(f).alias("value")) for f in fields])
-        ).alias("v")
-    ).select("v.column", "v.value")
-    distinct = (
-        stacked.where(F.col("value").isNotNull())
-        .dropDuplicates(["column", "value"])
-        .groupBy("column")
-        .agg(F.count("*").cast("bigint").alias("distinct_values"))
-    )
-    order = F.array_position(F.array(*[F.lit(f.name) for f in fields]), F.col("column"))
+    distinct = None
+    for f in fields:
+        branch = (
+            feed.select(f.name)
+            .where(F.col(f.name).isNotNull())
+            .distinct()
+            .agg(F.count("*").cast("bigint").alias("distinct_values"))
+            .select(F.lit(f.name).alias("column"), "distinct_values")
+        )
+        distinct = branch if distinct is None else distinct.unionByName(branch)
     return (
-        counts.join(distinct, "column", "left")
-        .select("column", "rows", "nulls", "nans", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
-        .orderBy(order)
+        counts.join(distinct, "column")
+        .orderBy("_pos")
+        .select("column", "rows", "nulls", "nans", "distinct_values")
     )
 
 
