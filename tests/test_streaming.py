@@ -80,3 +80,8 @@ def test_restart_resumes_without_double_counting(spark, sf0001, workdir, starter
         out = spark.read.parquet(paths.output("daily"))
         out = out.select([F.col(f.name).cast(f.dataType) for f in S.FEED_SCHEMA.fields])
         assert_same(out, sf0001, J.STREAM_DAILY_CLEAN_SQL)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_stream_final_result_on_odd_tables(spark, odd, query, sql):
+    assert_same(query(spark, odd), odd, sql)
