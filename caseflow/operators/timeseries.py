@@ -101,13 +101,22 @@ def growth_rate(feed: DataFrame, as_of: dt.date, window_days: int = 14) -> DataF
     )
 
 
-def forecast(feed: DataFrame, as_of: dt.date, history_days: int = 28, horizon: int = 7) -> DataFrame:
+def forecast(
+    feed: DataFrame,
+    as_of: dt.date,
+    history_days: int = 28,
+    horizon: int = 7,
+    damping: float = 0.8,
+) -> DataFrame:
     """Seven-day forecast of new cases and deaths per country.
 
     A log-linear trend is fitted to each series over the ``history_days``
-    ending at ``as_of`` and extrapolated ``horizon`` days ahead; the
-    forecast is never negative. Countries without clean rows in the
-    history window get no forecast.
+    ending at ``as_of``; the forecast starts from the fitted level at
+    ``as_of`` and follows the fitted growth damped by ``damping`` per day
+    ahead (1.0 extrapolates the trend unchanged, 0.0 holds the level). The
+    log scale keeps backlog dumps from dragging the level, and the forecast
+    is never negative. Countries without clean rows in the history window
+    get no forecast.
     """
     first = as_of - dt.timedelta(days=history_days - 1)
     daily = country_daily(feed.where(F.col(S.UPDATED).between(F.lit(first), F.lit(as_of))))
@@ -117,10 +126,16 @@ def forecast(feed: DataFrame, as_of: dt.date, history_days: int = 28, horizon: i
     death = fd_sums.select("country", fd_a.alias("da"), fd_b.alias("db"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
     fit = conf.join(death, "country").select("*", steps)
-    t = F.lit(history_days - 1) + F.col("horizon")
+    h = F.col("horizon").cast("double")
+    # Sum of damping^i for i = 1..h: how many days of growth are applied at step h.
+    if damping == 1.0:
+        growth_days = h
+    else:
+        growth_days = F.lit(damping) * (F.lit(1.0) - F.pow(F.lit(damping), h)) / F.lit(1.0 - damping)
+    t_end = F.lit(float(history_days - 1))
 
     def extrapolate(a, b):
-        return F.greatest(F.expm1(F.col(a) + F.col(b) * t), F.lit(0.0))
+        return F.greatest(F.expm1(F.col(a) + F.col(b) * (t_end + growth_days)), F.lit(0.0))
 
     return fit.select(
         "country",

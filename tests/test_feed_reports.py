@@ -122,3 +122,51 @@ def test_imputation_never_returns_origin(spark, sf001):
         if r.method != "none":
             assert not (r.latitude == 0 and r.longitude == 0)
         assert r.missing_reports > 0
+
+
+def test_forecast_beats_last_week_mean_on_held_out_week(spark, sf001):
+    import datetime as dt
+
+    from caseflow.operators import timeseries as TS
+
+    feed = spark.read.parquet(f"{sf001}/case_reports.parquet")
+    daily = TS.country_daily(feed)
+    model = baseline = 0.0
+    # Held-out weeks after four cut dates; errors summed over all of them.
+    for cut in (dt.date(2020, 12, 31), dt.date(2021, 3, 1), dt.date(2021, 6, 30), dt.date(2021, 12, 24)):
+        held_out = daily.where(F.col("updated").between(cut + dt.timedelta(1), cut + dt.timedelta(7)))
+        fc = TS.forecast(feed, cut).join(held_out, ["country", "updated"], "left").fillna(0, ["confirmed_daily"])
+        model += fc.agg(F.sum(F.abs(F.col("confirmed_forecast") - F.col("confirmed_daily")))).first()[0]
+        last = daily.where(F.col("updated").between(cut - dt.timedelta(6), cut)).groupBy("country").agg(
+            (F.sum("confirmed_daily") / 7).alias("m")
+        )
+        naive = fc.join(last, "country", "left").fillna(0, ["m"])
+        baseline += naive.agg(F.sum(F.abs(F.col("m") - F.col("confirmed_daily")))).first()[0]
+    assert model < baseline
+
+
+def test_spikes_against_brute_force(spark, sf0001):
+    import math
+
+    from caseflow.operators.timeseries import spikes
+
+    feed = spark.read.parquet(f"{sf0001}/case_reports.parquet")
+    pdf = feed.toPandas()
+    pdf = pdf[pdf.updated.notna() & pdf.country_region.notna() & (pdf.country_region != "Worldwide") & pdf.confirmed_change.notna()]
+    keys = ["country_region", "admin_region_1", "admin_region_2"]
+    daily = pdf.groupby(keys + ["updated"], dropna=False)["confirmed_change"].sum().reset_index()
+    expected = set()
+    for key, g in daily.groupby(keys, dropna=False):
+        series = {r.updated: int(r.confirmed_change) for r in g.itertuples()}
+        for day, change in series.items():
+            window = [max(v, 0) for d, v in series.items() if 1 <= (day - d).days <= 28]
+            history = len(window)
+            mean = sum(window) / 28.0 if history else None
+            std = (sum((v - sum(window) / history) ** 2 for v in window) / history) ** 0.5 if history else None
+            s = max(std if std is not None else 0.0, 1.0)
+            score = (change - (mean or 0.0)) / s
+            dump = history >= 7 and change >= 100 and score > 6 and mean is not None and change > 10 * mean
+            if change < 0 or dump:
+                expected.add(tuple(None if (isinstance(k, float) and math.isnan(k)) else k for k in key) + (day,))
+    got = {(r.country_region, r.admin_region_1, r.admin_region_2, r.updated) for r in spikes(feed).collect()}
+    assert expected and got == expected
