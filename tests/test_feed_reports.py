@@ -170,3 +170,38 @@ def test_spikes_against_brute_force(spark, sf0001):
                 expected.add(tuple(None if (isinstance(k, float) and math.isnan(k)) else k for k in key) + (day,))
     got = {(r.country_region, r.admin_region_1, r.admin_region_2, r.updated) for r in spikes(feed).collect()}
     assert expected and got == expected
+
+
+def test_imputation_methods(spark):
+    import datetime as dt
+
+    from caseflow.operators.imputation import impute_coordinates
+    from caseflow.schema import FEED_SCHEMA
+
+    day = dt.date(2021, 1, 1)
+    nan = float("nan")
+    # Made-up places: (country, admin 1, admin 2, latitude, longitude).
+    reports = [
+        ("Aland", "North", "Port", 10.0, 20.0),
+        ("Aland", "North", "Port", 10.0, 20.0),
+        ("Aland", "North", "Port", 11.0, 21.0),
+        ("Aland", "North", "Port", 0.0, 0.0),
+        ("Aland", "North", "Bay", 12.0, 22.0),
+        ("Aland", "North", "Cove", None, 5.0),
+        ("Aland", "South", "Dune", nan, nan),
+        ("Borea", None, None, 0.0, 0.0),
+    ]
+    rows = [
+        (i, day, None, 1, None, 0, None, None, lat, lon, None, None, c, a1, None, a2, None)
+        for i, (c, a1, a2, lat, lon) in enumerate(reports)
+    ]
+    got = {
+        (r.country_region, r.admin_region_2): (r.latitude, r.longitude, r.method, r.missing_reports)
+        for r in impute_coordinates(spark.createDataFrame(rows, FEED_SCHEMA)).collect()
+    }
+    assert got == {
+        ("Aland", "Port"): (10.0, 20.0, "place", 1),
+        ("Aland", "Cove"): (11.0, 21.0, "admin1", 1),
+        ("Aland", "Dune"): (11.0, 21.0, "country", 1),
+        ("Borea", None): (None, None, "none", 1),
+    }
