@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _accent_fold(value: str) -> str:
+def accent_fold(value: str) -> str:
+    """The accent- and case-insensitive key of one name (see :func:`fold_accents_key`)."""
     decomposed = unicodedata.normalize("NFD", value.rstrip(" "))
     return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M")).lower()
 
@@ -30,7 +31,7 @@ def fold_accents_key(names: pd.Series) -> pd.Series:
     Trailing spaces removed, decomposed to NFD, combining marks dropped and
     lower-cased: 'VALDORIA', 'Valdoria ' and 'valdoria' share one key.
     """
-    return names.map(lambda v: None if v is None else _accent_fold(v))
+    return names.map(lambda v: None if v is None else accent_fold(v))
 
 
 @F.pandas_udf(T.StringType())

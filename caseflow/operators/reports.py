@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caseflow import schema as S
 from caseflow.functions.bands import severity_band
-from caseflow.functions.names import fold_accents_key
+from caseflow.functions.names import accent_fold, fold_accents_key
 from caseflow.operators.cleaning import filter_time_range
 
 
@@ -109,9 +109,7 @@ def country_trend(
 
 
 def _matching_names(rows: DataFrame, country: str, col: str) -> DataFrame:
-    from caseflow.functions.names import _accent_fold
-
-    target = _accent_fold(country)
+    target = accent_fold(country)
     names = rows.select(col).distinct()
     # Marked nondeterministic so the optimizer cannot copy this predicate
     # through the join onto every row: the folding runs on distinct names only.

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,18 @@ def refresh_daily(feed: DataFrame, daily_root: str, start: dt.date) -> dict[str,
 
     Partitions before ``start`` are untouched; partitions from ``start`` on
     that get no clean rows are removed, so a re-run gives the same table.
+
+    The cleaned rows are kept (memory, then local disk) while they are
+    written: the range shuffle that orders the files samples its input
+    before shuffling it, and without the cache both passes would rescan the
+    whole snapshot for the few dates being refreshed. A lost executor's
+    share is recomputed from the snapshot.
     """
-    return replace_partitions(clean_feed(feed, start), daily_root, since=start)
+    clean = clean_feed(feed, start).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return replace_partitions(clean, daily_root, since=start)
+    finally:
+        clean.unpersist()
 
 
 def read_daily(spark: SparkSession, daily_root: str, start: dt.date | None = None) -> DataFrame:
