@@ -67,7 +67,7 @@ def partition_sizes(listing: DataFrame, root: str, key: str = "updated") -> Data
     )
 
 
-def audit_folder(spark, root: str, key: str = "updated") -> DataFrame:
+def audit_partition_layout(spark, root: str, key: str = "updated") -> DataFrame:
     """Audit a live folder: list its files (metadata only) and check their layout."""
     from caseflow.sources.listing import list_files
 

@@ -61,7 +61,7 @@ def _clamp(col: str) -> Column:
     return F.least(F.col(col), F.lit(S.INT32_MAX)).cast("int").alias(col)
 
 
-def to_regional_serving(rollup: DataFrame) -> DataFrame:
+def to_regional_serving(rollup: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stored form of the place rollup: label cut to 128 characters, counts
     clamped to the 32-bit range and coordinates as float."""
     return rollup.select(
@@ -71,16 +71,18 @@ def to_regional_serving(rollup: DataFrame) -> DataFrame:
         F.col(S.LONGITUDE).cast("float").alias(S.LONGITUDE),
         _clamp("death"),
         _clamp("confirmed"),
+        *keep,
     )
 
 
-def to_country_serving(rollup: DataFrame) -> DataFrame:
+def to_country_serving(rollup: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stored form of the country rollup: name cut to 32 characters, counts clamped."""
     return rollup.select(
         S.UPDATED,
         F.substring("country", 1, S.COUNTRY_MAX_CHARS).alias("country"),
         _clamp("death"),
         _clamp("confirmed"),
+        *keep,
     )
 
 
@@ -88,37 +90,55 @@ def _violations(rules: list[tuple[str, Column]]) -> Column:
     return F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in rules])
 
 
-def regional_violations(rollup: DataFrame) -> DataFrame:
-    """Place rollup rows the regional serving table cannot hold as they are.
-
-    Rules, in order: label longer than 128 characters (code points),
-    death or confirmed above the 32-bit limit, coordinates outside
-    float(10,6). Returns the breaking rows with ``violations``.
-    """
+def _regional_rules() -> list[tuple[str, Column]]:
     lim = S.COORDINATE_LIMIT
-    rules = [
+    return [
         ("too_long:region", F.char_length("region") > S.REGION_MAX_CHARS),
         ("overflow:death", F.col("death") > S.INT32_MAX),
         ("overflow:confirmed", F.col("confirmed") > S.INT32_MAX),
         ("range:latitude", (F.col(S.LATITUDE) < -lim) | (F.col(S.LATITUDE) > lim)),
         ("range:longitude", (F.col(S.LONGITUDE) < -lim) | (F.col(S.LONGITUDE) > lim)),
     ]
+
+
+def _country_rules() -> list[tuple[str, Column]]:
+    return [
+        ("too_long:country", F.char_length("country") > S.COUNTRY_MAX_CHARS),
+        ("overflow:death", F.col("death") > S.INT32_MAX),
+        ("overflow:confirmed", F.col("confirmed") > S.INT32_MAX),
+    ]
+
+
+def regional_violations(rollup: DataFrame) -> DataFrame:
+    """Place rollup rows the regional serving table cannot hold as they are.
+
+    Rules, in order: label longer than 128 characters (code points),
+    death or confirmed above the 32-bit limit, coordinates outside
+    float(10,6). Returns the breaking rows with ``violations``.
+    """
     return (
         rollup.select(S.UPDATED, "region", S.LATITUDE, S.LONGITUDE, "death", "confirmed")
-        .withColumn("violations", _violations(rules))
+        .withColumn("violations", _violations(_regional_rules()))
         .where(F.col("violations") != "")
     )
 
 
 def country_violations(rollup: DataFrame) -> DataFrame:
     """Country rollup rows the country serving table cannot hold as they are."""
-    rules = [
-        ("too_long:country", F.char_length("country") > S.COUNTRY_MAX_CHARS),
-        ("overflow:death", F.col("death") > S.INT32_MAX),
-        ("overflow:confirmed", F.col("confirmed") > S.INT32_MAX),
-    ]
     return (
         rollup.select(S.UPDATED, "country", "death", "confirmed")
-        .withColumn("violations", _violations(rules))
+        .withColumn("violations", _violations(_country_rules()))
         .where(F.col("violations") != "")
     )
+
+
+def conform_serving_schema(rollup: DataFrame, table: str = "regional") -> DataFrame:
+    """Every rollup row in the serving table's stored form, with ``violations``:
+    the rules the row broke before it was cut and clamped ('' when none)."""
+    if table == "regional":
+        rules, stored = _regional_rules(), to_regional_serving
+    elif table == "country":
+        rules, stored = _country_rules(), to_country_serving
+    else:
+        raise ValueError(f"unknown serving table {table!r}")
+    return stored(rollup.withColumn("violations", _violations(rules)), keep=("violations",))

@@ -108,3 +108,16 @@ def replace_partitions(
     fs.swap_folders(spark, staging, root, [f"{key}={v}" for v in staged], [f"{key}={v}" for v in removed])
     fs.delete(spark, staging)
     return {"replaced": staged, "removed": removed}
+
+
+def replace_partitions_since(
+    df: DataFrame,
+    root: str,
+    start: dt.date,
+    key: str = S.UPDATED,
+    max_records: int = S.MAX_ROWS_PER_FILE,
+    sort_keys: Sequence[str] | None = S.DAILY_SORT_KEYS,
+) -> dict[str, list[str]]:
+    """Replace every date partition from ``start`` on with the rows of ``df``;
+    older partitions stay as they are."""
+    return replace_partitions(df, root, key=key, since=start, max_records=max_records, sort_keys=sort_keys)

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_jdbc(
+def scan_jdbc(
     spark: SparkSession,
     url: str,
     table: str,

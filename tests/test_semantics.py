@@ -141,3 +141,15 @@ def test_collation_option_groups_case_variants(spark):
     assert country_list(rows, collation="UTF8_LCASE").count() == 2
     assert country_trend(rows, "Valdoria", "confirmed", D1, D3).count() == 1
     assert country_trend(rows, "Valdoria", "confirmed", D1, D3, collation="UTF8_LCASE").count() == 3
+
+
+def test_conform_serving_schema_keeps_every_row(spark):
+    from caseflow.operators.rollups import conform_serving_schema
+
+    # Made-up rollup rows: one too long and overflowing, one fine.
+    rollup = spark.createDataFrame(
+        [(D1, "C" * 33, 3_000_000_000, 1), (D1, "Ok", 1, 2)],
+        "updated date, country string, death long, confirmed long",
+    )
+    got = {r.country: (r.death, r.violations) for r in conform_serving_schema(rollup, "country").collect()}
+    assert got == {"C" * 32: (2_147_483_647, "too_long:country,overflow:death"), "Ok": (1, "")}

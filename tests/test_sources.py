@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from caseflow import schema as S
-from caseflow.operators.layout import audit_folder
+from caseflow.operators.layout import audit_partition_layout
 from caseflow.sources.freshness import ingest_if_modified, read_stamp
 from caseflow.sources.tables import scan_partitioned, scan_snapshot
 
@@ -30,7 +30,7 @@ def test_partitioned_scan_skips_misplaced_files_and_audit_flags_them(spark, work
     got = sorted((r.id, str(r.updated)) for r in df.collect())
     assert (1, "2021-01-01") in got and (3, "2021-01-02") in got
     assert all(i not in (4, 5) for i, _ in got)
-    audit = {r.rel_path: r.is_valid for r in audit_folder(spark, "file:" + root).collect()}
+    audit = {r.rel_path: r.is_valid for r in audit_partition_layout(spark, "file:" + root).collect()}
     assert audit == {
         "updated=2021-01-01/part-0.parquet": True,
         "updated=2021-01-02/part-0.parquet": True,
