@@ -71,6 +71,24 @@ def rolling_7d(daily: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def week_over_week(daily: DataFrame) -> DataFrame:
+    """New confirmed cases of the last 7 calendar dates against the 7 before.
+
+    ``ratio`` is NULL when the earlier week had no cases; dates without
+    reports count as 0 in both sums.
+    """
+    order = F.unix_date(S.UPDATED)
+    this_week = Window.partitionBy("country").orderBy(order).rangeBetween(-6, 0)
+    last_week = Window.partitionBy("country").orderBy(order).rangeBetween(-13, -7)
+    cur = F.sum("confirmed_daily").over(this_week).cast("bigint")
+    prev = F.coalesce(F.sum("confirmed_daily").over(last_week), F.lit(0)).cast("bigint")
+    return daily.select("country", S.UPDATED, cur.alias("confirmed_7d"), prev.alias("previous_7d")).select(
+        "*",
+        (F.col("confirmed_7d") - F.col("previous_7d")).alias("change"),
+        F.when(F.col("previous_7d") != 0, F.col("confirmed_7d") / F.col("previous_7d")).alias("ratio"),
+    )
+
+
 def _log_linear_fit(daily: DataFrame, value: str, first: dt.date, days: int):
     """Per-country least-squares fit of ln(y+1) = a + b t over ``days`` dates.
 

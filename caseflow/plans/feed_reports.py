@@ -109,6 +109,11 @@ def country_rolling_7d(spark, tables_dir) -> DataFrame:
     return timeseries.rolling_7d(timeseries.country_daily(_feed(spark, tables_dir)))
 
 
+def country_week_over_week(spark, tables_dir) -> DataFrame:
+    """Per country and date: new cases of the last 7 days against the 7 before."""
+    return timeseries.week_over_week(timeseries.country_daily(_feed(spark, tables_dir)))
+
+
 def country_growth_rate(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF, window_days: int = 14) -> DataFrame:
     """Fitted daily exponential growth of new confirmed cases and the doubling time."""
     return timeseries.growth_rate(_feed(spark, tables_dir), as_of, window_days)
@@ -255,3 +260,14 @@ APPROX_TOP_REGIONS_SQL = f"""
 SELECT {LABEL_SQL} AS region, CAST(SUM(confirmed_change) AS DOUBLE) AS metric
 FROM case_reports WHERE {CLEAN_SQL} GROUP BY 1 ORDER BY metric DESC, region LIMIT 10
 """
+
+COUNTRY_WEEK_OVER_WEEK_SQL = f"""
+SELECT country, updated, confirmed_7d, previous_7d, confirmed_7d - previous_7d AS change,
+       CASE WHEN previous_7d <> 0 THEN confirmed_7d / previous_7d END AS ratio
+FROM (SELECT country, updated,
+             CAST(SUM(confirmed_daily) OVER w AS BIGINT) AS confirmed_7d,
+             CAST(COALESCE(SUM(confirmed_daily) OVER p, 0) AS BIGINT) AS previous_7d
+      FROM ({_DAILY_SQL})
+      WINDOW w AS (PARTITION BY country ORDER BY updated RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW),
+             p AS (PARTITION BY country ORDER BY updated RANGE BETWEEN INTERVAL 13 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING))
+"""

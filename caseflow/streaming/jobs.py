@@ -112,7 +112,8 @@ def stream_daily_clean(spark, tables_dir, start: dt.date | None = None, paths: S
     """Clean the feed as a stream into the daily table and return its rows."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-daily"))
     start_daily_clean(table_stream(spark, tables_dir, "case_reports"), paths, start)
-    out = spark.read.parquet(paths.output("daily"))
+    # The file sink's commit log decides which files belong to the table.
+    out = spark.read.schema(S.FEED_SCHEMA).parquet(paths.output("daily"))
     return out.select([F.col(f.name).cast(f.dataType) for f in S.FEED_SCHEMA.fields])
 
 

@@ -16,6 +16,7 @@ CASES = [
     (FR.country_running_totals, FR.COUNTRY_RUNNING_TOTALS_SQL),
     (FR.country_rolling_7d, FR.COUNTRY_ROLLING_7D_SQL),
     (FR.country_growth_rate, FR.COUNTRY_GROWTH_RATE_SQL),
+    (FR.country_week_over_week, FR.COUNTRY_WEEK_OVER_WEEK_SQL),
     (FR.approx_top_regions, FR.APPROX_TOP_REGIONS_SQL),
 ]
 
