@@ -29,6 +29,7 @@ from caseflow.plans import DEFAULT_AS_OF
 from caseflow.plans.feed_reports import CLEAN_SQL, LABEL_SQL
 from caseflow.session import new_work_dir
 from caseflow.sinks.quarantine import write_quarantine
+from caseflow.sources.freshness import write_stamp
 from caseflow.sources.tables import read_table
 
 # Where the listed daily folder lives, as its listing names it.
@@ -164,9 +165,17 @@ def daily_partition_stats(spark, tables_dir, root: str = DEFAULT_DAILY_ROOT) ->
     return layout.partition_sizes(read_table(spark, tables_dir, "daily_listing"), root)
 
 
-def snapshot_freshness(spark, tables_dir) -> DataFrame:
-    """Reload decisions and the stored stamp through the freshness check log."""
-    return freshness_decisions(read_table(spark, tables_dir, "feed_fetches"))
+def snapshot_freshness(spark, tables_dir, state: str | None = None) -> DataFrame:
+    """Reload decisions and the stored stamp through the freshness check log.
+
+    The final stamp is stored as a one-row state table under ``state``
+    (a new work folder by default), where the next check picks it up.
+    """
+    state = state or new_work_dir(spark, "freshness-state")
+    decisions = freshness_decisions(read_table(spark, tables_dir, "feed_fetches")).checkpoint()
+    final = decisions.agg(F.max("stamp_after")).first()[0]
+    write_stamp(spark, state, int(final or 0))
+    return decisions
 
 
 def daily_runs_replay(

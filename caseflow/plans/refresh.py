@@ -163,7 +163,7 @@ def run_refresh(spark: SparkSession, config: RefreshConfig, start: dt.date, jobs
     fetched = None
     if config.landing and config.state:
         fetched = ingest_if_modified(spark, config.source, config.landing, config.state)
-        source = config.landing
+        source = fetched["landed"] or config.source
     feed = spark.read.parquet(source)
     out = {"ingest": fetched}
     if "daily" in jobs:

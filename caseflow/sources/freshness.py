@@ -1,31 +1,50 @@
 """Conditional reload of the snapshot: copy it only when the source is newer.
 
-The freshness stamp (epoch seconds of the newest snapshot loaded) is kept
-as a one-row Parquet state table. It advances only after the copy has been
-written completely, so a failed copy is retried at the next check.
+Each load is copied into a new folder ``<landing>/snapshot=<epoch>_<run>``, and the
+freshness stamp (epoch seconds of the newest snapshot loaded) is written as a
+new one-row table ``<state>/stamp=<epoch>``. Nothing is overwritten or
+deleted: the newest landed copy and the largest stamp are current, and the
+stamp advances only after its copy has been written completely, so a failed
+copy is retried at the next check.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.sinks import fs
 
-STATE_SCHEMA = T.StructType([T.StructField("stamp", T.LongType())])
+STATE_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampType())])
 
 
 def read_stamp(spark: SparkSession, state: str) -> int:
     """The stored stamp, 0 when no state has been written yet."""
-    if not fs.has_files(spark, state, suffix=".parquet"):
-        return 0
-    row = spark.read.parquet(state).agg(F.max("stamp")).first()
-    return 0 if row is None or row[0] is None else int(row[0])
+    stamps = [int(v) for v in fs.partition_values(spark, state, "stamp") if v.isdigit()]
+    return max(stamps, default=0)
 
 
 def write_stamp(spark: SparkSession, state: str, stamp: int) -> None:
-    spark.createDataFrame([(stamp,)], STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(state)
+    """Record ``stamp`` as a new one-row state table."""
+    row = spark.sql("SELECT current_timestamp() AS loaded_at")
+    row.coalesce(1).write.mode("errorifexists").parquet(f"{state.rstrip('/')}/stamp={stamp}")
+
+
+def _landed_stamp(value: str) -> int | None:
+    head = value.split("_", 1)[0]
+    return int(head) if head.isdigit() else None
+
+
+def latest_landed(spark: SparkSession, landing: str) -> str | None:
+    """The newest complete copy under ``landing``, or None."""
+    copies = [(s, v) for v in fs.partition_values(spark, landing, "snapshot") if (s := _landed_stamp(v)) is not None]
+    for _, value in sorted(copies, reverse=True):
+        path = f"{landing.rstrip('/')}/snapshot={value}"
+        if fs.exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def source_epoch(spark: SparkSession, source: str) -> int | None:
@@ -37,19 +56,22 @@ def source_epoch(spark: SparkSession, source: str) -> int | None:
 
 
 def ingest_if_modified(spark: SparkSession, source: str, landing: str, state: str) -> dict:
-    """Copy the whole snapshot to ``landing`` if it is strictly newer than the stamp.
+    """Copy the whole snapshot under ``landing`` if it is strictly newer than the stamp.
 
     One newer file means a new snapshot, so every file is copied again. A
     landing folder that holds no copy yet is always filled, whatever the
-    stamp says. Returns the decision and the stamps before and after.
+    stamp says. Returns the decision, the stamps before and after and the
+    landed copy to read.
     """
     before = read_stamp(spark, state)
     remote = source_epoch(spark, source)
+    landed = latest_landed(spark, landing)
     if remote is None:
-        return {"action": "error", "stamp_before": before, "stamp_after": before}
-    if remote <= before and fs.has_files(spark, landing, suffix=".parquet"):
-        return {"action": "skip", "stamp_before": before, "stamp_after": before}
-    spark.read.parquet(source).write.mode("overwrite").parquet(landing)
+        return {"action": "error", "stamp_before": before, "stamp_after": before, "landed": landed}
+    if remote <= before and landed is not None:
+        return {"action": "skip", "stamp_before": before, "stamp_after": before, "landed": landed}
+    target = f"{landing.rstrip('/')}/snapshot={remote}_{uuid.uuid4().hex[:12]}"
+    spark.read.parquet(source).write.mode("errorifexists").parquet(target)
     after = max(before, remote)
     write_stamp(spark, state, after)
-    return {"action": "load", "stamp_before": before, "stamp_after": after}
+    return {"action": "load", "stamp_before": before, "stamp_after": after, "landed": target}

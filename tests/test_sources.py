@@ -58,7 +58,7 @@ def test_reload_only_when_strictly_newer(spark, workdir):
 
     first = ingest_if_modified(spark, source, landing, state)
     assert first["action"] == "load" and read_stamp(spark, state) == t0
-    assert spark.read.parquet(landing).count() == 3
+    assert spark.read.parquet(first["landed"]).count() == 3
 
     assert ingest_if_modified(spark, source, landing, state)["action"] == "skip"
 
@@ -69,9 +69,14 @@ def test_reload_only_when_strictly_newer(spark, workdir):
     # A newer one is, and the stamp follows.
     _write(os.path.join(source, "snapshot.parquet"), [1, 2, 3, 4])
     os.utime(os.path.join(source, "snapshot.parquet"), (t0 + 50, t0 + 50))
-    assert ingest_if_modified(spark, source, landing, state)["action"] == "load"
+    newer = ingest_if_modified(spark, source, landing, state)
+    assert newer["action"] == "load" and newer["landed"] != first["landed"]
     assert read_stamp(spark, state) == t0 + 50
-    assert spark.read.parquet(landing).count() == 4
+    assert spark.read.parquet(newer["landed"]).count() == 4
+    # Earlier copies are kept; the newest complete one is current.
+    from caseflow.sources.freshness import latest_landed
+
+    assert latest_landed(spark, landing) == newer["landed"]
 
 
 def test_failed_copy_keeps_the_stamp(spark, workdir):
