@@ -153,3 +153,22 @@ def test_conform_serving_schema_keeps_every_row(spark):
     )
     got = {r.country: (r.death, r.violations) for r in conform_serving_schema(rollup, "country").collect()}
     assert got == {"C" * 32: (2_147_483_647, "too_long:country,overflow:death"), "Ok": (1, "")}
+
+
+def test_small_operators(feed):
+    from caseflow.operators.cleaning import (
+        filter_lookback,
+        filter_on_date,
+        filter_since,
+        project_serving_columns,
+        sort_rows,
+    )
+
+    assert sorted(r.id for r in filter_on_date(feed, D2).collect()) == [7, 8, 9, 10, 11, 12]
+    assert filter_on_date(feed, None).count() == len(ROWS)
+    assert sorted(r.id for r in filter_lookback(feed, D3, days=1).collect()) == [7, 8, 9, 10, 11, 12, 13, 14]
+    assert filter_since(feed, None).count() == len(ROWS) - 1
+    ordered = [r.id for r in sort_rows(clean_feed(feed, D1)).collect()]
+    assert ordered[:2] == [2, 6] and ordered[-1] == 13
+    renamed = project_serving_columns(feed, {"updated": "updated", "country_region": "country"})
+    assert renamed.columns == ["updated", "country"]
