@@ -26,37 +26,37 @@ def _country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "country_based")
 
 
-def map_points_confirmed(spark, tables_dir, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def map_points_confirmed(spark: SparkSession, tables_dir: str, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Confirmed-cases map: total per label and coordinate over the range (default last 7 days)."""
     start, end = dashboard_range(as_of, start, end)
     return R.map_points(_regional(spark, tables_dir), "confirmed", start, end)
 
 
-def map_points_death(spark, tables_dir, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def map_points_death(spark: SparkSession, tables_dir: str, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Deaths map: total per label and coordinate over the range (default last 7 days)."""
     start, end = dashboard_range(as_of, start, end)
     return R.map_points(_regional(spark, tables_dir), "death", start, end)
 
 
-def severity_bands_confirmed(spark, tables_dir, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def severity_bands_confirmed(spark: SparkSession, tables_dir: str, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Confirmed map points without zero totals, with bands at 100, 1000, 5000, 10000."""
     points = map_points_confirmed(spark, tables_dir, start, end, as_of)
     return R.severity_bands(points, S.CONFIRMED_BAND_CUTS)
 
 
-def severity_bands_death(spark, tables_dir, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def severity_bands_death(spark: SparkSession, tables_dir: str, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Deaths map points without zero totals, with bands at 10, 100, 500, 1000."""
     points = map_points_death(spark, tables_dir, start, end, as_of)
     return R.severity_bands(points, S.DEATH_BAND_CUTS)
 
 
-def top_regions_confirmed(spark, tables_dir, start=None, end=None, k: int = 10, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def top_regions_confirmed(spark: SparkSession, tables_dir: str, start=None, end=None, k: int = 10, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The ten labels with the most new confirmed cases over the range."""
     start, end = dashboard_range(as_of, start, end)
     return R.top_regions(_regional(spark, tables_dir), "confirmed", start, end, k)
 
 
-def top_regions_death(spark, tables_dir, start=None, end=None, k: int = 10, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def top_regions_death(spark: SparkSession, tables_dir: str, start=None, end=None, k: int = 10, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The ten labels with the most new deaths over the whole range."""
     start, end = dashboard_range(as_of, start, end)
     return R.top_regions(_regional(spark, tables_dir), "death", start, end, k)
@@ -86,27 +86,27 @@ def country_trend_any_case(
     return R.country_trend_any_case(_country(spark, tables_dir), country, "confirmed", start, end)
 
 
-def country_list(spark, tables_dir) -> DataFrame:
+def country_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country selector: distinct stored countries in binary order."""
     return R.country_list(_country(spark, tables_dir))
 
 
-def country_list_any_case(spark, tables_dir) -> DataFrame:
+def country_list_any_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country selector as a case- and accent-insensitive database groups it."""
     return R.country_list_any_case(_country(spark, tables_dir))
 
 
-def latest_snapshot_regional(spark, tables_dir) -> DataFrame:
+def latest_snapshot_regional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regional serving rows of the table's latest date."""
     return R.latest_snapshot(_regional(spark, tables_dir))
 
 
-def region_centroids_latest(spark, tables_dir) -> DataFrame:
+def region_centroids_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean coordinates per label on the table's latest date."""
     return R.region_centroids(R.latest_snapshot(_regional(spark, tables_dir)))
 
 
-def serving_range_read(spark, tables_dir, lower: dt.date | None = None, upper: dt.date | None = None) -> DataFrame:
+def serving_range_read(spark: SparkSession, tables_dir: str, lower: dt.date | None = None, upper: dt.date | None = None) -> DataFrame:
     """The regional serving table for an optional date range, rows unchanged."""
     return _regional(spark, tables_dir).transform(filter_time_range, lower, upper)
 

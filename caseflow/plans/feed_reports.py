@@ -25,18 +25,18 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "case_reports")
 
 
-def _clean_in_range(spark, tables_dir, start, end) -> DataFrame:
+def _clean_in_range(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
     return _feed(spark, tables_dir).transform(filter_time_range, start, end).where(clean_report())
 
 
-def top_regions_from_feed(spark, tables_dir, start=None, end=None, k: int = 10, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def top_regions_from_feed(spark: SparkSession, tables_dir: str, start=None, end=None, k: int = 10, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Top-k labels by new confirmed cases over a range, cleaned and rolled up on the fly."""
     start, end = dashboard_range(as_of, start, end)
     rows = _clean_in_range(spark, tables_dir, start, end).withColumn("region", region_label())
     return top_labels(rows, S.CONFIRMED_CHANGE, k)
 
 
-def map_points_from_feed(spark, tables_dir, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def map_points_from_feed(spark: SparkSession, tables_dir: str, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Confirmed map points with severity bands, straight from the feed."""
     start, end = dashboard_range(as_of, start, end)
     rows = _clean_in_range(spark, tables_dir, start, end).withColumns(fill_coordinates())
@@ -78,78 +78,78 @@ def top_places_per_country(
     return ranked.select("country", "region", "metric", F.col("rank").cast("int"))
 
 
-def regional_full_rebuild(spark, tables_dir) -> DataFrame:
+def regional_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place-level rollup over the whole feed history."""
     clean = _feed(spark, tables_dir).where(clean_report()).withColumns(fill_coordinates())
     return rollup_regional(clean)
 
 
-def region_label_collisions(spark, tables_dir) -> DataFrame:
+def region_label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels that come from more than one arrangement of the subdivision levels."""
     return quality.label_collisions(_feed(spark, tables_dir))
 
 
-def moved_coordinates_report(spark, tables_dir) -> DataFrame:
+def moved_coordinates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels reported under more than one coordinate pair."""
     return quality.moved_coordinates(_feed(spark, tables_dir))
 
 
-def country_monthly_totals(spark, tables_dir) -> DataFrame:
+def country_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly new cases, deaths and reports per country."""
     return timeseries.monthly_totals(_feed(spark, tables_dir))
 
 
-def country_running_totals(spark, tables_dir, start: dt.date | None = None) -> DataFrame:
+def country_running_totals(spark: SparkSession, tables_dir: str, start: dt.date | None = None) -> DataFrame:
     """Running totals per country by date, from the daily changes."""
     return timeseries.running_totals(timeseries.country_daily(_feed(spark, tables_dir), start))
 
 
-def country_rolling_7d(spark, tables_dir) -> DataFrame:
+def country_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day rolling sum and mean of new confirmed cases per country."""
     return timeseries.rolling_7d(timeseries.country_daily(_feed(spark, tables_dir)))
 
 
-def country_week_over_week(spark, tables_dir) -> DataFrame:
+def country_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country and date: new cases of the last 7 days against the 7 before."""
     return timeseries.week_over_week(timeseries.country_daily(_feed(spark, tables_dir)))
 
 
-def country_growth_rate(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF, window_days: int = 14) -> DataFrame:
+def country_growth_rate(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, window_days: int = 14) -> DataFrame:
     """Fitted daily exponential growth of new confirmed cases and the doubling time."""
     return timeseries.growth_rate(_feed(spark, tables_dir), as_of, window_days)
 
 
-def country_forecast(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF, history_days: int = 28, horizon: int = 7) -> DataFrame:
+def country_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, history_days: int = 28, horizon: int = 7) -> DataFrame:
     """Next-seven-day forecast of new cases and deaths per country."""
     return timeseries.forecast(_feed(spark, tables_dir), as_of, history_days, horizon)
 
 
-def spike_anomalies(spark, tables_dir) -> DataFrame:
+def spike_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backlog dumps and sign flips in the places' daily changes."""
     return timeseries.spikes(_feed(spark, tables_dir))
 
 
-def cumulative_reconciliation(spark, tables_dir) -> DataFrame:
+def cumulative_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates where a place's running totals and daily changes disagree."""
     return timeseries.cumulative_gaps(_feed(spark, tables_dir))
 
 
-def coordinate_imputation(spark, tables_dir) -> DataFrame:
+def coordinate_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filled coordinates for places reported without usable ones."""
     return impute_coordinates(_feed(spark, tables_dir))
 
 
-def approx_distinct_places(spark, tables_dir) -> DataFrame:
+def approx_distinct_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct labels per country."""
     return approx.distinct_places(_feed(spark, tables_dir))
 
 
-def approx_change_quantiles(spark, tables_dir) -> DataFrame:
+def approx_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of daily new cases per country."""
     return approx.change_quantiles(_feed(spark, tables_dir))
 
 
-def approx_top_regions(spark, tables_dir, k: int = 10) -> DataFrame:
+def approx_top_regions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten labels with the largest confirmed totals over the whole history."""
     return approx.top_labels_by_total(_feed(spark, tables_dir), k)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import schema as S
@@ -44,7 +44,7 @@ DEFAULT_LAST_OK = dt.datetime(2021, 12, 20)
 DEFAULT_NOW = dt.datetime(2022, 1, 1)
 
 
-def _feed(spark, tables_dir) -> DataFrame:
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "case_reports")
 
 
@@ -52,32 +52,32 @@ def _refresh_start(as_of: dt.date, start: dt.date | None) -> dt.date:
     return as_of - dt.timedelta(days=3) if start is None else start
 
 
-def feed_duplicate_report(spark, tables_dir) -> DataFrame:
+def feed_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed ids present more than once and what their copies add to the totals."""
     return quality.feed_duplicates(_feed(spark, tables_dir))
 
 
-def restated_reports(spark, tables_dir) -> DataFrame:
+def restated_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places reported more than once for a date under different ids."""
     return quality.restated_reports(_feed(spark, tables_dir))
 
 
-def late_arrivals_report(spark, tables_dir, lookback_days: int = 3) -> DataFrame:
+def late_arrivals_report(spark: SparkSession, tables_dir: str, lookback_days: int = 3) -> DataFrame:
     """Per date, clean rows loaded too late for any scheduled run to pick up."""
     return quality.late_arrivals(_feed(spark, tables_dir), lookback_days)
 
 
-def place_name_variants(spark, tables_dir) -> DataFrame:
+def place_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place names that differ only by case, outer white space or composition."""
     return quality.name_variants(_feed(spark, tables_dir))
 
 
-def worldwide_vs_parts(spark, tables_dir) -> DataFrame:
+def worldwide_vs_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """World-total rows against the sum of place rows per date."""
     return quality.world_vs_parts(_feed(spark, tables_dir))
 
 
-def feed_column_profile(spark, tables_dir, strict: bool = False) -> DataFrame:
+def feed_column_profile(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Rows, NULLs, NaNs and distinct values per feed column.
 
     The snapshot's columns are checked against the expected feed schema;
@@ -90,12 +90,12 @@ def feed_column_profile(spark, tables_dir, strict: bool = False) -> DataFrame:
     return quality.column_profile(feed)
 
 
-def future_dated_reports(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def future_dated_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Feed rows dated after the run date."""
     return quality.future_dated(_feed(spark, tables_dir), as_of)
 
 
-def rejected_rows_quarantine(spark, tables_dir, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def rejected_rows_quarantine(spark: SparkSession, tables_dir: str, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every feed row the daily cleaning drops, with the first rule it fails.
 
     The rows are stored with all their columns in a quarantine folder (as the
@@ -107,42 +107,42 @@ def rejected_rows_quarantine(spark, tables_dir, start: dt.date | None = None, as
     return spark.read.parquet(path).select(S.ID, S.UPDATED, S.COUNTRY, "reason")
 
 
-def quarantine_by_reason(spark, tables_dir) -> DataFrame:
+def quarantine_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and rule, the rows the cleaning drops and the changes they carry."""
     return quality.rejections_by_reason(_feed(spark, tables_dir))
 
 
-def reporting_gaps(spark, tables_dir) -> DataFrame:
+def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per place, its reporting span and the dates it skipped within it."""
     return quality.reporting_gaps(_feed(spark, tables_dir))
 
 
-def preview_daily(spark, tables_dir, n: int = 100) -> DataFrame:
+def preview_daily(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The first rows of the cleaned daily table in its sort order."""
     daily = clean_feed(_feed(spark, tables_dir))
     return preview(daily, n, order_by=[*S.DAILY_SORT_KEYS, S.ID])
 
 
-def serving_contract_regional(spark, tables_dir, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def serving_contract_regional(spark: SparkSession, tables_dir: str, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Place rollup rows since ``start`` that break the regional table's limits."""
     clean = clean_feed(_feed(spark, tables_dir), _refresh_start(as_of, start))
     return regional_violations(rollup_regional(clean))
 
 
-def serving_contract_country(spark, tables_dir, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def serving_contract_country(spark: SparkSession, tables_dir: str, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Country rollup rows since ``start`` that break the country table's limits."""
     clean = clean_feed(_feed(spark, tables_dir), _refresh_start(as_of, start))
     return country_violations(rollup_country(clean))
 
 
-def serving_tables_consistency(spark, tables_dir) -> DataFrame:
+def serving_tables_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date, whether both serving tables hold the same totals."""
     return quality.tables_consistency(
         read_table(spark, tables_dir, "regional_based"), read_table(spark, tables_dir, "country_based")
     )
 
 
-def serving_vs_feed_diff(spark, tables_dir, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def serving_vs_feed_diff(spark: SparkSession, tables_dir: str, start=None, end=None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per date, stored regional rows against what the current feed yields."""
     start, end = dashboard_range(as_of, start, end)
     stored = read_table(spark, tables_dir, "regional_based").transform(filter_time_range, start, end)
@@ -150,22 +150,22 @@ def serving_vs_feed_diff(spark, tables_dir, start=None, end=None, as_of: dt.date
     return quality.serving_vs_fresh(stored, fresh)
 
 
-def serving_duplicate_report(spark, tables_dir) -> DataFrame:
+def serving_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of identical loads in the regional serving table."""
     return quality.serving_duplicates(read_table(spark, tables_dir, "regional_based"))
 
 
-def daily_layout_audit(spark, tables_dir, root: str = DEFAULT_DAILY_ROOT) -> DataFrame:
+def daily_layout_audit(spark: SparkSession, tables_dir: str, root: str = DEFAULT_DAILY_ROOT) -> DataFrame:
     """Every data file of the daily folder's listing and whether it sits in a valid partition."""
     return layout.audit_layout(read_table(spark, tables_dir, "daily_listing"), root)
 
 
-def daily_partition_stats(spark, tables_dir, root: str = DEFAULT_DAILY_ROOT) -> DataFrame:
+def daily_partition_stats(spark: SparkSession, tables_dir: str, root: str = DEFAULT_DAILY_ROOT) -> DataFrame:
     """Files, bytes and latest change per date partition of the daily folder."""
     return layout.partition_sizes(read_table(spark, tables_dir, "daily_listing"), root)
 
 
-def snapshot_freshness(spark, tables_dir, state: str | None = None) -> DataFrame:
+def snapshot_freshness(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Reload decisions and the stored stamp through the freshness check log.
 
     The final stamp is stored as a one-row state table under ``state``
@@ -197,7 +197,7 @@ def daily_runs_replay(
     return rollup_country(rows).select(S.UPDATED, "country", "death", "confirmed")
 
 
-def restart_catch_up_range(spark, tables_dir, last_ok: dt.datetime = DEFAULT_LAST_OK, now: dt.datetime = DEFAULT_NOW, lookback_days: int = 3) -> DataFrame:
+def restart_catch_up_range(spark: SparkSession, tables_dir: str, last_ok: dt.datetime = DEFAULT_LAST_OK, now: dt.datetime = DEFAULT_NOW, lookback_days: int = 3) -> DataFrame:
     """The start date one catch-up run needs after an outage, and what it recovers.
 
     Rows loaded from the last good run until now are missed; the catch-up

@@ -187,17 +187,17 @@ def _start(as_of: dt.date, start: dt.date | None) -> dt.date:
     return as_of - dt.timedelta(days=3) if start is None else start
 
 
-def _feed(spark, tables_dir) -> DataFrame:
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "case_reports")
 
 
-def _seeded_store(spark, tables_dir, table: str) -> str:
+def _seeded_store(spark: SparkSession, tables_dir: str, table: str) -> str:
     store = new_work_dir(spark, table)
     serving.seed_store(read_table(spark, tables_dir, table), store)
     return store
 
 
-def daily_clean_refresh(spark, tables_dir, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF, daily_root: str | None = None) -> DataFrame:
+def daily_clean_refresh(spark: SparkSession, tables_dir: str, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF, daily_root: str | None = None) -> DataFrame:
     """Rebuild the daily table from ``start`` on and return its rows from ``start`` on."""
     start = _start(as_of, start)
     daily_root = daily_root or new_work_dir(spark, "daily")
@@ -205,7 +205,7 @@ def daily_clean_refresh(spark, tables_dir, start: dt.date | None = None, as_of:
     return read_daily(spark, daily_root, start)
 
 
-def regional_refresh(spark, tables_dir, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def regional_refresh(spark: SparkSession, tables_dir: str, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the regional serving table from ``start`` and return the whole table."""
     start = _start(as_of, start)
     store = _seeded_store(spark, tables_dir, "regional_based")
@@ -214,7 +214,7 @@ def regional_refresh(spark, tables_dir, start: dt.date | None = None, as_of: dt.
     return serving.read_store(spark, store, S.REGIONAL_SERVING_SCHEMA)
 
 
-def country_refresh(spark, tables_dir, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def country_refresh(spark: SparkSession, tables_dir: str, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the country serving table from ``start`` and return the whole table."""
     start = _start(as_of, start)
     store = _seeded_store(spark, tables_dir, "country_based")
@@ -247,7 +247,7 @@ def refresh_totals(spark, daily_root: str, regional_store: str, country_store: s
     )
 
 
-def refresh_all(spark, tables_dir, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def refresh_all(spark: SparkSession, tables_dir: str, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run the freshness check and the three refreshes, then report per-date totals."""
     start = _start(as_of, start)
     work = new_work_dir(spark, "refresh")
@@ -265,7 +265,7 @@ def refresh_all(spark, tables_dir, start: dt.date | None = None, as_of: dt.date
     return refresh_totals(spark, config.daily_root, config.regional_store, config.country_store, start)
 
 
-def notebook_day_load(spark, tables_dir, day: dt.date = DEFAULT_AS_OF, runs: int = 1) -> DataFrame:
+def notebook_day_load(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_AS_OF, runs: int = 1) -> DataFrame:
     """Append one date's clean rows to a new daily folder ``runs`` times, without purging."""
     root = new_work_dir(spark, "daily-day")
     day_rows = clean_feed(filter_on_date(_feed(spark, tables_dir), day))
@@ -274,7 +274,7 @@ def notebook_day_load(spark, tables_dir, day: dt.date = DEFAULT_AS_OF, runs: int
     return read_daily(spark, root)
 
 
-def day_rollups_append(spark, tables_dir, day: dt.date = DEFAULT_AS_OF, runs: int = 1) -> DataFrame:
+def day_rollups_append(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_AS_OF, runs: int = 1) -> DataFrame:
     """Append one date's rollups to both serving tables ``runs`` times, deleting nothing.
 
     Returns the country serving table afterwards.
@@ -299,7 +299,7 @@ def compact_daily(spark: SparkSession, daily_root: str) -> dict[str, list[str]]:
     return replace_partitions(read_daily(spark, daily_root), daily_root, values=values)
 
 
-def daily_file_compaction(spark, tables_dir) -> DataFrame:
+def daily_file_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the daily table as unsorted appends, compact it, and read it back."""
     root = new_work_dir(spark, "daily-compact")
     # Appends as interactive loads leave them: one unsorted file per date and writer.
@@ -329,14 +329,14 @@ def dedupe_store(spark: SparkSession, store: str, schema, keys: list[str]) -> di
     return serving.rewrite_months(spark, store, keep_first_load(affected, keys), months, schema)
 
 
-def serving_dedupe_regional(spark, tables_dir) -> DataFrame:
+def serving_dedupe_regional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove duplicate loads from the regional serving table, in place."""
     store = _seeded_store(spark, tables_dir, "regional_based")
     dedupe_store(spark, store, S.REGIONAL_SERVING_SCHEMA, [S.UPDATED, "region", S.LATITUDE, S.LONGITUDE, "death", "confirmed"])
     return serving.read_store(spark, store, S.REGIONAL_SERVING_SCHEMA)
 
 
-def serving_dedupe_country(spark, tables_dir) -> DataFrame:
+def serving_dedupe_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove duplicate loads from the country serving table, in place."""
     store = _seeded_store(spark, tables_dir, "country_based")
     dedupe_store(spark, store, S.COUNTRY_SERVING_SCHEMA, [S.UPDATED, "country", "death", "confirmed"])

@@ -108,7 +108,7 @@ def start_daily_clean(stream: DataFrame, paths: StreamPaths, start: dt.date | No
     return _finish(q1, q2, available_now=available_now)
 
 
-def stream_daily_clean(spark, tables_dir, start: dt.date | None = None, paths: StreamPaths | None = None) -> DataFrame:
+def stream_daily_clean(spark: SparkSession, tables_dir: str, start: dt.date | None = None, paths: StreamPaths | None = None) -> DataFrame:
     """Clean the feed as a stream into the daily table and return its rows."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-daily"))
     start_daily_clean(table_stream(spark, tables_dir, "case_reports"), paths, start)
@@ -147,7 +147,7 @@ def start_country_totals(stream: DataFrame, paths: StreamPaths, available_now: b
     return _run(writer, available_now)
 
 
-def stream_country_totals(spark, tables_dir, paths: StreamPaths | None = None) -> DataFrame:
+def stream_country_totals(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Country totals per date kept current as feed rows arrive."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-country"))
     start_country_totals(table_stream(spark, tables_dir, "case_reports"), paths)
@@ -180,7 +180,7 @@ REGIONAL_TOTAL_COLUMNS = [
 ]
 
 
-def stream_regional_totals(spark, tables_dir, paths: StreamPaths | None = None) -> DataFrame:
+def stream_regional_totals(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Place totals per date kept current as feed rows arrive."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-regional"))
     start_regional_totals(table_stream(spark, tables_dir, "case_reports"), paths)
@@ -258,7 +258,7 @@ def start_load_lag_windows(stream: DataFrame, paths: StreamPaths, delay: str = "
     return _run(writer, available_now)
 
 
-def stream_load_lag_windows(spark, tables_dir, delay: str = "7 days", paths: StreamPaths | None = None) -> DataFrame:
+def stream_load_lag_windows(spark: SparkSession, tables_dir: str, delay: str = "7 days", paths: StreamPaths | None = None) -> DataFrame:
     """Rows loaded per UTC day and how many of them missed the refresh lookback."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-lag"))
     start_load_lag_windows(table_stream(spark, tables_dir, "case_reports"), paths, delay)
@@ -324,7 +324,7 @@ def start_freshness_decisions(stream: DataFrame, paths: StreamPaths, available_n
     return _run(writer, available_now)
 
 
-def stream_freshness_decisions(spark, tables_dir, paths: StreamPaths | None = None) -> DataFrame:
+def stream_freshness_decisions(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """The freshness rule run as a stream over the check log."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-freshness"))
     start_freshness_decisions(table_stream(spark, tables_dir, "feed_fetches"), paths)
@@ -354,7 +354,7 @@ def start_partition_watch(stream: DataFrame, paths: StreamPaths, root: str = DEF
     return _finish(_start(writer, available_now), _start(misplaced, available_now), available_now=available_now)
 
 
-def stream_partition_watch(spark, tables_dir, root: str = DEFAULT_DAILY_ROOT, paths: StreamPaths | None = None) -> DataFrame:
+def stream_partition_watch(spark: SparkSession, tables_dir: str, root: str = DEFAULT_DAILY_ROOT, paths: StreamPaths | None = None) -> DataFrame:
     """Per-date partition sizes of the daily folder, kept current from its listing."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-watch"))
     start_partition_watch(table_stream(spark, tables_dir, "daily_listing"), paths, root)
