@@ -85,3 +85,37 @@ def test_restart_resumes_without_double_counting(spark, sf0001, workdir, starter
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_stream_final_result_on_odd_tables(spark, odd, query, sql):
     assert_same(query(spark, odd), odd, sql)
+
+
+def test_freshness_state_survives_restart(spark, sf001, workdir):
+    from pyspark.sql import functions as F
+
+    from caseflow.operators.freshness import freshness_decisions
+
+    # The check log arrives in three files in log order; the job stops after the first.
+    incoming = os.path.join(workdir, "incoming")
+    os.makedirs(incoming)
+    table = pq.read_table(os.path.join(sf001, "feed_fetches.parquet")).sort_by("fetch_id")
+    step = (table.num_rows + 2) // 3
+    parts = []
+    for i in range(3):
+        path = os.path.join(workdir, f"feed_fetches-{i}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        parts.append(path)
+    os.rename(parts[0], os.path.join(incoming, os.path.basename(parts[0])))
+    paths = J.StreamPaths(os.path.join(workdir, "job"))
+    schema = spark.read.parquet(os.path.join(sf001, "feed_fetches.parquet")).schema
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+        J.start_freshness_decisions(stream, paths)
+
+    run()
+    for p in parts[1:]:
+        os.rename(p, os.path.join(incoming, os.path.basename(p)))
+    run()
+    got = {tuple(r) for r in spark.read.parquet(paths.output("decisions")).select(
+        "fetch_id", "remote_epoch", "action", "stamp_after").collect()}
+    log = spark.read.parquet(os.path.join(sf001, "feed_fetches.parquet"))
+    batch = freshness_decisions(log, order=("fetch_id",), block=F.floor(F.col("fetch_id") / 256)).collect()
+    assert got == {(r.fetch_id, r.remote_epoch, r.action, r.stamp_after) for r in batch}
