@@ -32,12 +32,13 @@ def write_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _ordered(df: DataFrame, sort_keys: Sequence[str] | None) -> DataFrame:
+def _ordered(df: DataFrame, sort_keys: Sequence[str] | None, fixed_tasks: bool) -> DataFrame:
     if not sort_keys:
         return df
     # A range shuffle on the full sort key spreads one large date over many
     # tasks; each task then writes sorted files for a slice of the key space.
-    return df.repartitionByRange(write_tasks(df), *sort_keys).sortWithinPartitions(*sort_keys)
+    ranged = df.repartitionByRange(write_tasks(df), *sort_keys) if fixed_tasks else df.repartitionByRange(*sort_keys)
+    return ranged.sortWithinPartitions(*sort_keys)
 
 
 def write_partitioned(
@@ -48,14 +49,18 @@ def write_partitioned(
     sort_keys: Sequence[str] | None = S.DAILY_SORT_KEYS,
     mode: str = "append",
     private: bool = False,
+    fixed_tasks: bool = True,
 ) -> None:
     """Write ``df`` under ``path/<by>=<value>/`` with at most ``max_records`` rows per file.
 
     ``private`` marks a folder no reader sees yet (staging, a new store):
     its task outputs are committed straight into place, saving a second
-    rename of every file at job commit.
+    rename of every file at job commit. ``fixed_tasks`` writes with
+    :func:`write_tasks` writers, for tables with many partitions such as one
+    per date; without it adaptive execution sizes the writers by data volume,
+    which suits small tables with few partitions.
     """
-    writer = _ordered(df, sort_keys).write.mode(mode).option("maxRecordsPerFile", max_records)
+    writer = _ordered(df, sort_keys, fixed_tasks).write.mode(mode).option("maxRecordsPerFile", max_records)
     if private:
         writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     writer.partitionBy(by).parquet(path)
@@ -69,6 +74,7 @@ def replace_partitions(
     values: Iterable[dt.date] | None = None,
     max_records: int = S.MAX_ROWS_PER_FILE,
     sort_keys: Sequence[str] | None = S.DAILY_SORT_KEYS,
+    fixed_tasks: bool = True,
 ) -> dict[str, list[str]]:
     """Make the partitions in scope hold exactly the rows of ``df``.
 
@@ -91,7 +97,14 @@ def replace_partitions(
 
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
     write_partitioned(
-        data, staging, by=key, max_records=max_records, sort_keys=sort_keys, mode="errorifexists", private=True
+        data,
+        staging,
+        by=key,
+        max_records=max_records,
+        sort_keys=sort_keys,
+        mode="errorifexists",
+        private=True,
+        fixed_tasks=fixed_tasks,
     )
 
     def in_scope(value: str) -> bool:

@@ -44,7 +44,9 @@ def _first_of_month(day: dt.date) -> dt.date:
 
 def seed_store(df: DataFrame, path: str) -> None:
     """Write an existing serving table into a new store folder."""
-    write_partitioned(_with_month(df), path, by=MONTH, sort_keys=(MONTH, S.UPDATED), mode="errorifexists", private=True)
+    write_partitioned(
+        _with_month(df), path, by=MONTH, sort_keys=(MONTH, S.UPDATED), mode="errorifexists", private=True, fixed_tasks=False
+    )
 
 
 def read_store(
@@ -99,13 +101,15 @@ def replace_range(
     first_month = _first_of_month(start)
     kept = read_store(spark, path, schema, start=first_month).where(F.col(S.UPDATED) < F.lit(start))
     content = _with_month(kept.unionByName(rows))
-    return replace_partitions(content, path, key=MONTH, since=first_month, sort_keys=(MONTH, S.UPDATED))
+    return replace_partitions(
+        content, path, key=MONTH, since=first_month, sort_keys=(MONTH, S.UPDATED), fixed_tasks=False
+    )
 
 
 def append_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: T.StructType) -> None:
     """Append ``new_rows`` under fresh ids, deleting nothing."""
     rows = _typed(with_fresh_ids(new_rows, next_id(spark, path)), schema)
-    write_partitioned(_with_month(rows), path, by=MONTH, sort_keys=(MONTH, S.UPDATED), mode="append")
+    write_partitioned(_with_month(rows), path, by=MONTH, sort_keys=(MONTH, S.UPDATED), mode="append", fixed_tasks=False)
 
 
 def rewrite_months(
@@ -117,4 +121,6 @@ def rewrite_months(
 ) -> dict[str, list[str]]:
     """Replace the given month partitions with ``rows`` (ids kept as given)."""
     content = _with_month(_typed(rows, schema))
-    return replace_partitions(content, path, key=MONTH, values=list(months), sort_keys=(MONTH, S.UPDATED))
+    return replace_partitions(
+        content, path, key=MONTH, values=list(months), sort_keys=(MONTH, S.UPDATED), fixed_tasks=False
+    )

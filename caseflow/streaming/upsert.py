@@ -40,7 +40,7 @@ def upsert(batch: DataFrame, store: str, keys: Sequence[str], partition_col: str
             kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
             rows = kept.unionByName(batch)
         # A range shuffle on the folder key writes about one file per folder.
-        replace_partitions(rows, store, key=partition_col, values=touched, sort_keys=(partition_col,))
+        replace_partitions(rows, store, key=partition_col, values=touched, sort_keys=(partition_col,), fixed_tasks=False)
     finally:
         batch.unpersist()
 
