@@ -15,6 +15,7 @@ and return what the job stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -172,13 +173,26 @@ def run_refresh(spark: SparkSession, config: RefreshConfig, start: dt.date, jobs
             run_dir = f"{config.quarantine_root.rstrip('/')}/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
             write_quarantine(feed, run_dir, start)
     clean = read_daily(spark, config.daily_root, start)
+    # The two serving refreshes are independent: their Spark jobs run side by
+    # side from two driver threads, each writing only its own store.
+    steps = {}
     if "regional" in jobs:
-        out["regional"] = refresh_regional(spark, clean, config.regional_store, start)
+        steps["regional"] = lambda: refresh_regional(spark, clean, config.regional_store, start)
     if "country" in jobs:
-        out["country"] = refresh_country(spark, clean, config.country_store, start)
+        steps["country"] = lambda: refresh_country(spark, clean, config.country_store, start)
+    out.update(_run_side_by_side(steps))
     return out
 
 
+def _run_side_by_side(steps: dict) -> dict:
+    """Run independent driver-side steps on threads; the first failure is raised."""
+    if len(steps) <= 1:
+        return {name: step() for name, step in steps.items()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 # ----------------------------------------------------------------------------
 # Jobs against a folder of tables
 
@@ -259,8 +273,12 @@ def refresh_all(spark: SparkSession, tables_dir: str, start: dt.date | None = No
         landing=f"{work}/landing",
         state=f"{work}/state",
     )
-    serving.seed_store(read_table(spark, tables_dir, "regional_based"), config.regional_store)
-    serving.seed_store(read_table(spark, tables_dir, "country_based"), config.country_store)
+    _run_side_by_side(
+        {
+            "regional": lambda: serving.seed_store(read_table(spark, tables_dir, "regional_based"), config.regional_store),
+            "country": lambda: serving.seed_store(read_table(spark, tables_dir, "country_based"), config.country_store),
+        }
+    )
     run_refresh(spark, config, start)
     return refresh_totals(spark, config.daily_root, config.regional_store, config.country_store, start)
 
