@@ -311,3 +311,29 @@ def reporting_gaps(feed: DataFrame) -> DataFrame:
             (F.datediff("last_date", "first_date") + 1 - F.col("reported_days")).cast("bigint"),
         )
     )
+
+
+def country_staleness(feed: DataFrame, as_of: dt.date, recent_days: int = 7) -> DataFrame:
+    """Per country: its latest report date up to ``as_of``, latest load, days
+    without a report, and how many clean reports the last ``recent_days`` hold.
+
+    Future-dated rows are left out, so a typo years ahead does not hide a
+    country that went silent.
+    """
+    recent_start = as_of - dt.timedelta(days=recent_days - 1)
+    rows = feed.where(clean_report() & (F.col(S.UPDATED) <= F.lit(as_of)))
+    return (
+        rows.groupBy(F.col(S.COUNTRY).alias("country"))
+        .agg(
+            F.max(S.UPDATED).alias("last_report"),
+            F.max(S.LOAD_TIME).alias("last_load"),
+            F.count(F.when(F.col(S.UPDATED) >= F.lit(recent_start), 1)).cast("bigint").alias("recent_reports"),
+        )
+        .select(
+            "country",
+            "last_report",
+            "last_load",
+            F.datediff(F.lit(as_of), F.col("last_report")).cast("int").alias("days_silent"),
+            "recent_reports",
+        )
+    )

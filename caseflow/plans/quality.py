@@ -117,6 +117,11 @@ def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reporting_gaps(_feed(spark, tables_dir))
 
 
+def country_staleness(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per country, how long since its last report and how active its last week was."""
+    return quality.country_staleness(_feed(spark, tables_dir), as_of)
+
+
 def preview_daily(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The first rows of the cleaned daily table in its sort order."""
     daily = clean_feed(_feed(spark, tables_dir))
@@ -405,3 +410,10 @@ SELECT country_region, admin_region_1, admin_region_2, MIN(updated) AS first_dat
        CAST(MAX(updated) - MIN(updated) + 1 - COUNT(DISTINCT updated) AS BIGINT) AS missing_days
 FROM case_reports WHERE {CLEAN_SQL} GROUP BY 1, 2, 3
 """
+
+COUNTRY_STALENESS_SQL = f"""
+SELECT country_region AS country, MAX(updated) AS last_report, MAX(load_time) AS last_load,
+       CAST(DATE '2021-12-31' - MAX(updated) AS INT) AS days_silent,
+       CAST(COUNT(*) FILTER (WHERE updated >= DATE '2021-12-25') AS BIGINT) AS recent_reports
+FROM case_reports WHERE {CLEAN_SQL} AND updated <= DATE '2021-12-31' GROUP BY 1
+"""

@@ -24,6 +24,7 @@ CASES = [
     (Q.restart_catch_up_range, Q.RESTART_CATCH_UP_RANGE_SQL),
     (Q.quarantine_by_reason, Q.QUARANTINE_BY_REASON_SQL),
     (Q.reporting_gaps, Q.REPORTING_GAPS_SQL),
+    (Q.country_staleness, Q.COUNTRY_STALENESS_SQL),
 ]
 
 
