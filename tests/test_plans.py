@@ -39,3 +39,14 @@ def test_name_folding_runs_on_distinct_names_only(spark, sf001):
 def test_replay_is_one_aggregation(spark, sf001):
     plan = _plan(quality.daily_runs_replay(spark, sf001))
     assert plan.count("Exchange (") == 1
+
+
+def test_rollups_aggregate_map_side_before_the_shuffle(spark, sf001):
+    from caseflow.operators.cleaning import clean_feed
+    from caseflow.operators.rollups import rollup_country, rollup_regional
+
+    feed = spark.read.parquet(f"{sf001}/case_reports.parquet")
+    for rollup in (rollup_country(clean_feed(feed)), rollup_regional(clean_feed(feed))):
+        plan = _plan(rollup)
+        assert "partial_sum" in plan
+        assert plan.count("Exchange (") == 1
