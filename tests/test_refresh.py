@@ -195,3 +195,19 @@ def test_command_line_rejects_bad_settings_before_work():
         main(["--source", "x", "--daily-root", "y", "--job", "weekly"])
     with pytest.raises(ValueError):
         main(["--source", "x"])
+
+
+def test_incremental_refresh_equals_rebuild(spark, sf0001, workdir):
+    from caseflow.operators.cleaning import clean_feed
+    from caseflow.plans.refresh import read_daily, refresh_daily
+
+    feed = spark.read.parquet(f"{sf0001}/case_reports.parquet")
+    first = dt.date(2020, 1, 1)
+    rebuilt = os.path.join(workdir, "rebuilt")
+    refresh_daily(feed, rebuilt, first)
+    incremental = os.path.join(workdir, "incremental")
+    refresh_daily(feed, incremental, first)
+    refresh_daily(feed, incremental, START)
+    want = sorted(rows_of(clean_feed(feed, first)), key=repr)
+    assert sorted(rows_of(read_daily(spark, rebuilt)), key=repr) == want
+    assert sorted(rows_of(read_daily(spark, incremental)), key=repr) == want
