@@ -109,3 +109,56 @@ def test_freshness_against_sequential_rule(spark, sf001):
         expected[fid] = (remote, action, stamp)
     got = {r.fetch_id: (r.remote_epoch, r.action, r.stamp_after) for r in Q.snapshot_freshness(spark, sf001).collect()}
     assert got == expected
+
+
+def test_replay_law_against_run_by_run_replay(spark, sf0001):
+    import pandas as pd
+
+    feed = spark.read.parquet(f"{sf0001}/case_reports.parquet").toPandas()
+    clean = feed[
+        feed.updated.notna()
+        & feed.country_region.notna()
+        & (feed.country_region != "Worldwide")
+        & (feed.confirmed_change >= 0)
+        & (feed.deaths_change >= 0)
+    ]
+    first, last = dt.date(2020, 2, 2), dt.date(2022, 1, 1)
+    table = {}
+    day = first
+    while day <= last:
+        cut = pd.Timestamp(day)
+        since = day - dt.timedelta(days=3)
+        table = {k: v for k, v in table.items() if k[0] < since}
+        seen = clean[(clean.load_time.isna() | (clean.load_time < cut)) & (clean.updated >= since)]
+        for (u, c), g in seen.groupby(["updated", "country_region"]):
+            table[(u, c)] = (int(g.deaths_change.sum()), int(g.confirmed_change.sum()))
+        day += dt.timedelta(days=1)
+    got = {(r.updated, r.country): (r.death, r.confirmed) for r in Q.daily_runs_replay(spark, sf0001).collect()}
+    assert got == table
+
+
+def test_late_arrivals_are_what_the_replay_misses(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from caseflow.functions.places import clean_report
+
+    feed = spark.read.parquet(f"{sf0001}/case_reports.parquet")
+    # Dates decided by a run three days later, inside the replayed schedule.
+    inside = F.col("updated").between(F.lit(dt.date(2020, 2, 1)), F.lit(dt.date(2021, 12, 29)))
+    full = {
+        r.updated: r.c
+        for r in feed.where(clean_report() & inside & F.col("load_time").isNotNull())
+        .groupBy("updated").agg(F.sum("confirmed_change").alias("c")).collect()
+    }
+    replay = {
+        r.updated: r.c
+        for r in Q.daily_runs_replay(spark, sf0001).where(inside).groupBy("updated").agg(F.sum("confirmed").alias("c")).collect()
+    }
+    late = {r.updated: r.late_confirmed for r in Q.late_arrivals_report(spark, sf0001).where(inside).collect()}
+    nulls = {
+        r.updated: r.c
+        for r in feed.where(clean_report() & inside & F.col("load_time").isNull())
+        .groupBy("updated").agg(F.sum("confirmed_change").alias("c")).collect()
+    }
+    for day in set(full) | set(replay):
+        assert full.get(day, 0) + nulls.get(day, 0) - replay.get(day, 0) == late.get(day, 0), day
