@@ -337,3 +337,20 @@ def country_staleness(feed: DataFrame, as_of: dt.date, recent_days: int = 7) ->
             "recent_reports",
         )
     )
+
+
+def reporting_lag(feed: DataFrame, lookback_days: int = 3, accuracy: int = 10_000) -> DataFrame:
+    """Per exact place: how many days after the report date its rows load.
+
+    ``median_lag_days`` is approximate (rank error at most 1/``accuracy`` of
+    the place's rows, merged map-side); ``max_lag_days`` and ``missed_share``
+    (the share of rows loaded too late for the refresh lookback) are exact.
+    """
+    lag = F.datediff(utc_day(S.LOAD_TIME), F.col(S.UPDATED))
+    rows = feed.where(clean_report() & F.col(S.LOAD_TIME).isNotNull()).withColumn("_lag", lag)
+    return rows.groupBy(*S.PLACE_LEVELS).agg(
+        F.count("*").cast("bigint").alias("rows"),
+        F.percentile_approx("_lag", 0.5, accuracy).cast("int").alias("median_lag_days"),
+        F.max("_lag").cast("int").alias("max_lag_days"),
+        F.avg((F.col("_lag") >= lookback_days).cast("double")).alias("missed_share"),
+    )

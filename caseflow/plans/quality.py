@@ -122,6 +122,11 @@ def country_staleness(spark: SparkSession, tables_dir: str, as_of: dt.date = DEF
     return quality.country_staleness(_feed(spark, tables_dir), as_of)
 
 
+def place_reporting_lag(spark: SparkSession, tables_dir: str, lookback_days: int = 3) -> DataFrame:
+    """Per place, its typical and worst delay between report date and load."""
+    return quality.reporting_lag(_feed(spark, tables_dir), lookback_days)
+
+
 def preview_daily(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The first rows of the cleaned daily table in its sort order."""
     daily = clean_feed(_feed(spark, tables_dir))

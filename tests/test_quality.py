@@ -162,3 +162,25 @@ def test_late_arrivals_are_what_the_replay_misses(spark, sf0001):
     }
     for day in set(full) | set(replay):
         assert full.get(day, 0) + nulls.get(day, 0) - replay.get(day, 0) == late.get(day, 0), day
+
+
+def test_reporting_lag_against_brute_force(spark, sf001):
+    _, rows = duck(
+        sf001,
+        "SELECT country_region, admin_region_1, admin_region_2, CAST(load_time AS DATE) - updated FROM case_reports "
+        "WHERE updated IS NOT NULL AND country_region IS NOT NULL AND country_region <> 'Worldwide' "
+        "AND confirmed_change >= 0 AND deaths_change >= 0 AND load_time IS NOT NULL",
+    )
+    lags = {}
+    for a, b, c, lag in rows:
+        lags.setdefault((a, b, c), []).append(lag)
+    got = Q.place_reporting_lag(spark, sf001).collect()
+    assert len(got) == len(lags)
+    for r in got:
+        values = sorted(lags[(r.country_region, r.admin_region_1, r.admin_region_2)])
+        n = len(values)
+        assert (r.rows, r.max_lag_days) == (n, values[-1])
+        assert abs(r.missed_share - sum(v >= 3 for v in values) / n) < 1e-9
+        lo = sum(v < r.median_lag_days for v in values) + 1
+        hi = sum(v <= r.median_lag_days for v in values)
+        assert lo - 1 <= 0.5 * n + 0.01 * n and hi + 1 >= 0.5 * n - 0.01 * n
