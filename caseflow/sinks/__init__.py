@@ -1,10 +1,12 @@
-"""Writers: the date-partitioned daily table, Parquet serving stores and JDBC."""
+"""Writers: the date-partitioned daily table, Parquet serving stores and the
+quarantine folder. JDBC reads and writes live in :mod:`caseflow.sources.jdbc`."""
 
-from caseflow.sinks.partitions import replace_partitions, write_partitioned
+from caseflow.sinks.partitions import replace_partitions, replace_partitions_since, write_partitioned
 from caseflow.sinks.serving import (
     append_rows,
     read_store,
     replace_range,
+    rewrite_months,
     seed_store,
 )
 
@@ -12,7 +14,9 @@ __all__ = [
     "append_rows",
     "read_store",
     "replace_partitions",
+    "replace_partitions_since",
     "replace_range",
+    "rewrite_months",
     "seed_store",
     "write_partitioned",
 ]
