@@ -108,3 +108,22 @@ def test_file_cap_and_order(spark, sf001, workdir):
                 keys = [tuple((v is not None, v) for v in (r["country_region"], r["admin_region_1"], r["admin_region_2"])) for r in rows]
                 assert keys == sorted(keys)
     assert n == clean_feed(feed, dt.date(2021, 12, 1)).count()
+
+
+def test_snapshot_scan_skips_markers_and_checksums(spark, workdir):
+    snap = os.path.join(workdir, "snapshot")
+    _write(os.path.join(snap, "part-0.parquet"), [1, 2])
+    _write(os.path.join(snap, "part-1.parquet"), [3])
+    with open(os.path.join(snap, "_SUCCESS"), "w"):
+        pass
+    with open(os.path.join(snap, "notes.txt"), "w") as fh:
+        fh.write("not data")
+    assert sorted(r.id for r in scan_snapshot(spark, snap).collect()) == [1, 2, 3]
+
+
+def test_jdbc_identifiers_are_quoted():
+    from caseflow.sources.jdbc import _quote
+
+    assert _quote("regional_based", '"') == '"regional_based"'
+    assert _quote('odd"name', '"') == '"odd""name"'
+    assert _quote("updated", "`") == "`updated`"
