@@ -172,3 +172,21 @@ def test_small_operators(feed):
     assert ordered[:2] == [2, 6] and ordered[-1] == 13
     renamed = project_serving_columns(feed, {"updated": "updated", "country_region": "country"})
     assert renamed.columns == ["updated", "country"]
+
+
+def test_accent_insensitive_selector_and_trend(spark):
+    import unicodedata
+
+    from caseflow.operators.reports import country_list_any_case, country_trend_any_case
+
+    composed = "Valdória"
+    decomposed = unicodedata.normalize("NFD", composed)
+    # Made-up serving rows: one country under four spellings, and another country.
+    rows = spark.createDataFrame(
+        [(D1, composed, 0, 1), (D1, decomposed, 0, 2), (D2, "VALDORIA ", 0, 3), (D2, "valdoria", 0, 4), (D3, "Borea", 0, 5)],
+        "updated date, country string, death int, confirmed int",
+    )
+    groups = {r.country: r.variants for r in country_list_any_case(rows).collect()}
+    assert groups == {min(composed, decomposed, "VALDORIA ", "valdoria"): 4, "Borea": 1}
+    trend = [r.metric for r in country_trend_any_case(rows, "Valdoria", "confirmed", D1, D3).collect()]
+    assert sorted(trend) == [1, 2, 3, 4]
