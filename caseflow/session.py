@@ -35,15 +35,14 @@ def shared_root(spark: SparkSession) -> str:
     would be lost with the executor that wrote it. Only a local session
     without the setting gets a fresh temporary folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="caseflow-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
