@@ -1,0 +1,47 @@
+"""Connected components of a graph that never leaves the executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caseflow.session import shared_root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write df to the shared checkpoint folder and go on from the files, which outlive any executor."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges(a, b)`` with the smallest node of its component.
+
+    Returns ``(node, root)``, one row per node that has an edge to another.
+    Self-loops, repeated and reversed edges are fine; an edge with a null end
+    is ignored. Large-star and small-star steps alternate until nothing
+    changes; each needs one shuffled aggregation and one join, and joins leave
+    a node with very many edges to Spark's splitting of skewed partitions.
+    """
+    now = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())
+        before = state
+        now = cut_lineage(_small_star(_large_star(now)))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang every larger neighbour of a node on the smallest node around it."""
+    both = edges.union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang a node and its smaller neighbours on the smallest of them. Edges run from larger to smaller."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
