@@ -12,17 +12,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caseflow.llm import bloom
 from caseflow.llm.components import cut_lineage
 from caseflow.sources.tables import read_table
 
-#: Slots per row; with two hashes a unique row is shuffled needlessly about once in seventy times.
-SLOTS_PER_ROW = 16
-#: The filter never takes more than 256 MB, which bounds its broadcast. Beyond some
-#: hundred million rows it fills up and more unique rows are shuffled; results stay exact.
-MOST_SLOTS = 1 << 31
-_HASHES = 2
-
-
 def normalised(text: Column) -> Column:
     """The text with A-Z in lower case; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
@@ -31,29 +24,11 @@ def normalised(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def _slot(digest: Column, k: int, slots: int) -> Column:
-    return F.pmod(F.xxhash64(digest, F.lit(k)), F.lit(slots))
-
-
-def repeated_slots(digests: DataFrame) -> tuple[DataFrame, int]:
-    """Bitmaps of the slots that several rows of ``digests(digest)`` hit, and the number of slots."""
-    slots = min(max(SLOTS_PER_ROW * digests.count(), 1 << 15), MOST_SLOTS)
-    hit = digests.select(F.explode(F.array(*(_slot(F.col("digest"), k, slots) for k in range(_HASHES)))).alias("slot"))
-    often = hit.groupBy("slot").count().where("count > 1")
-    return often.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")), slots
-
-
-def flag_possible_copies(rows: DataFrame, bitmaps: DataFrame, slots: int) -> DataFrame:
-    """Add ``maybe``: false only where no other row has the same ``digest``."""
-    maybe = F.lit(True)
-    for k in range(_HASHES):
-        slot, bits = _slot(F.col("digest"), k, slots), f"_bits{k}"
-        found = bitmaps.select(F.col("bucket").alias(f"_bucket{k}"), F.col("bits").alias(bits))
-        rows = rows.join(F.broadcast(found), F.bitmap_bucket_number(slot) == F.col(f"_bucket{k}"), "left").drop(f"_bucket{k}")
-        at = F.bitmap_bit_position(slot)
-        byte = F.conv(F.hex(F.substring(F.col(bits), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        maybe = maybe & F.coalesce(F.getbit(byte, F.pmod(at, F.lit(8)).cast("int")) == 1, F.lit(False))
-    return rows.withColumn("maybe", maybe).drop(*(f"_bits{k}" for k in range(_HASHES)))
+def flag_possible_copies(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """Add ``maybe`` to ``rows(digest, ...)``: false only where no other row of ``digests(digest)`` has the same one."""
+    slots = bloom.slots_for(digests.count())
+    often = bloom.key_slots(digests, "digest", slots).groupBy("slot").count().where("count > 1")
+    return bloom.test(rows, "digest", bloom.bitmaps(often), slots, "maybe")
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
@@ -65,7 +40,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     are equal. Other columns are ignored; an empty table gives an empty result.
     """
     digests = cut_lineage(docs.select("doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")))
-    rows = flag_possible_copies(digests, *repeated_slots(digests))
+    rows = flag_possible_copies(digests, digests)
     alone = rows.where("not maybe").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
     counted = rows.where("maybe").groupBy("digest", "doc_id").agg(F.count("*").alias("times"))
     groups = counted.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.sum("times").alias("group_size"))
@@ -83,9 +58,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     All columns stay, and rows that the filter clears are never shuffled.
     """
     digest = F.unhex(F.sha2(normalised(F.col("text")), 256))
-    bitmaps, slots = repeated_slots(cut_lineage(docs.select(digest.alias("digest"))))
+    digests = cut_lineage(docs.select(digest.alias("digest")))
     renamed = docs.select(F.struct(*docs.columns).alias("row"), digest.alias("digest"))
-    rows = flag_possible_copies(renamed, cut_lineage(bitmaps), slots)
+    rows = flag_possible_copies(renamed, digests)
     latest = Window.partitionBy("digest").orderBy(F.desc_nulls_last("row.doc_id"))
     first = rows.where("maybe").withColumn("nth", F.row_number().over(latest)).where("nth = 1")
     return rows.where("not maybe").select("row.*").union(first.select("row.*"))

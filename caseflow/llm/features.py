@@ -17,6 +17,9 @@ WORDS_PER_SHINGLE = 5
 #: Texts are hashed together up to this many bytes, which bounds the arrays in memory.
 CHUNK_BYTES = 1 << 20
 
+#: Shingles of a text that MinHash takes together.
+LANES = 16
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _IN_WORD = np.zeros(256, bool)
@@ -125,11 +128,24 @@ def _fold(hashes: np.ndarray) -> np.uint64:
 
 def char_shingles(texts: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every n consecutive characters of each text, grouped by text, and their number; a shorter text is one shingle."""
-    data = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     size = np.array([len(x) for x in texts], np.int64)
-    counts = np.where(size > 0, np.maximum(size - n + 1, 1), 0)
-    start = np.repeat(np.cumsum(size) - size, counts) + ramp(counts)
-    return span_hashes(data, start, start + np.repeat(np.minimum(size, n), counts)), counts
+    data = np.frombuffer(("".join(texts) + " " * n).encode("utf-32-le", "surrogatepass"), np.uint32)
+    up, down = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint32(1)) * up[: len(data)], out=total[1:])
+    end = np.cumsum(size)
+    start = end - size
+    rolled = (total[n:-1] - total[: -n - 1]) * down[: len(data) - n]
+    # The last n - 1 places of a text begin no full shingle; a short text keeps its first place.
+    whole = np.ones(len(rolled), bool)
+    filled = size > 0
+    for k in range(n - 1):
+        whole[np.maximum(end - 1 - k, start)[filled]] = False
+    short = np.flatnonzero(filled & (size < n))
+    rolled[start[short]] = (total[end[short]] - total[start[short]]) * down[start[short]]
+    whole[start[filled]] = True
+    rolled = rolled[whole]
+    return (rolled ^ (rolled >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9), np.where(filled, np.maximum(size - n + 1, 1), 0)
 
 
 def ramp(counts: np.ndarray) -> np.ndarray:
@@ -142,12 +158,19 @@ def minhash(hashes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     out = np.zeros((len(counts), size), np.uint32)
     full = np.flatnonzero(counts)
     if len(full):
-        begin = (np.cumsum(counts) - counts)[full]
-        x = (hashes >> np.uint64(32)).astype(np.uint32)
+        # Shingles are laid out in columns of LANES, the last one of a text filled up by
+        # repeats, so that most of the minimum is taken across whole rows at once.
+        count = counts[full]
+        columns = -(-count // LANES)
+        place = np.minimum(ramp(columns * LANES), np.repeat(count - 1, columns * LANES))
+        place += np.repeat((np.cumsum(counts) - counts)[full], columns * LANES)
+        x = np.ascontiguousarray((hashes >> np.uint64(32)).astype(np.uint32)[place].reshape(-1, LANES).T)
+        begin = np.cumsum(columns) - columns
         rng = np.random.default_rng(20_01)
+        held = np.empty_like(x)
         for k in range(size):
-            flip, odd = (np.uint32(v) for v in rng.integers(0, 1 << 32, 2, np.uint64))
-            out[full, k] = np.minimum.reduceat((x ^ flip) * (odd | np.uint32(1)), begin)
+            np.multiply(x, np.uint32(rng.integers(1 << 31) * 2 + 1), out=held)
+            out[full, k] = np.minimum.reduceat(held.min(axis=0), begin)
     return out
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import features
+from caseflow.llm.bloom import join_few
 from caseflow.llm.similar_sets import similar_groups
 from caseflow.sources.tables import read_table
 
@@ -63,7 +64,7 @@ def _groups(keyed: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     sketches = texts.mapInPandas(_sketch, "node long, signature binary, bands array<long>").groupBy("node").agg(F.first("signature").alias("signature"), F.first("bands").alias("bands"))
 
     def sets_of(near: DataFrame) -> DataFrame:
-        found = texts.join(near, "node").mapInPandas(_items, "node long, root long, items binary")
+        found = join_few(texts, near, "node").mapInPandas(_items, "node long, root long, items binary")
         return found.groupBy("node", "root").agg(F.first("items").alias("items"), F.count("*").alias("copies"))
 
     similar = similar_groups(sketches, sets_of, threshold, tolerance)

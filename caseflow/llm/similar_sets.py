@@ -25,6 +25,8 @@ from caseflow.llm.components import connected_components, cut_lineage
 BLOCK = 400
 #: Cells of the dense table in which the shingles of two blocks are compared.
 CELLS = 1 << 22
+#: Groups of up to this many members are compared together, larger ones by a dense table.
+FEW = 16
 #: MinHash values compared before the next decision about a pair.
 STEP = 16
 
@@ -149,25 +151,58 @@ def measure(sets: DataFrame, threshold: float) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, ["root", "i", "j"]):
-            out = [_measured(g, threshold) for _, g in frame.groupby(["root", "i", "j"], sort=False) if len(g) > 1]
-            yield pd.concat(out, ignore_index=True) if out else pd.DataFrame({"node": [], "a": [], "b": [], "links": []}, dtype="int64")
+            many = frame["items"].groupby([frame["root"], frame["i"], frame["j"]]).transform("size") > FEW
+            yield _linked(frame[~many], *_few_pairs(frame[~many], threshold))
+            for _, group in frame[many].groupby(["root", "i", "j"], sort=False):
+                yield _linked(group, *_many_pairs(group, threshold))
 
     return in_blocks(sets.join(sizes, "root"), "root").mapInPandas(compare, "node long, a long, b long, links long")
 
 
-def _measured(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _linked(frame: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Rows of ``measure`` from the positions of similar pairs, each given once."""
+    node, copies = frame["node"].to_numpy(), frame["copies"].to_numpy()
+    links = np.bincount(a, copies[b], len(frame)) + np.bincount(b, copies[a], len(frame))
+    root, linked = local_roots(len(frame), a, b), links > 0
+    return pd.DataFrame({"node": node, "a": node, "b": node[root], "links": links.astype(np.int64)})[linked]
+
+
+def _few_pairs(frame: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of many small groups at once: equal elements of a group are counted for each pair that has them.
+
+    Between two blocks, only pairs across count.
+    """
+    items = [np.frombuffer(x, np.uint32) for x in frame["items"]]
+    size = np.array([len(x) for x in items], np.int64)
+    if not size.sum():
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    group = frame.groupby(["root", "i", "j"], sort=False).ngroup().to_numpy().astype(np.uint64)
+    which = np.repeat(np.arange(len(items)), size)
+    element = (group[which] << np.uint64(32)) | np.concatenate(items)
+    order = np.argsort(element, kind="stable")
+    element, which = element[order], which[order]
+    found, at = [np.zeros(0, np.int64)], np.arange(len(element))
+    for d in range(1, FEW):
+        at = at[at + d < len(element)]
+        at = at[element[at] == element[at + d]]
+        found.append(which[at] * len(items) + which[at + d])
+    pair, shared = np.unique(np.concatenate(found), return_counts=True)
+    a, b = np.divmod(pair, len(items))
+    side, within = frame["side"].to_numpy(), (frame["i"] == frame["j"]).to_numpy()
+    similar = (shared >= threshold * (size[a] + size[b] - shared) - 1e-6) & (within[a] | (side[a] != side[b]))
+    return a[similar], b[similar]
+
+
+def _many_pairs(group: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of one group; between two blocks, only those across."""
     items = [np.frombuffer(x, np.uint32) for x in group["items"]]
     size = np.array([len(x) for x in items])
     shared = shared_counts(items)
-    similar = shared >= threshold * (size[:, None] + size[None, :] - shared) - 1e-6
-    np.fill_diagonal(similar, False)
+    similar = np.triu(shared >= threshold * (size[:, None] + size[None, :] - shared) - 1e-6, 1)
     if group["i"].iloc[0] != group["j"].iloc[0]:
         side = group["side"].to_numpy()
         similar &= side[:, None] != side[None, :]
-    node = group["node"].to_numpy()
-    root = local_roots(len(node), *np.nonzero(similar))
-    linked = similar.any(axis=1)
-    return pd.DataFrame({"node": node, "a": node, "b": node[root], "links": similar @ group["copies"].to_numpy()})[linked]
+    return np.nonzero(similar)
 
 
 def shared_counts(items: list[np.ndarray]) -> np.ndarray:
@@ -204,7 +239,6 @@ def similar_groups(
     Returns ``(node, root, links)`` for nodes with a partner; links counts
     partners with their copies.
     """
-    sketches = cut_lineage(sketches)
     near = neighbourhoods(sketches, threshold, tolerance)
     edges = cut_lineage(measure(sets_of(near), threshold))
     links = edges.groupBy("node").agg(F.sum("links").alias("links"))
