@@ -19,18 +19,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``(node, root)``, one row per node that has an edge to another.
     Self-loops, repeated and reversed edges are fine; an edge with a null end
-    is ignored. Large-star and small-star steps alternate until nothing
-    changes; each needs one shuffled aggregation and one join, and joins leave
+    is ignored. Large-star and small-star steps alternate until only
+    stars are left; each needs one shuffled aggregation and one join, and joins leave
     a node with very many edges to Spark's splitting of skewed partitions.
     """
     now = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())
-        before = state
+    while not _only_stars(now):
         now = cut_lineage(_small_star(_large_star(now)))
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either hangs on one other or has nodes hanging on it."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    mixed = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least")).where("up > 1 or (up = 1 and least = 0)")
+    return mixed.isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def _groups(keyed: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     the number of other rows at or above the threshold.
     """
     texts = keyed.where("node is not null").select("node", "text")
-    sketches = texts.mapInPandas(_sketch, "node long, signature binary, bands array<long>").groupBy("node").agg(F.first("signature").alias("signature"), F.first("bands").alias("bands"))
+    sketches = texts.mapInPandas(_sketch, "node long, signature binary, bands array<long>").groupBy("node").agg(F.first(F.struct("signature", "bands")).alias("sketch"))
 
     def sets_of(near: DataFrame) -> DataFrame:
         found = join_few(texts, near, "node").mapInPandas(_items, "node long, root long, items binary")

@@ -106,17 +106,20 @@ def pairs_within(frame: pd.DataFrame, keys: list[str]) -> Iterator[tuple[np.ndar
 
 
 def neighbourhoods(sketches: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Label nodes of ``sketches(node, signature, bands)`` that may have a similar partner: ``(node, root)``.
+    """Label nodes of ``sketches(node, sketch)`` that may have a similar partner: ``(node, root)``.
+
+    A sketch is a struct of ``signature`` and ``bands``.
 
     Any two nodes of a bucket whose signatures leave a chance above the
     tolerance of reaching the threshold get the same root. A signature is one
     byte for each MinHash value; different values that share it, one in 256,
     only keep a pair in longer.
     """
-    # Counting and joining share this one shuffle.
-    banded = sketches.select("node", F.explode("bands").alias("bucket")).repartition("bucket")
+    # Counting and joining share this one shuffle, and hashing the shorter side spares sorting it.
+    banded = sketches.select("node", F.explode("sketch.bands").alias("bucket")).repartition("bucket")
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    met = banded.join(sizes, "bucket").join(sketches.select("node", "signature"), "node")
+    met = banded.join(sizes.hint("shuffle_hash"), "bucket")
+    met = sketches.select("node", "sketch.signature").join(met.hint("shuffle_hash"), "node")
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, ["bucket", "i", "j"]):
@@ -234,12 +237,12 @@ def similar_groups(
 ) -> DataFrame:
     """Groups of sets connected by a similarity of at least ``threshold``.
 
-    ``sketches(node, signature, bands, copies)`` has one row per node;
+    ``sketches(node, sketch)`` has one row per node;
     ``sets_of(roots)`` adds ``items`` and ``copies`` to rows ``(node, root)``.
     Returns ``(node, root, links)`` for nodes with a partner; links counts
     partners with their copies.
     """
-    near = neighbourhoods(sketches, threshold, tolerance)
+    near = neighbourhoods(cut_lineage(sketches), threshold, tolerance)
     edges = cut_lineage(measure(sets_of(near), threshold))
     links = edges.groupBy("node").agg(F.sum("links").alias("links"))
     return connected_components(edges.select("a", "b")).join(links, "node")
