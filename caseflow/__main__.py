@@ -27,6 +27,7 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--landing")
     p.add_argument("--state")
     p.add_argument("--quarantine-root")
+    p.add_argument("--on-violation", choices=("fail", "cut"), default="fail", help="rows that a serving table cannot hold")
     p.add_argument("--start", type=dt.date.fromisoformat)
     p.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.datetime.now(dt.timezone.utc).date())
     p.add_argument("--lookback-days", type=int, default=3)
@@ -46,6 +47,7 @@ def main(argv=None) -> dict:
         landing=args.landing,
         state=args.state,
         quarantine_root=args.quarantine_root,
+        on_violation=args.on_violation,
     )
     config.validate(jobs)
     start = args.start or args.as_of - dt.timedelta(days=args.lookback_days)

@@ -69,6 +69,7 @@ def partition_sizes(listing: DataFrame, root: str, key: str = "updated") -> Data
 
 def audit_partition_layout(spark, root: str, key: str = "updated") -> DataFrame:
     """Audit a live folder: list its files (metadata only) and check their layout."""
+    from caseflow.sinks.fs import qualified
     from caseflow.sources.listing import list_files
 
-    return audit_layout(list_files(spark, root), root, key)
+    return audit_layout(list_files(spark, root), qualified(spark, root), key)

@@ -58,7 +58,8 @@ def rollup_country(clean: DataFrame) -> DataFrame:
 
 
 def _clamp(col: str) -> Column:
-    return F.least(F.col(col), F.lit(S.INT32_MAX)).cast("int").alias(col)
+    # least() skips a null and would turn a missing count into the maximum.
+    return F.when(F.col(col).isNotNull(), F.least(F.col(col), F.lit(S.INT32_MAX))).cast("int").alias(col)
 
 
 def to_regional_serving(rollup: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

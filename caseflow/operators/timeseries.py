@@ -115,7 +115,8 @@ def growth_rate(feed: DataFrame, as_of: dt.date, window_days: int = 14) -> DataF
     return sums.select(
         "country",
         b.alias("growth"),
-        F.when(b > 0, F.lit(math.log(2)) / b).alias("doubling_days"),
+        # A slope this small is rounding error of a constant series.
+        F.when(b > 1e-12, F.lit(math.log(2)) / b).alias("doubling_days"),
     )
 
 

@@ -253,7 +253,7 @@ WITH d AS (
 s AS (
   SELECT country, SUM(ln(y + 1)) AS sz, SUM(ln(y + 1) * (updated - DATE '2021-12-18')) AS stz FROM d GROUP BY 1),
 f AS (SELECT country, (14 * stz - 91 * sz) / (14 * 819 - 91 * 91) AS b FROM s)
-SELECT country, b AS growth, CASE WHEN b > 0 THEN ln(2) / b END AS doubling_days FROM f
+SELECT country, b AS growth, CASE WHEN b > 1e-12 THEN ln(2) / b END AS doubling_days FROM f
 """
 
 APPROX_TOP_REGIONS_SQL = f"""

@@ -138,11 +138,16 @@ class RefreshConfig:
     landing: str | None = None
     state: str | None = None
     quarantine_root: str | None = None
+    #: What to do with rows that a serving table cannot hold: "fail" refuses the
+    #: load, "cut" stores them shortened and lists them in ``<store>-violations``.
+    on_violation: str = "fail"
 
     def validate(self, jobs: tuple[str, ...]) -> None:
         unknown = [j for j in jobs if j not in JOBS]
         if unknown:
             raise LookupError(f"unknown job(s): {', '.join(unknown)}")
+        if self.on_violation not in ("fail", "cut"):
+            raise ValueError("on_violation must be fail or cut")
         if not self.daily_root:
             raise ValueError("an output path for the daily table is required")
         if "regional" in jobs and not self.regional_store:
@@ -177,9 +182,13 @@ def run_refresh(spark: SparkSession, config: RefreshConfig, start: dt.date, jobs
     # side from two driver threads, each writing only its own store.
     steps = {}
     if "regional" in jobs:
-        steps["regional"] = lambda: refresh_regional(spark, clean, config.regional_store, start)
+        steps["regional"] = lambda: refresh_regional(
+            spark, clean, config.regional_store, start, on_violation=config.on_violation, report_path=f"{config.regional_store}-violations"
+        )
     if "country" in jobs:
-        steps["country"] = lambda: refresh_country(spark, clean, config.country_store, start)
+        steps["country"] = lambda: refresh_country(
+            spark, clean, config.country_store, start, on_violation=config.on_violation, report_path=f"{config.country_store}-violations"
+        )
     out.update(_run_side_by_side(steps))
     return out
 
@@ -266,6 +275,7 @@ def refresh_all(spark: SparkSession, tables_dir: str, start: dt.date | None = No
     start = _start(as_of, start)
     work = new_work_dir(spark, "refresh")
     config = RefreshConfig(
+        on_violation="cut",
         source=f"{tables_dir.rstrip('/')}/case_reports.parquet",
         daily_root=f"{work}/daily",
         regional_store=f"{work}/regional_based",

@@ -10,6 +10,7 @@ swap of many partitions costs one gateway call per folder operation.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
@@ -80,20 +81,73 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def _move(fs, source, target) -> None:
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def swap_folders(spark: SparkSession, staging: str, root: str, names: list[str], removed: list[str]) -> None:
-    """Move ``staging/<name>`` over ``root/<name>`` for each name, then delete
-    ``root/<name>`` for each removed name."""
+    """Replace ``root/<name>`` by ``staging/<name>`` for each name, and take
+    ``root/<name>`` away for each removed name.
+
+    Old folders first move into a hidden ``.swap-*`` folder of the root. It is
+    renamed once all are in place, and only then deleted, so that
+    ``undo_swaps`` can put an interrupted swap back as it was.
+    """
     fs, root_path = _path(spark, root)
     _, staging_path = _path(spark, staging)
     make = _path_class(spark)
-    fs.mkdirs(root_path)
+    run = uuid.uuid4().hex
+    aside, done = make(root_path, f".swap-{run}"), make(root_path, f".swapped-{run}")
+    fs.mkdirs(aside)
+    present = {st.getPath().getName() for st in fs.listStatus(root_path)}
     for name in names:
-        target = make(root_path, name)
-        fs.delete(target, True)
-        if not fs.rename(make(staging_path, name), target):
-            raise OSError(f"could not move {staging}/{name} to {root}/{name}")
-    for name in removed:
-        fs.delete(make(root_path, name), True)
+        if name not in present:
+            fs.mkdirs(make(aside, f"added/{name}"))
+    for name in [*names, *removed]:
+        if name in present:
+            _move(fs, make(root_path, name), make(aside, f"old/{name}"))
+        if name in names:
+            _move(fs, make(staging_path, name), make(root_path, name))
+    _move(fs, aside, done)
+    fs.delete(done, True)
+
+
+def undo_swaps(spark: SparkSession, root: str) -> None:
+    """Put back what interrupted swaps of ``root`` moved.
+
+    Folders that such a swap had brought in are kept under a hidden
+    ``.undone-*`` folder. Call this before reading a table in order to change
+    it, never while another job writes to it.
+    """
+    fs, root_path = _path(spark, root)
+    make = _path_class(spark)
+    for child in _children(spark, root):
+        run = child.getPath().getName()
+        if not run.startswith(".swap-"):
+            continue
+        aside = child.getPath()
+        for kind in ("added", "old"):
+            for st in _children(spark, f"{aside}/{kind}"):
+                name = st.getPath().getName()
+                target = make(root_path, name)
+                if fs.exists(target):
+                    _move(fs, target, make(aside, f"new/{name}"))
+                if kind == "old":
+                    _move(fs, st.getPath(), target)
+        _move(fs, aside, make(root_path, run.replace(".swap-", ".undone-")))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as file listings give it."""
+    fs, p = _path(spark, path)
+    return str(fs.makeQualified(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:

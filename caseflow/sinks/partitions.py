@@ -87,6 +87,7 @@ def replace_partitions(
     """
     spark = df.sparkSession
     root = root.rstrip("/")
+    fs.undo_swaps(spark, root)
     scope_values = None if values is None else sorted(set(values))
     scope_names = None if scope_values is None else {str(v) for v in scope_values}
     data = df

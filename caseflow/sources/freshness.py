@@ -27,7 +27,9 @@ def read_stamp(spark: SparkSession, state: str) -> int:
 
 
 def write_stamp(spark: SparkSession, state: str, stamp: int) -> None:
-    """Record ``stamp`` as a new one-row state table."""
+    """Record ``stamp`` as a new one-row state table, unless it is there already."""
+    if fs.exists(spark, f"{state.rstrip('/')}/stamp={stamp}/_SUCCESS"):
+        return
     row = spark.sql("SELECT current_timestamp() AS loaded_at")
     row.coalesce(1).write.mode("errorifexists").parquet(f"{state.rstrip('/')}/stamp={stamp}")
 

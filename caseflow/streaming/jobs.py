@@ -50,15 +50,17 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """``<tables_dir>/<name>.parquet`` (and later files of that name) as a stream."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+def table_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """The table ``<tables_dir>/<name>.parquet`` as a stream, in batches of about ``batch_bytes``.
+
+    A folder is read with every file that it holds or gets later. A single
+    file is found through its parent folder, by its exact name.
+    """
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema).option("maxBytesPerTrigger", batch_bytes)
+    if fs.is_folder(spark, table):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def _start(writer, available_now: bool = True):
@@ -226,15 +228,18 @@ def stream_top_regions(
 # Load lag per arrival day
 
 
-def start_load_lag_windows(stream: DataFrame, paths: StreamPaths, delay: str = "7 days", available_now: bool = True):
+def start_load_lag_windows(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Per UTC day of load_time: rows, undated rows, rows older than the
-    lookback and the largest lag, with a watermark bounding the state."""
+    lookback and the largest lag.
+
+    Every row counts, however late it comes: there is no watermark, as the
+    state holds one row for each day of load_time.
+    """
     rows = stream.where(F.col(S.LOAD_TIME).isNotNull()).withColumn("_lt", F.col(S.LOAD_TIME).cast("timestamp"))
     load_day = utc_day(S.LOAD_TIME)
     lag = F.datediff(load_day, F.col(S.UPDATED))
     windows = (
-        rows.withWatermark("_lt", delay)
-        .groupBy(F.window("_lt", "1 day").alias("w"))
+        rows.groupBy(F.window("_lt", "1 day").alias("w"))
         .agg(
             F.count("*").cast("bigint").alias("loaded"),
             F.count(F.when(F.col(S.UPDATED).isNull(), 1)).cast("bigint").alias("undated"),
@@ -258,10 +263,10 @@ def start_load_lag_windows(stream: DataFrame, paths: StreamPaths, delay: str = "
     return _run(writer, available_now)
 
 
-def stream_load_lag_windows(spark: SparkSession, tables_dir: str, delay: str = "7 days", paths: StreamPaths | None = None) -> DataFrame:
+def stream_load_lag_windows(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Rows loaded per UTC day and how many of them missed the refresh lookback."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-lag"))
-    start_load_lag_windows(table_stream(spark, tables_dir, "case_reports"), paths, delay)
+    start_load_lag_windows(table_stream(spark, tables_dir, "case_reports"), paths)
     return _read_store(spark, paths.output("lag"), ["window_start", "loaded", "undated", "late", "max_lag_days"])
 
 

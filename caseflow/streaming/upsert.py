@@ -33,6 +33,7 @@ def upsert(batch: DataFrame, store: str, keys: Sequence[str], partition_col: str
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if not touched:
             return
+        fs.undo_swaps(spark, store)
         rows = batch
         if fs.has_partitions(spark, store, partition_col):
             current = spark.read.parquet(store).where(F.col(partition_col).isin(touched))
