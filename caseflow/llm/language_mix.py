@@ -45,14 +45,21 @@ def _grams(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         gram = gram * np.uint32(0x01000193) ^ code[k : k + len(gram)]
     edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
     start, end = edges[0::2], edges[1::2]
+    text_end = np.cumsum([len(x) + 1 for x in encoded])
+    # Letters next to a digit belong to codes; they count only where a text has no other word.
+    word = ~(_DIGIT[data[start - 1]] | _DIGIT[data[end]])
+    owner = np.searchsorted(text_end, start, side="right")
+    word |= (np.bincount(owner, word, len(encoded)) == 0)[owner]
+    start, end = start[word], end[word]
     per_word = np.maximum(end - start + 2 - GRAM + 1, 1)
     at = np.repeat(start - 1, per_word) + features.ramp(per_word)
-    text_end = np.cumsum([len(x) + 1 for x in encoded])
     last = np.searchsorted(start, text_end)
     gram = gram[at] * np.uint32(0x85EBCA6B)
     return (gram >> np.uint32(16)).astype(np.int64) % BUCKETS, per_word, np.diff(last, prepend=0)
 
 
+_DIGIT = np.zeros(256, bool)
+_DIGIT[48:58] = True
 _LETTER = np.zeros(256, bool)
 for _first, _last in ((65, 90), (97, 122), (128, 255)):
     _LETTER[_first : _last + 1] = True
