@@ -5,16 +5,14 @@ import os
 
 import duckdb
 
-TABLES = ("case_reports", "regional_based", "country_based", "daily_listing", "feed_fetches")
-
 
 def duck(tables_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(tables_dir):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, [tuple(r) for r in rel.fetchall()]
