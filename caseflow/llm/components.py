@@ -2,16 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.session import shared_root
+from caseflow.session import new_work_dir, shared_root
+
+
+#: Spark's setting to remove a query's shuffle files once the query has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries planned inside leave no shuffle files on the executors' disks. What they wrote must be read instead."""
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write df to the shared checkpoint folder and go on from the files, which outlive any executor."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    with _freed_shuffles(df.sparkSession):
+        # The setting counts when a query is planned; selecting all columns plans df anew.
+        return df.select("*").checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``cut_lineage``, as a Parquet table, which takes less room than a checkpoint where rows hold arrays."""
+    path = new_work_dir(df.sparkSession, purpose)
+    with _freed_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WORDS_PER_SHINGLE = 5
 #: Texts are hashed together up to this many bytes, which bounds the arrays in memory.
@@ -183,3 +185,20 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
             key = key * _STEP + signatures[:, b * rows + r]
         keys[:, b] = mix(key)
     return keys.view(np.int64)
+
+
+def packed_bands(signatures: np.ndarray) -> np.ndarray:
+    """Keys of bands of four values, made of the low 16 bits of each, so that they hold the signature as well."""
+    return signatures.astype(np.uint16).view(np.int64)
+
+
+def low_bytes(bands: str) -> Column:
+    """The lowest byte of every value in a column of ``packed_bands``, four to an integer."""
+
+    def squeezed(band: Column) -> Column:
+        parts = [F.shiftright(band, 8 * k).bitwiseAND(F.lit(0xFF << 8 * k)) for k in range(4)]
+        whole = parts[0].bitwiseOR(parts[1]).bitwiseOR(parts[2]).bitwiseOR(parts[3])
+        # Shifted up and back, the value gets the sign that an integer with these bits has.
+        return F.shiftright(F.shiftleft(whole, 32), 32).cast("int")
+
+    return F.transform(bands, squeezed)

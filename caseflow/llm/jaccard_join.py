@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm import features
 from caseflow.llm.bloom import join_few
+from caseflow.llm.components import cut_lineage
 from caseflow.llm.similar_sets import similar_groups
 from caseflow.sources.tables import read_table
 
@@ -50,7 +51,7 @@ def _items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for i, j, encoded in features.chunks(batch["text"].tolist()):
             hashes, counts = features.word_shingles(encoded)
             parts = np.split((hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(counts)[:-1])
-            rows = batch[["node", "root"]].iloc[i:j]
+            rows = batch[["node", "root", "size"]].iloc[i:j]
             yield rows.assign(items=[np.unique(x).tobytes() for x in parts])
 
 
@@ -64,10 +65,10 @@ def _groups(keyed: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     sketches = texts.mapInPandas(_sketch, "node long, signature binary, bands array<long>").groupBy("node").agg(F.first(F.struct("signature", "bands")).alias("sketch"))
 
     def sets_of(near: DataFrame) -> DataFrame:
-        found = join_few(texts, near, "node").mapInPandas(_items, "node long, root long, items binary")
-        return found.groupBy("node", "root").agg(F.first("items").alias("items"), F.count("*").alias("copies"))
+        found = join_few(texts, near, "node").mapInPandas(_items, "node long, root long, size long, items binary")
+        return found.groupBy("node", "root", "size").agg(F.first("items").alias("items"), F.count("*").alias("copies"))
 
-    similar = similar_groups(sketches, sets_of, threshold, tolerance)
+    similar = similar_groups(cut_lineage(sketches), sets_of, threshold, tolerance)
     nodes = keyed.where("node is not null").groupBy("node").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     nodes = nodes.join(similar, "node", "left").withColumn("root", F.coalesce("root", "node"))
     stays = nodes.groupBy("root").agg(F.max(F.struct("doc_id", "node")).alias("stays"))

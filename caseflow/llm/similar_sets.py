@@ -108,16 +108,17 @@ def pairs_within(frame: pd.DataFrame, keys: list[str]) -> Iterator[tuple[np.ndar
 def neighbourhoods(sketches: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """Label nodes of ``sketches(node, sketch)`` that may have a similar partner: ``(node, root)``.
 
-    A sketch is a struct of ``signature`` and ``bands``.
+    A sketch is a struct of ``signature``, in bytes or integers, and ``bands``.
 
     Any two nodes of a bucket whose signatures leave a chance above the
     tolerance of reaching the threshold get the same root. A signature is one
     byte for each MinHash value; different values that share it, one in 256,
     only keep a pair in longer.
     """
-    # Counting and joining share this one shuffle, and hashing the shorter side spares sorting it.
-    banded = sketches.select("node", F.explode("sketch.bands").alias("bucket")).repartition("bucket")
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Counting and joining share this one shuffle, as both read the same columns and rows of it.
+    # Hashing the shorter side spares sorting it.
+    banded = sketches.select("node", F.explode("sketch.bands").alias("bucket")).where("node is not null and bucket is not null").repartition("bucket")
+    sizes = banded.groupBy("bucket").agg(F.count("node").alias("size")).where("size > 1")
     met = banded.join(sizes.hint("shuffle_hash"), "bucket")
     met = sketches.select("node", "sketch.signature").join(met.hint("shuffle_hash"), "node")
 
@@ -145,12 +146,11 @@ def neighbourhoods(sketches: DataFrame, threshold: float, tolerance: float) -> D
 def measure(sets: DataFrame, threshold: float) -> DataFrame:
     """Compare all sets of each neighbourhood exactly.
 
-    ``sets(node, root, items, copies)`` holds one row per node; items is the
-    set as sorted 32-bit hashes. Returns ``(node, a, b, links)``, some rows per
+    ``sets(node, root, size, items, copies)`` holds one row per node; size is
+    the number of nodes of its root, items the set as sorted 32-bit hashes. Returns ``(node, a, b, links)``, some rows per
     node: links is the summed copies of partners at or above the threshold met
     in one task, and a-b an edge towards the smallest of them.
     """
-    sizes = sets.groupBy("root").agg(F.count("*").alias("size")).where("size > 1")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, ["root", "i", "j"]):
@@ -159,7 +159,7 @@ def measure(sets: DataFrame, threshold: float) -> DataFrame:
             for _, group in frame[many].groupby(["root", "i", "j"], sort=False):
                 yield _linked(group, *_many_pairs(group, threshold))
 
-    return in_blocks(sets.join(sizes, "root"), "root").mapInPandas(compare, "node long, a long, b long, links long")
+    return in_blocks(sets, "root").mapInPandas(compare, "node long, a long, b long, links long")
 
 
 def _linked(frame: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
@@ -237,12 +237,14 @@ def similar_groups(
 ) -> DataFrame:
     """Groups of sets connected by a similarity of at least ``threshold``.
 
-    ``sketches(node, sketch)`` has one row per node;
-    ``sets_of(roots)`` adds ``items`` and ``copies`` to rows ``(node, root)``.
+    ``sketches(node, sketch)`` has one row per node and is read more than once;
+    ``sets_of(near)`` adds ``items`` and ``copies`` to rows ``(node, root, size)``.
     Returns ``(node, root, links)`` for nodes with a partner; links counts
     partners with their copies.
     """
-    near = neighbourhoods(cut_lineage(sketches), threshold, tolerance)
+    near = neighbourhoods(sketches, threshold, tolerance)
+    # Neighbourhoods are counted before their sets are there, which are much larger.
+    near = cut_lineage(near.join(near.groupBy("root").agg(F.count("*").alias("size")), "root"))
     edges = cut_lineage(measure(sets_of(near), threshold))
     links = edges.groupBy("node").agg(F.sum("links").alias("links"))
     return connected_components(edges.select("a", "b")).join(links, "node")
