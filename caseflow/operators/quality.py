@@ -296,10 +296,13 @@ def rejections_by_reason(feed: DataFrame, start: dt.date | None = None) -> DataF
     )
 
 
-def reporting_gaps(feed: DataFrame) -> DataFrame:
-    """Per exact place: first and last reported date and the dates missing between them."""
+def reporting_gaps(feed: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per exact place: first and last reported date up to ``as_of`` and the dates missing between them.
+
+    Later dates are typing errors and would count as years without a report.
+    """
     return (
-        feed.where(clean_report())
+        feed.where(clean_report() & (F.col(S.UPDATED) <= F.lit(as_of)))
         .groupBy(*S.PLACE_LEVELS)
         .agg(
             F.min(S.UPDATED).alias("first_date"),

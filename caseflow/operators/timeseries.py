@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow import schema as S
@@ -22,7 +22,11 @@ def country_daily(feed: DataFrame, start: dt.date | None = None) -> DataFrame:
     rows = feed.where(clean_report())
     if start is not None:
         rows = rows.where(F.col(S.UPDATED) >= F.lit(start))
-    return rows.groupBy(F.col(S.COUNTRY).alias("country"), S.UPDATED).agg(
+    return _daily_sums(rows, F.col(S.UPDATED))
+
+
+def _daily_sums(rows: DataFrame, date: Column) -> DataFrame:
+    return rows.groupBy(F.col(S.COUNTRY).alias("country"), date.alias(S.UPDATED)).agg(
         F.sum(S.CONFIRMED_CHANGE).cast("bigint").alias("confirmed_daily"),
         F.sum(S.DEATHS_CHANGE).cast("bigint").alias("death_daily"),
     )
@@ -89,29 +93,33 @@ def week_over_week(daily: DataFrame) -> DataFrame:
     )
 
 
-def _log_linear_fit(daily: DataFrame, value: str, first: dt.date, days: int):
-    """Per-country least-squares fit of ln(y+1) = a + b t over ``days`` dates.
+def _log_moments(value: str, first: dt.date):
+    """Sums of z and of t z for z = ln(y+1), t days after ``first``; a NULL date adds nothing.
 
-    Dates without rows have y = 0, so they add nothing to the sums below and
-    the fit needs no gap filling: only sum(z) and sum(t z) vary per country,
-    the moments of t are fixed by the window length.
+    Dates without rows have y = 0, so they add nothing either and the fit
+    needs no gap filling.
     """
     t = F.datediff(F.col(S.UPDATED), F.lit(first))
-    z = F.log1p(F.col(value).cast("double"))
+    z = F.when(t.isNotNull(), F.log1p(F.col(value).cast("double"))).otherwise(0.0)
+    return F.sum(z), F.sum(z * F.coalesce(t, F.lit(0)))
+
+
+def _log_linear_fit(sz, stz, days: int):
+    """Least-squares a and b of z = a + b t over ``days`` dates; the moments of t are fixed by their number."""
     n = float(days)
     st = n * (n - 1) / 2
     stt = (n - 1) * n * (2 * n - 1) / 6
-    sums = daily.groupBy("country").agg(F.sum(z).alias("_sz"), F.sum(z * t).alias("_stz"))
-    b = (F.lit(n) * F.col("_stz") - F.lit(st) * F.col("_sz")) / F.lit(n * stt - st * st)
-    a = (F.col("_sz") - b * F.lit(st)) / F.lit(n)
-    return sums, a, b
+    b = (F.lit(n) * stz - F.lit(st) * sz) / F.lit(n * stt - st * st)
+    return (sz - b * F.lit(st)) / F.lit(n), b
 
 
 def growth_rate(feed: DataFrame, as_of: dt.date, window_days: int = 14) -> DataFrame:
     """Exponential growth per day of new confirmed cases over the window ending at ``as_of``."""
     first = as_of - dt.timedelta(days=window_days - 1)
     daily = country_daily(feed.where(F.col(S.UPDATED).between(F.lit(first), F.lit(as_of))))
-    sums, _, b = _log_linear_fit(daily, "confirmed_daily", first, window_days)
+    sz, stz = _log_moments("confirmed_daily", first)
+    sums = daily.groupBy("country").agg(sz.alias("sz"), stz.alias("stz"))
+    _, b = _log_linear_fit(F.col("sz"), F.col("stz"), window_days)
     return sums.select(
         "country",
         b.alias("growth"),
@@ -134,17 +142,19 @@ def forecast(
     ``as_of`` and follows the fitted growth damped by ``damping`` per day
     ahead (1.0 extrapolates the trend unchanged, 0.0 holds the level). The
     log scale keeps backlog dumps from dragging the level, and the forecast
-    is never negative. Countries without clean rows in the history window
-    get no forecast.
+    is never negative. A country that reported only before the history
+    window gets a forecast of 0.
     """
     first = as_of - dt.timedelta(days=history_days - 1)
-    daily = country_daily(feed.where(F.col(S.UPDATED).between(F.lit(first), F.lit(as_of))))
-    fc_sums, fc_a, fc_b = _log_linear_fit(daily, "confirmed_daily", first, history_days)
-    fd_sums, fd_a, fd_b = _log_linear_fit(daily, "death_daily", first, history_days)
-    conf = fc_sums.select("country", fc_a.alias("ca"), fc_b.alias("cb"))
-    death = fd_sums.select("country", fd_a.alias("da"), fd_b.alias("db"))
+    # Older reports fall into one row per country, which keeps it in the result.
+    recent = F.when(F.col(S.UPDATED) >= F.lit(first), F.col(S.UPDATED))
+    daily = _daily_sums(feed.where(clean_report() & (F.col(S.UPDATED) <= F.lit(as_of))), recent)
+    (cz, ctz), (dz, dtz) = _log_moments("confirmed_daily", first), _log_moments("death_daily", first)
+    sums = daily.groupBy("country").agg(cz.alias("cz"), ctz.alias("ctz"), dz.alias("dz"), dtz.alias("dtz"))
+    ca, cb = _log_linear_fit(F.col("cz"), F.col("ctz"), history_days)
+    da, db = _log_linear_fit(F.col("dz"), F.col("dtz"), history_days)
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    fit = conf.join(death, "country").select("*", steps)
+    fit = sums.select("country", ca.alias("ca"), cb.alias("cb"), da.alias("da"), db.alias("db"), steps)
     h = F.col("horizon").cast("double")
     # Sum of damping^i for i = 1..h: how many days of growth are applied at step h.
     if damping == 1.0:
@@ -171,18 +181,19 @@ PLACE = [S.COUNTRY, S.ADMIN1, S.ADMIN2]
 
 
 def place_daily_changes(feed: DataFrame) -> DataFrame:
-    """Daily confirmed change per exact place, negatives kept (corrections)."""
+    """Daily confirmed change per exact place, negatives kept (corrections).
+
+    ``lowest`` is the smallest single report of the day.
+    """
     rows = feed.where(
         F.col(S.UPDATED).isNotNull()
         & F.col(S.COUNTRY).isNotNull()
         & (F.col(S.COUNTRY) != S.WORLD_TOTAL_MARKER)
         & F.col(S.CONFIRMED_CHANGE).isNotNull()
     )
-    # Partitioned by place once: the daily sums and the per-place windows
-    # downstream share this one shuffle (a place has about one report a day,
-    # so a partial aggregation would not shrink the data first).
-    return rows.repartition(*PLACE).groupBy(*PLACE, S.UPDATED).agg(
+    return rows.groupBy(*PLACE, S.UPDATED).agg(
         F.sum(S.CONFIRMED_CHANGE).cast("bigint").alias("change"),
+        F.min(S.CONFIRMED_CHANGE).cast("bigint").alias("lowest"),
         F.count("*").alias("reports"),
     )
 
@@ -193,16 +204,17 @@ def spikes(
     min_history: int = 7,
     z: float = 6.0,
     ratio: float = 10.0,
-    min_change: int = 100,
 ) -> DataFrame:
-    """Reports whose daily change is implausible for their place.
+    """Days whose change is implausible for their place.
 
     The baseline is the mean and standard deviation of the place's daily
-    changes over the previous ``baseline_days`` calendar days. A day is a
-    ``backlog_dump`` when its change is at least ``min_change``, more than
-    ``z`` deviations above the mean and more than ``ratio`` times the mean;
-    it is a ``sign_flip`` when the change is negative (a downward
-    correction the cleaning would drop). Only flagged days are returned.
+    changes over the days it reported within the previous ``baseline_days``.
+    A day is a ``backlog_dump`` when its change is more than ``z`` deviations
+    above the mean and more than ``ratio`` times the mean; the deviation
+    counts as at least the square root of the mean, the chance variation of a
+    count, and at least 1. Any other day with a negative report (a downward
+    correction the cleaning would drop) is a ``sign_flip``, even if other
+    reports outweigh it. Only flagged days are returned.
     """
     daily = place_daily_changes(feed)
     w = Window.partitionBy(*PLACE).orderBy(F.unix_date(S.UPDATED)).rangeBetween(-baseline_days, -1)
@@ -210,23 +222,19 @@ def spikes(
     stats = daily.select(
         "*",
         F.count("change").over(w).alias("history"),
-        (F.sum(pos).over(w) / F.lit(float(baseline_days))).alias("baseline_mean"),
+        F.avg(pos).over(w).alias("baseline_mean"),
         F.stddev_pop(pos).over(w).alias("baseline_std"),
     )
-    std = F.greatest(F.coalesce(F.col("baseline_std"), F.lit(0.0)), F.lit(1.0))
-    score = (F.col("change") - F.coalesce(F.col("baseline_mean"), F.lit(0.0))) / std
-    dump = (
-        (F.col("history") >= min_history)
-        & (F.col("change") >= min_change)
-        & (score > z)
-        & (F.col("change") > F.lit(ratio) * F.col("baseline_mean"))
-    )
-    kind = F.when(F.col("change") < 0, F.lit("sign_flip")).when(dump, F.lit("backlog_dump"))
+    mean = F.coalesce("baseline_mean", F.lit(0.0))
+    std = F.greatest(F.coalesce("baseline_std", F.lit(0.0)), F.sqrt(mean), F.lit(1.0))
+    score = (F.col("change") - mean) / std
+    dump = (F.col("history") >= min_history) & (score > z) & (F.col("change") > F.lit(ratio) * mean)
+    kind = F.when(dump, F.lit("backlog_dump")).when(F.col("lowest") < 0, F.lit("sign_flip"))
     return (
         stats.withColumn("score", score)
         .withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
-        .select(*PLACE, S.UPDATED, "change", "reports", "history", "baseline_mean", "baseline_std", "score", "kind")
+        .select(*PLACE, S.UPDATED, "change", "lowest", "reports", "history", "baseline_mean", "baseline_std", "score", "kind")
     )
 
 
@@ -249,33 +257,44 @@ def latest_reports(feed: DataFrame) -> DataFrame:
     rows = feed.where(
         F.col(S.UPDATED).isNotNull() & F.col(S.COUNTRY).isNotNull() & (F.col(S.COUNTRY) != S.WORLD_TOTAL_MARKER)
     )
-    # Partitioned by place once, shared with the per-place windows downstream.
-    return rows.repartition(*PLACE).groupBy(*PLACE, S.UPDATED).agg(latest.alias("r")).select(*PLACE, S.UPDATED, "r.*").drop("lt")
+    return rows.groupBy(*PLACE, S.UPDATED).agg(latest.alias("r")).select(*PLACE, S.UPDATED, "r.*").drop("lt")
 
 
 def cumulative_gaps(feed: DataFrame) -> DataFrame:
     """Dates where a place's running totals disagree with its daily changes.
 
-    For consecutive reported dates of a place, the reported running total
-    should grow by the reported change: gap = total - (previous total +
-    change). Rows where either gap (confirmed or deaths) is not 0 are
-    returned; a NULL total or change leaves its gap NULL and unflagged.
+    A reported running total should be the last known total before it plus
+    all changes since: gap = total - (previous total + changes). For each of
+    confirmed and deaths, ``_since`` is the date of that previous total.
+    Rows where either gap is not 0 are returned. Without a total, an earlier
+    one, or a change in between, the gap is NULL and not flagged.
     """
-    reports = latest_reports(feed)
     w = Window.partitionBy(*PLACE).orderBy(S.UPDATED)
-    prev_c = F.lag("confirmed").over(w)
-    prev_d = F.lag("deaths").over(w)
-    out = reports.select(
-        *PLACE,
-        S.UPDATED,
-        F.lag(S.UPDATED).over(w).alias("previous_date"),
-        "confirmed",
-        prev_c.alias("previous_confirmed"),
-        "confirmed_change",
-        (F.col("confirmed") - prev_c - F.col("confirmed_change")).cast("bigint").alias("confirmed_gap"),
-        "deaths",
-        prev_d.alias("previous_deaths"),
-        "deaths_change",
-        (F.col("deaths") - prev_d - F.col("deaths_change")).cast("bigint").alias("deaths_gap"),
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    series = latest_reports(feed)
+    totals = ("confirmed", "deaths")
+    for name in totals:
+        change = F.col(f"{name}_change")
+        summed = F.struct(
+            F.col(S.UPDATED).alias("date"),
+            F.col(name).cast("bigint").alias("total"),
+            F.sum(F.coalesce(change, F.lit(0))).over(upto).alias("changes"),
+            F.count(F.when(change.isNull(), 1)).over(upto).alias("unknown"),
+        )
+        series = series.withColumn(f"_{name}", summed)
+    out = series.select(
+        "*", *(F.last(F.when(F.col(name).isNotNull(), F.col(f"_{name}")), ignorenulls=True).over(before).alias(f"_{name}_known") for name in totals)
     )
-    return out.where((F.col("confirmed_gap") != 0) | (F.col("deaths_gap") != 0))
+    columns = []
+    for name in totals:
+        now, known = F.col(f"_{name}"), F.col(f"_{name}_known")
+        changes = F.when(now["unknown"] == known["unknown"], now["changes"] - known["changes"])
+        columns += [
+            F.col(name),
+            known["date"].alias(f"{name}_since"),
+            known["total"].alias(f"previous_{name}"),
+            changes.alias(f"{name}_changes"),
+            (now["total"] - known["total"] - changes).alias(f"{name}_gap"),
+        ]
+    return out.select(*PLACE, S.UPDATED, *columns).where("confirmed_gap <> 0 or deaths_gap <> 0")

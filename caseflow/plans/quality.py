@@ -4,6 +4,7 @@ tables, and the replay of the scheduled refresh history."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from caseflow.sinks.quarantine import write_quarantine
 from caseflow.sources.freshness import write_stamp
 from caseflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Where the listed daily folder lives, as its listing names it.
 DEFAULT_DAILY_ROOT = "file:/lake/casefeed/daily"
 
@@ -87,6 +90,8 @@ def feed_column_profile(spark: SparkSession, tables_dir: str, strict: bool = Fal
     problems = quality.schema_mismatches(feed.schema)
     if problems and strict:
         raise ValueError("snapshot schema differs: " + "; ".join(problems))
+    for problem in problems:
+        log.warning("snapshot schema differs: %s", problem)
     return quality.column_profile(feed)
 
 
@@ -112,9 +117,9 @@ def quarantine_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rejections_by_reason(_feed(spark, tables_dir))
 
 
-def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per place, its reporting span and the dates it skipped within it."""
-    return quality.reporting_gaps(_feed(spark, tables_dir))
+    return quality.reporting_gaps(_feed(spark, tables_dir), as_of)
 
 
 def country_staleness(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -413,7 +418,7 @@ REPORTING_GAPS_SQL = f"""
 SELECT country_region, admin_region_1, admin_region_2, MIN(updated) AS first_date, MAX(updated) AS last_date,
        CAST(COUNT(DISTINCT updated) AS BIGINT) AS reported_days,
        CAST(MAX(updated) - MIN(updated) + 1 - COUNT(DISTINCT updated) AS BIGINT) AS missing_days
-FROM case_reports WHERE {CLEAN_SQL} GROUP BY 1, 2, 3
+FROM case_reports WHERE {CLEAN_SQL} AND updated <= DATE '2021-12-31' GROUP BY 1, 2, 3
 """
 
 COUNTRY_STALENESS_SQL = f"""

@@ -96,26 +96,80 @@ def test_spikes_flag_negative_and_dumps(spark):
     assert flagged == {30: "backlog_dump", 35: "sign_flip"}
 
 
+def made_up_feed(spark, days):
+    """Reports of one made-up place: (day, confirmed, confirmed change)."""
+    import datetime as dt
+
+    from caseflow.schema import FEED_SCHEMA
+
+    base = dt.date(2021, 1, 1)
+    rows = [
+        (i, base + dt.timedelta(day), total, change, None, 0, None, None, 1.0, 2.0, "AL", "ALD", "Aland", "North", None, None, None)
+        for i, (day, total, change) in enumerate(days)
+    ]
+    return spark.createDataFrame(rows, FEED_SCHEMA)
+
+
+def test_spikes_use_reported_days_and_see_outweighed_corrections(spark):
+    from caseflow.operators.timeseries import spikes
+
+    # Three times the usual count is no dump, however few days were reported.
+    assert spikes(made_up_feed(spark, [(d, None, 100) for d in range(7)] + [(7, None, 300)])).count() == 0
+    flipped = spikes(made_up_feed(spark, [(0, None, -50), (0, None, 80)])).collect()
+    assert [(r.kind, r.change, r.lowest) for r in flipped] == [("sign_flip", 30, -50)]
+    # A small place: one case a day, then a backlog of forty.
+    small = spikes(made_up_feed(spark, [(d, None, 1) for d in range(10)] + [(10, None, 40)])).collect()
+    assert [(r.kind, r.change) for r in small] == [("backlog_dump", 40)]
+
+
+def test_cumulative_gaps_bridge_missing_totals(spark):
+    from caseflow.operators.timeseries import cumulative_gaps
+
+    found = cumulative_gaps(made_up_feed(spark, [(0, 10, 10), (1, None, 5), (2, 50, 5), (3, 57, 7)])).collect()
+    assert [(r.updated.day, r.previous_confirmed, r.confirmed_changes, r.confirmed_gap) for r in found] == [(3, 10, 10, 30)]
+    assert cumulative_gaps(made_up_feed(spark, [(0, 10, 10), (1, None, None), (2, 50, 5)])).count() == 0
+
+
 def test_cumulative_gaps_against_brute_force(spark, odd):
     from caseflow.operators.timeseries import cumulative_gaps, latest_reports
 
     feed = spark.read.parquet(f"{odd}/case_reports.parquet")
-    latest = latest_reports(feed).collect()
     series = {}
-    for r in latest:
+    for r in latest_reports(feed).collect():
         series.setdefault((r.country_region, r.admin_region_1, r.admin_region_2), []).append(r)
+
+    def gap(reports, total, change):
+        """Walk back from the last report to the one that has a total."""
+        changes = 0
+        for later, earlier in zip(reports[::-1], reports[-2::-1]):
+            if later[change] is None or reports[-1][total] is None:
+                return None
+            changes += later[change]
+            if earlier[total] is not None:
+                return reports[-1][total] - earlier[total] - changes
+        return None
+
     expected = set()
-    for key, rs in series.items():
-        rs.sort(key=lambda r: r.updated)
-        for prev, cur in zip(rs, rs[1:]):
-            gc = None if None in (cur.confirmed, prev.confirmed, cur.confirmed_change) else cur.confirmed - prev.confirmed - cur.confirmed_change
-            gd = None if None in (cur.deaths, prev.deaths, cur.deaths_change) else cur.deaths - prev.deaths - cur.deaths_change
-            if (gc not in (None, 0)) or (gd not in (None, 0)):
-                expected.add(key + (cur.updated,))
+    for key, reports in series.items():
+        reports.sort(key=lambda r: r.updated)
+        for n in range(2, len(reports) + 1):
+            if gap(reports[:n], "confirmed", "confirmed_change") or gap(reports[:n], "deaths", "deaths_change"):
+                expected.add(key + (reports[n - 1].updated,))
     got = {(r.country_region, r.admin_region_1, r.admin_region_2, r.updated) for r in cumulative_gaps(feed).collect()}
     assert got == expected
 
 
+def test_forecast_covers_silent_countries_in_one_scan(spark, capsys):
+    import datetime as dt
+
+    from caseflow.operators.timeseries import forecast
+
+    result = forecast(made_up_feed(spark, [(0, None, 500)]), dt.date(2021, 6, 1))
+    assert [r.confirmed_forecast for r in result.collect()] == [0.0] * 7
+    result.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_imputation_never_returns_origin(spark, sf001):
     rows = FR.coordinate_imputation(spark, sf001).collect()
     assert rows
@@ -147,8 +201,6 @@ def test_forecast_beats_last_week_mean_on_held_out_week(spark, sf001):
 
 
 def test_spikes_against_brute_force(spark, sf0001):
-    import math
-
     from caseflow.operators.timeseries import spikes
 
     feed = spark.read.parquet(f"{sf0001}/case_reports.parquet")
@@ -157,19 +209,20 @@ def test_spikes_against_brute_force(spark, sf0001):
     keys = ["country_region", "admin_region_1", "admin_region_2"]
     daily = pdf.groupby(keys + ["updated"], dropna=False)["confirmed_change"].sum().reset_index()
     expected = set()
+    lowest = pdf.fillna({k: "" for k in keys}).groupby(keys + ["updated"])["confirmed_change"].min().to_dict()
     for key, g in daily.groupby(keys, dropna=False):
+        key = tuple("" if isinstance(k, float) or k is None else k for k in key)
         series = {r.updated: int(r.confirmed_change) for r in g.itertuples()}
         for day, change in series.items():
             window = [max(v, 0) for d, v in series.items() if 1 <= (day - d).days <= 28]
             history = len(window)
-            mean = sum(window) / 28.0 if history else None
-            std = (sum((v - sum(window) / history) ** 2 for v in window) / history) ** 0.5 if history else None
-            s = max(std if std is not None else 0.0, 1.0)
-            score = (change - (mean or 0.0)) / s
-            dump = history >= 7 and change >= 100 and score > 6 and mean is not None and change > 10 * mean
-            if change < 0 or dump:
-                expected.add(tuple(None if (isinstance(k, float) and math.isnan(k)) else k for k in key) + (day,))
-    got = {(r.country_region, r.admin_region_1, r.admin_region_2, r.updated) for r in spikes(feed).collect()}
+            mean = sum(window) / history if history else 0.0
+            std = (sum((v - mean) ** 2 for v in window) / history) ** 0.5 if history else 0.0
+            score = (change - mean) / max(std, mean**0.5, 1.0)
+            dump = history >= 7 and score > 6 and change > 10 * mean
+            if lowest[key + (day,)] < 0 or dump:
+                expected.add(key + (day,))
+    got = {(r.country_region, r.admin_region_1 or "", r.admin_region_2 or "", r.updated) for r in spikes(feed).collect()}
     assert expected and got == expected
 
 
