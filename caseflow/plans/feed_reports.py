@@ -16,7 +16,6 @@ from caseflow.operators import approx, quality, timeseries
 from caseflow.operators.cleaning import dashboard_range, filter_time_range
 from caseflow.operators.imputation import impute_coordinates
 from caseflow.operators.reports import top_k_per_group, top_labels
-from caseflow.operators.rollups import rollup_regional
 from caseflow.plans import DEFAULT_AS_OF, DEFAULT_COUNTRY
 from caseflow.sources.tables import read_table
 
@@ -78,12 +77,6 @@ def top_places_per_country(
     return ranked.select("country", "region", "metric", F.col("rank").cast("int"))
 
 
-def regional_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place-level rollup over the whole feed history."""
-    clean = _feed(spark, tables_dir).where(clean_report()).withColumns(fill_coordinates())
-    return rollup_regional(clean)
-
-
 def region_label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels that come from more than one arrangement of the subdivision levels."""
     return quality.label_collisions(_feed(spark, tables_dir))
@@ -195,14 +188,6 @@ SELECT country, region, metric, rank FROM (
 WHERE rank <= 3
 """
 
-REGIONAL_FULL_REBUILD_SQL = f"""
-SELECT updated, country_region, admin_region_1, admin_region_2, {LABEL_SQL} AS region,
-       {LAT_SQL} AS latitude, {LON_SQL} AS longitude,
-       CAST(SUM(deaths_change) AS BIGINT) AS death, CAST(SUM(confirmed_change) AS BIGINT) AS confirmed
-FROM case_reports WHERE {CLEAN_SQL}
-GROUP BY updated, country_region, admin_region_1, admin_region_2, 6, 7
-"""
-
 REGION_LABEL_COLLISIONS_SQL = f"""
 SELECT region, CAST(COUNT(*) AS BIGINT) AS arrangements, CAST(SUM(n) AS BIGINT) AS rows FROM (
   SELECT {LABEL_SQL} AS region, admin_region_1, admin_region_2, COUNT(*) AS n

@@ -212,7 +212,7 @@ def daily_runs_replay(
     return rollup_country(rows).select(S.UPDATED, "country", "death", "confirmed")
 
 
-def restart_catch_up_range(spark: SparkSession, tables_dir: str, last_ok: dt.datetime = DEFAULT_LAST_OK, now: dt.datetime = DEFAULT_NOW, lookback_days: int = 3) -> DataFrame:
+def catch_up_range(feed: DataFrame, last_ok: dt.datetime, now: dt.datetime, lookback_days: int = 3) -> DataFrame:
     """The start date one catch-up run needs after an outage, and what it recovers.
 
     Rows loaded from the last good run until now are missed; the catch-up
@@ -220,7 +220,7 @@ def restart_catch_up_range(spark: SparkSession, tables_dir: str, last_ok: dt.dat
     next scheduled run would have covered (d - 2 for a run on day d).
     """
     d = last_ok.date()
-    missed = _feed(spark, tables_dir).where(
+    missed = feed.where(
         clean_report() & (F.col(S.LOAD_TIME) >= F.lit(last_ok)) & (F.col(S.LOAD_TIME) < F.lit(now))
     )
     return missed.agg(
@@ -394,13 +394,6 @@ WHERE {CLEAN_SQL} AND updated + 3 >= DATE '2020-02-02'
 GROUP BY 1, 2
 """
 
-RESTART_CATCH_UP_RANGE_SQL = f"""
-SELECT LEAST(DATE '2021-12-18', COALESCE(MIN(updated), DATE '2021-12-18')) AS catch_up_start,
-       CAST(COUNT(*) AS BIGINT) AS missed_rows, CAST(COUNT(DISTINCT updated) AS BIGINT) AS missed_dates
-FROM case_reports WHERE {CLEAN_SQL} AND load_time >= TIMESTAMP '2021-12-20 00:00:00'
-  AND load_time < TIMESTAMP '2022-01-01 00:00:00'
-"""
-
 QUARANTINE_BY_REASON_SQL = """
 SELECT updated, reason, CAST(COUNT(*) AS BIGINT) AS rows, CAST(SUM(confirmed_change) AS BIGINT) AS confirmed_change,
        CAST(SUM(deaths_change) AS BIGINT) AS deaths_change

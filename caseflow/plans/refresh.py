@@ -34,8 +34,8 @@ from caseflow.operators.rollups import (
     to_regional_serving,
 )
 from caseflow.plans import DEFAULT_AS_OF
-from caseflow.plans.feed_reports import CLEAN_SQL
-from caseflow.plans.quality import FILLED_COLUMNS_SQL
+from caseflow.plans.feed_reports import CLEAN_SQL, LABEL_SQL, LAT_SQL, LON_SQL
+from caseflow.plans.quality import DEFAULT_LAST_OK, DEFAULT_NOW, FILLED_COLUMNS_SQL, catch_up_range
 from caseflow.session import new_work_dir, shared_root
 from caseflow.sinks import fs, serving
 from caseflow.sinks.partitions import replace_partitions, write_partitioned, write_tasks
@@ -124,6 +124,21 @@ def refresh_country(
     return serving.replace_range(spark, store, to_country_serving(rollup), start, S.COUNTRY_SERVING_SCHEMA)
 
 
+def rebuild_regional(spark: SparkSession, feed: DataFrame, daily_root: str, store: str) -> DataFrame:
+    """Replace the whole daily table, then the whole regional serving table, from the feed's full history.
+
+    Labels too long for the serving table are cut and listed in
+    ``<store>-violations``. Returns the place rollup as it was before the cut.
+    """
+    replace_partitions(clean_feed(feed), daily_root)
+    rollup = _checked(rollup_regional(read_daily(spark, daily_root)), regional_violations, "cut", f"{store}-violations")
+    serving.replace_range(spark, store, to_regional_serving(rollup), EARLIEST, S.REGIONAL_SERVING_SCHEMA)
+    return rollup
+
+
+#: Before any stored date; Spark takes no year of fewer than four digits.
+EARLIEST = dt.date(1000, 1, 1)
+
 JOBS = ("daily", "regional", "country")
 
 
@@ -270,9 +285,34 @@ def refresh_totals(spark, daily_root: str, regional_store: str, country_store: s
     )
 
 
+def regional_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the daily and the regional table from the whole feed and return the place rollup."""
+    store = _seeded_store(spark, tables_dir, "regional_based")
+    return rebuild_regional(spark, _feed(spark, tables_dir), new_work_dir(spark, "daily"), store)
+
+
+def restart_catch_up_range(
+    spark: SparkSession, tables_dir: str, last_ok: dt.datetime = DEFAULT_LAST_OK, now: dt.datetime = DEFAULT_NOW, lookback_days: int = 3
+) -> DataFrame:
+    """After an outage, run the three refreshes from the date that recovers all missed rows.
+
+    Returns that date and what was missed.
+    """
+    shared_root(spark)
+    missed = catch_up_range(_feed(spark, tables_dir), last_ok, now, lookback_days).checkpoint()
+    _refresh_tables(spark, tables_dir, missed.first()["catch_up_start"])
+    return missed
+
+
 def refresh_all(spark: SparkSession, tables_dir: str, start: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run the freshness check and the three refreshes, then report per-date totals."""
     start = _start(as_of, start)
+    config = _refresh_tables(spark, tables_dir, start)
+    return refresh_totals(spark, config.daily_root, config.regional_store, config.country_store, start)
+
+
+def _refresh_tables(spark: SparkSession, tables_dir: str, start: dt.date) -> RefreshConfig:
+    """Run the whole refresh on copies of the serving tables in a new work folder."""
     work = new_work_dir(spark, "refresh")
     config = RefreshConfig(
         on_violation="cut",
@@ -290,7 +330,7 @@ def refresh_all(spark: SparkSession, tables_dir: str, start: dt.date | None = No
         }
     )
     run_refresh(spark, config, start)
-    return refresh_totals(spark, config.daily_root, config.regional_store, config.country_store, start)
+    return config
 
 
 def notebook_day_load(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_AS_OF, runs: int = 1) -> DataFrame:
@@ -381,6 +421,21 @@ NOTEBOOK_DAY_LOAD_SQL = f"""
 SELECT {FILLED_COLUMNS_SQL} FROM case_reports WHERE {CLEAN_SQL} AND updated = DATE '2021-12-31'
 """
 
+REGIONAL_FULL_REBUILD_SQL = f"""
+SELECT updated, country_region, admin_region_1, admin_region_2, {LABEL_SQL} AS region,
+       {LAT_SQL} AS latitude, {LON_SQL} AS longitude,
+       CAST(SUM(deaths_change) AS BIGINT) AS death, CAST(SUM(confirmed_change) AS BIGINT) AS confirmed
+FROM case_reports WHERE {CLEAN_SQL}
+GROUP BY updated, country_region, admin_region_1, admin_region_2, 6, 7
+"""
+
+RESTART_CATCH_UP_RANGE_SQL = f"""
+SELECT LEAST(DATE '2021-12-18', COALESCE(MIN(updated), DATE '2021-12-18')) AS catch_up_start,
+       CAST(COUNT(*) AS BIGINT) AS missed_rows, CAST(COUNT(DISTINCT updated) AS BIGINT) AS missed_dates
+FROM case_reports WHERE {CLEAN_SQL} AND load_time >= TIMESTAMP '2021-12-20 00:00:00'
+  AND load_time < TIMESTAMP '2022-01-01 00:00:00'
+"""
+
 DAILY_FILE_COMPACTION_SQL = f"SELECT {FILLED_COLUMNS_SQL} FROM case_reports WHERE {CLEAN_SQL}"
 
 SERVING_DEDUPE_REGIONAL_SQL = """

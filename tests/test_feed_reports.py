@@ -9,7 +9,6 @@ CASES = [
     (FR.map_points_from_feed, FR.MAP_POINTS_FROM_FEED_SQL),
     (FR.country_trend_from_feed, FR.COUNTRY_TREND_FROM_FEED_SQL),
     (FR.top_places_per_country, FR.TOP_PLACES_PER_COUNTRY_SQL),
-    (FR.regional_full_rebuild, FR.REGIONAL_FULL_REBUILD_SQL),
     (FR.region_label_collisions, FR.REGION_LABEL_COLLISIONS_SQL),
     (FR.moved_coordinates_report, FR.MOVED_COORDINATES_REPORT_SQL),
     (FR.country_monthly_totals, FR.COUNTRY_MONTHLY_TOTALS_SQL),

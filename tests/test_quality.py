@@ -21,7 +21,6 @@ CASES = [
     (Q.daily_layout_audit, Q.DAILY_LAYOUT_AUDIT_SQL),
     (Q.daily_partition_stats, Q.DAILY_PARTITION_STATS_SQL),
     (Q.daily_runs_replay, Q.DAILY_RUNS_REPLAY_SQL),
-    (Q.restart_catch_up_range, Q.RESTART_CATCH_UP_RANGE_SQL),
     (Q.quarantine_by_reason, Q.QUARANTINE_BY_REASON_SQL),
     (Q.reporting_gaps, Q.REPORTING_GAPS_SQL),
     (Q.country_staleness, Q.COUNTRY_STALENESS_SQL),

@@ -211,3 +211,20 @@ def test_incremental_refresh_equals_rebuild(spark, sf0001, workdir):
     want = sorted(rows_of(clean_feed(feed, first)), key=repr)
     assert sorted(rows_of(read_daily(spark, rebuilt)), key=repr) == want
     assert sorted(rows_of(read_daily(spark, incremental)), key=repr) == want
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_full_rebuild_and_catch_up_match_sql(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    assert_same(RF.regional_full_rebuild(spark, d), d, RF.REGIONAL_FULL_REBUILD_SQL)
+    assert_same(RF.restart_catch_up_range(spark, d), d, RF.RESTART_CATCH_UP_RANGE_SQL)
+
+
+def test_full_rebuild_replaces_both_tables(spark, sf0001, workdir):
+    daily, store = os.path.join(workdir, "daily"), os.path.join(workdir, "regional")
+    serving.seed_store(spark.read.parquet(f"{sf0001}/regional_based.parquet"), store)
+    rollup = RF.rebuild_regional(spark, spark.read.parquet(f"{sf0001}/case_reports.parquet"), daily, store)
+    assert_same(RF.read_daily(spark, daily), sf0001, RF.DAILY_FILE_COMPACTION_SQL)
+    stored = serving.read_store(spark, store, S.REGIONAL_SERVING_SCHEMA)
+    sums = [F.count("*"), F.sum("confirmed"), F.sum("death")]
+    assert stored.agg(*sums).first() == rollup.agg(*sums).first()
