@@ -1,14 +1,15 @@
 """Recognise licences by their sentences.
 
-Sentences of a text that speak of a licence are normalised and looked up in a
-list of known ones. The sequence of their identifiers is then matched against
-ordered rules: a licence is there when its sentences follow one another, other
-known sentences between them or not.
+Known sentences are found in a text however it breaks, indents or comments its
+lines. The sequence of their identifiers is then matched against ordered rules:
+a licence is there when its sentences follow one another, other known sentences
+between them or not.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,14 +66,36 @@ _SPEAKS_OF_LICENCES = r"(?i)licen[cs]|permi(?:ssion|tted)|copyright|redistribut|
 _BREAK = r"(?<=[.:;!?])\s+|\n\s*\n|\n(?=\s*[\p{Lu}*\d])|\s+(?=(?:" + "|".join(re.escape(o) for o in OPENINGS) + r")\b)"
 
 
+#: What may stand between two words of a known sentence: blanks, line breaks, comment marks, quotes and stops.
+_GAP = "[^a-z0-9]{1,80}+"
+
+
 def _plain(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
 def plain(sentence: Column) -> Column:
-    """Lower-case letters and digits, with single blanks for all else; list numbers and years of a notice go."""
-    words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(words, r"^(?:\d|[a-z]|x20) (?=redistribut|neither)", "")
+    """Lower-case letters and digits, with single blanks for all else."""
+    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+
+
+def _any_of(sentences: Iterable[str]) -> str:
+    """A pattern for any of the sentences, longer ones first."""
+    return "(?:" + "|".join(_plain(s).replace(" ", _GAP) for s in sorted(sentences, key=len, reverse=True)) + ")"
+
+
+def _known() -> str:
+    """A pattern for all known sentences.
+
+    An opening counts as it is written in OPENINGS, or in any case where a
+    sentence begins, so that "not licensed under" is none. The name after it
+    must end the sentence or the line.
+    """
+    begins = r"(?:(?<=(?:\A|[.:;!?]\s|\n\s?\n)[^a-z0-9]{0,9})|(?<=\n[^a-z0-9]{0,9})(?=(?-i:[A-Z])))"
+    as_written = "(?-i:" + "|".join(re.sub("[^A-Za-z0-9]+", "[^A-Za-z0-9]{1,80}+", o.rstrip(":")) for o in OPENINGS) + ")"
+    ends = rf"(?=[^a-z0-9\n]*(?:\n|\z)|[^a-z0-9\s]*[.:;!?][^a-z0-9\s]*\s|\s+{as_written})"
+    named = f"(?:{as_written}|{begins}{_any_of(OPENINGS)}){_GAP}(?:(?:the|a){_GAP})?{_any_of(n for called in NAMES.values() for n in called)}{ends}"
+    return f"(?i)(?<![a-z0-9])(?:{_any_of(SENTENCES.values())}(?![a-z0-9])|{named})"
 
 
 def known_sentences() -> dict[str, str]:
@@ -93,18 +116,20 @@ def recognise(docs: DataFrame) -> DataFrame:
     or permission but are not known. Texts without any, null and empty ones
     included, get empty lists and 0. Existing columns of these names are replaced.
     """
-    listed = known_sentences()
+    listed, known = known_sentences(), F.lit(_known())
     lookup = F.create_map(*(F.lit(x) for pair in listed.items() for x in pair))
     none = F.array().cast("array<string>")
-    spoken = F.filter(F.split("text", _BREAK), lambda s: s.rlike(_SPEAKS_OF_LICENCES) | s.rlike("(?i)obtain a copy"))
+    speaks = F.col("text").rlike(_SPEAKS_OF_LICENCES)
+    found = F.transform(F.regexp_extract_all("text", known, F.lit(0)), lambda s: F.try_element_at(lookup, plain(s)))
+    others = F.filter(F.split(F.regexp_replace("text", known, F.lit("\n\n")), _BREAK), lambda s: s.rlike(_SPEAKS_OF_LICENCES) | s.rlike("(?i)obtain a copy"))
     rows = docs.drop("licenses", "sentences", "unknown")
-    rows = rows.withColumn("_ids", F.when(F.col("text").rlike(_SPEAKS_OF_LICENCES), F.transform(spoken, lambda s: F.coalesce(F.try_element_at(lookup, plain(s)), F.lit("")))).otherwise(none))
-    rows = rows.withColumn("_ids", F.coalesce("_ids", none)).withColumn("sentences", F.filter("_ids", lambda s: s != ""))
+    # "Released under MIT" has none of the words that speak of licences.
+    rows = rows.withColumn("sentences", F.when(speaks | F.col("text").rlike(r"(?i)\bunder\b"), found).otherwise(none)).withColumn("unknown", F.when(speaks, F.size(others)).otherwise(0).cast("long"))
     line = F.concat(F.array_join("sentences", ";"), F.lit(";"))
-    found = [F.when(line.rlike("(?:^|;)" + "(?:[^;]*;)*?".join(re.escape(s) + ";" for s in order)), F.array(F.lit(name), *(F.lit("-" + c) for c in covers))) for name, order, covers in RULES]
-    rows = rows.withColumn("_found", F.array_distinct(F.flatten(F.array_compact(F.array(*found)))))
+    ruled = [F.when(line.rlike("(?:^|;)" + "(?:[^;]*;)*?".join(re.escape(s) + ";" for s in order)), F.array(F.lit(name), *(F.lit("-" + c) for c in covers))) for name, order, covers in RULES]
+    rows = rows.withColumn("_found", F.array_distinct(F.flatten(F.array_compact(F.array(*ruled)))))
     kept = F.filter("_found", lambda n: ~n.startswith("-") & ~F.array_contains("_found", F.concat(F.lit("-"), n)))
-    return rows.withColumn("licenses", kept).withColumn("unknown", (F.size("_ids") - F.size("sentences")).cast("long")).drop("_ids", "_found")
+    return rows.withColumn("licenses", kept).drop("_found")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
