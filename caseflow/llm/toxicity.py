@@ -138,21 +138,21 @@ class Matcher:
 def learn_stems(labelled: DataFrame) -> dict[str, float]:
     """Stems that mark toxic texts of ``labelled(text, toxic)``, with the share of their uses that do.
 
-    A use counts once for each different word before it, so that copies of one
-    text weigh no more than the text. A stem needs more toxic uses than chance
+    A use counts once for each different word before it, so that near copies of
+    one text weigh little more than the text. A stem needs more toxic uses than chance
     would give any stem, and few others.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     pairs = labelled.select("toxic", F.explode(F.zip_with(words, F.concat(F.array(F.lit("")), words), lambda w, before: F.struct(w.alias("word"), F.xxhash64(before).alias("before")))).alias("p"))
-    uses = pairs.where("length(p.word) > 2").groupBy("p.word", "p.before").agg(F.max("toxic").alias("bad"), F.min("toxic").alias("all_bad"), F.count("*").alias("times"))
-    by_word = uses.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("all_bad")).alias("good"), F.sum("times").alias("times"))
+    uses = pairs.where("length(p.word) > 2").groupBy("p.word", "p.before").agg(F.max("toxic").alias("bad"), F.min("toxic").alias("all_bad"))
+    by_word = uses.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("all_bad")).alias("good"))
     stems = F.array(F.concat("word", F.lit("$")), *(F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEM_LENGTHS))
-    table = by_word.select(F.explode(F.array_compact(stems)).alias("stem"), "bad", "good", "times").groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.sum("times").alias("times"))
+    table = by_word.select(F.explode(F.array_compact(stems)).alias("stem"), "bad", "good").groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     base, texts = labelled.agg(F.avg("toxic"), F.count("*")).first()
     if not base or base == 1:
         return {}
     least = max(4, math.ceil(math.log(1000 * texts) / -math.log(base)))
-    chosen = table.where((F.col("bad") >= least) & (F.col("good") <= 0.05 * F.col("bad")) & (F.col("bad") >= 0.2 * F.col("times")))
+    chosen = table.where((F.col("bad") >= least) & (F.col("good") <= 0.05 * F.col("bad")))
     rows = chosen.orderBy(F.desc("bad"), "stem").limit(MOST_STEMS).collect()
     return {r["stem"]: r["bad"] / (r["bad"] + r["good"] + 1) for r in rows}
 
@@ -161,12 +161,13 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model:
     """Learn stems and reliabilities from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     Takes all labels or an even share of about ``most``, chosen by a hash of
-    the id; that bounds what is broadcast. Null labels and texts are left out.
+    the id; that bounds what is broadcast. Equal texts with equal labels count
+    as one. Null labels and texts are left out.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, most / max(labels.count(), 1))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20))
-    labelled = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").persist()
+    labelled = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct().persist()
     stems = learn_stems(labelled)
     held = docs.sparkSession.sparkContext.broadcast(stems)
 
