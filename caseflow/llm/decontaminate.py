@@ -29,8 +29,10 @@ SEED_WORDS = 3
 RARE_PER_MILLION = 0.001
 #: An alignment gains 1 for an equal word and loses this for one changed, added or left out.
 EDIT_COST = 0.5
-#: Share of an item's length that the alignment must score.
+#: Share of an item's length that the alignment must score, unless it is a passage.
 THRESHOLD = 0.5
+#: An alignment that scores this many words is a passage of the item, however long the item is.
+PASSAGE = 15
 #: Items are broadcast in slices of about this many characters.
 SLICE_CHARS = 20_000_000
 
@@ -86,7 +88,7 @@ def matches(encoded: list[bytes], items: Items) -> list[list[tuple[int, float, i
             if score > best[0]:
                 _, back = align(words[::-1], region[:end][::-1])
                 best = (score, begin + end - back, begin + end)
-        if best[0] >= THRESHOLD * len(words):
+        if best[0] >= min(THRESHOLD * len(words), PASSAGE):
             first = found.first[text]
             out[text].append((items.ids[item], best[0] / len(words), int(best[1] - first), int(best[2] - first)))
     return out
@@ -121,6 +123,9 @@ def _prepare(docs: DataFrame, bench: pd.DataFrame) -> Items:
             together = sum(chance[i + d : j - n + 1 + d] for d in range(n))
             # The rarer half always counts, so that an item of common words can be found too.
             rare = together <= max(math.log(RARE_PER_MILLION / 1e6), np.median(together))
+            # So does the rarest of any few in a row, so that every passage has one, edited or not.
+            if len(together) > PASSAGE // 2:
+                rare[np.lib.stride_tricks.sliding_window_view(together, PASSAGE // 2).argmin(axis=1) + np.arange(len(together) - PASSAGE // 2 + 1)] = True
             hashes, at, _ = features.windows(features.Words(found.hashes[i:j], np.array([0]), np.array([j - i])), n)
             seeds.append(np.unique(hashes[rare[at]]))
             owners.append(np.full(len(seeds[-1]), k))
@@ -144,7 +149,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``leaks`` to ``docs``, which has a column ``text``: the items of ``benchmark(item_id, text)`` found in it.
 
     Each leak has the item_id, the alignment's score as a share of the item's
-    words (from THRESHOLD to 1), and the words [begin, end) of the text that it
+    words (from THRESHOLD to 1, or less for a passage of a long item), and the words [begin, end) of the text that it
     covers. An item in a text several times is reported once, at its best
     place. Items of fewer than three words, and null texts and ids on either
     side, match nothing. An existing column ``leaks`` is replaced.

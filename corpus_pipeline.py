@@ -32,7 +32,7 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents go that contain an item of the ``benchmark`` table."""
+    """Documents go that contain an item, or a passage of one, of the ``benchmark`` table."""
     found = decontaminate.find_items(docs, read_table(spark, tables_dir, "benchmark"))
     return found.where(F.size("leaks") == 0).select(*docs.columns)
 
