@@ -24,8 +24,8 @@ GRAM, BUCKETS = 4, 1 << 16
 #: The model is fitted on about this many labelled documents, spread evenly over them.
 FIT_DOCUMENTS = 40_000
 ROUNDS = 8
-#: A text is described by this many languages at most.
-MOST_LANGUAGES = 3
+#: A text's set of languages grows until so many more do not describe it better.
+PATIENCE = 2
 UNKNOWN = "und"
 
 _EDGE = np.uint8(32)
@@ -122,13 +122,21 @@ def proportions(encoded: list[bytes], table: np.ndarray) -> np.ndarray:
     even = np.full((len(like), len(words)), 1 / len(like), np.float32)
     all_shares, _ = _expect(like, words, begin, even, ROUNDS)
     rank = np.argsort(np.argsort(-all_shares, axis=0), axis=0)
-    best, best_cost = all_shares, np.full(len(words), np.inf)
-    for size in range(1, min(MOST_LANGUAGES, len(like)) + 1):
-        chosen = np.where(rank < size, np.maximum(all_shares, 0.01), 0).astype(np.float32)
-        share, fits = _expect(like, words, begin, chosen / chosen.sum(axis=0), 1 if size == 1 else ROUNDS // 2)
-        cost = size * np.log(words + 1) - 2 * fits
-        better = cost < best_cost
-        best, best_cost = np.where(better, share, best), np.where(better, cost, best_cost)
+    best, best_cost, best_size = all_shares.copy(), np.full(len(words), np.inf), np.ones(len(words), int)
+    open_texts = np.arange(len(words))
+    for size in range(1, len(like) + 1):
+        going = size - best_size[open_texts] <= PATIENCE
+        if not going.all():
+            like, open_texts = like[:, np.repeat(going, words[open_texts])], open_texts[going]
+        if not len(open_texts):
+            break
+        n = words[open_texts]
+        chosen = np.where(rank[:, open_texts] < size, np.maximum(all_shares[:, open_texts], 0.01), 0).astype(np.float32)
+        share, fits = _expect(like, n, np.cumsum(n) - n, chosen / chosen.sum(axis=0), 1 if size == 1 else ROUNDS // 2)
+        cost = size * np.log(n + 1) - 2 * fits
+        better = cost < best_cost[open_texts]
+        improved = open_texts[better]
+        best[:, improved], best_cost[improved], best_size[improved] = share[:, better], cost[better], size
     out[full] = best.T
     return out
 
