@@ -21,7 +21,7 @@ from caseflow.sources.tables import read_table
 
 #: Characters (bytes of UTF-8) of an n-gram, and buckets that n-grams are hashed to.
 GRAM, BUCKETS = 4, 1 << 16
-#: The model is fitted on about this many labelled documents, spread evenly over them.
+#: The model is fitted on about this many labelled documents: all of small languages, equally many of each large one.
 FIT_DOCUMENTS = 40_000
 ROUNDS = 8
 #: A text's set of languages grows until so many more do not describe it better.
@@ -77,16 +77,29 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "bucket": used, "n": seen[used]})
 
 
+def _most_of_each(counts: list[int], most: int) -> float:
+    """How many documents each language may have so that all together have ``most``, if small ones keep all."""
+    left = float(most)
+    for k, n in enumerate(sorted(counts)):
+        if n * (len(counts) - k) > left:
+            return left / (len(counts) - k)
+        left -= n
+    return float("inf")
+
+
 def fit(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Languages and a table (buckets, languages + 1) of log likelihoods; the last column is for no language.
 
     Learns from ``labelled(text, lang)`` rows with both values, all of them or
-    an even share of about ``most``, chosen by a hash of the text. The table
+    about ``most``, chosen by a hash of the text. Only large languages are
+    thinned out, so that a rare one is learned in a corpus of any size. The table
     takes 64 thousand numbers per language, whatever the size of the corpus.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    share = min(1.0, most / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20))
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    each = _most_of_each(list(sizes.values()), most)
+    shares = labelled.sparkSession.createDataFrame([(lang, min(1.0, each / n)) for lang, n in sizes.items()], "lang string, _share double")
+    chosen = labelled.select("text", "lang").join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 20)) < F.col("_share") * (1 << 20)).drop("_share")
     counts = chosen.mapInPandas(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
     seen = np.full((BUCKETS, len(langs) + 1), 0.0)
