@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.session import new_work_dir, shared_root
+from caseflow.sinks import fs
 
 
 #: Spark's setting to remove a query's shuffle files once the query has ended.
@@ -42,6 +43,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WorkTables:
+    """Intermediate Parquet tables of one run in the shared folder. Those that nothing reads any more can go before it ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._root = spark, new_work_dir(spark, purpose)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        with _freed_shuffles(self._spark):
+            df.write.option("compression", "zstd").parquet(f"{self._root}/{name}")
+        return self._spark.read.schema(df.schema).parquet(f"{self._root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            fs.delete(self._spark, f"{self._root}/{name}")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges(a, b)`` with the smallest node of its component.
 

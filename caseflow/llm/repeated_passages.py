@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.llm import bloom
-from caseflow.llm.components import stored
+from caseflow.llm.components import WorkTables
 from caseflow.llm.features import mix, ramp, span_hashes
 from caseflow.sources.tables import read_table
 
@@ -109,54 +109,52 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.table(columns, names=["rank", "doc_id"]).to_batches(BATCH_ROWS)
 
 
-def _strings(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The bytes of each span; spans may overlap."""
-    size = end - begin
-    taken = data[np.repeat(begin, size) + ramp(size)]
-    return pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(np.append(0, np.cumsum(size))), pa.py_buffer(taken)]).cast(pa.binary())
-
-
 def _marked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for runs in _runs(batch.column("text")):
             double = _pairs(runs.ranks, ANCHOR)
-            for i in range(0, len(runs.begin), BATCH_ROWS):
-                part = slice(i, i + BATCH_ROWS)
-                begin, end, anchor = runs.begin[part], runs.last[part] + PASSAGE, runs.anchor[part]
-                text = pa.array(runs.text[part])
-                columns = {
-                    "rank": runs.ranks[anchor].view(np.int64),
-                    "run": span_hashes(runs.data, begin, end).view(np.int64),
-                    "doc_id": batch.column("doc_id").take(text),
-                    "copy": batch.column("copy").take(text),
-                    "place": runs.place[part],
-                    # Where the text has no such 32 bytes, no passage asks for them.
-                    "before": double[np.clip(anchor - ANCHOR, 0, len(double) - 1)].view(np.int64),
-                    "after": double[np.clip(anchor, 0, len(double) - 1)].view(np.int64),
-                    "anchor": (anchor - begin).astype(np.int32),
-                    "bytes": _strings(runs.data, begin, end),
-                }
-                yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()], names=list(columns))
-
-
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages of runs whose 32 bytes before or after the anchor repeat, with their ranks."""
-    for whole in batches:
-        for i in range(0, len(whole), BATCH_ROWS // 32):
-            batch = whole.slice(i, BATCH_ROWS // 32)
-            texts = batch.column("bytes").cast(pa.large_binary())
-            bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-            data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
-            ranks = mix(_pairs(_pairs(_anchor_ranks(data), ANCHOR), PASSAGE - DOUBLE))
-            count = np.diff(bounds) - PASSAGE + 1
-            row, offset = np.repeat(np.arange(len(batch)), count), ramp(count)
-            into = batch.column("anchor").to_numpy()[row] - offset
-            before, after = (batch.column(k).to_numpy(zero_copy_only=False)[row] for k in ("before_repeats", "after_repeats"))
-            asked = np.where(into >= MIDDLE, before, after)
+            text = pa.array(runs.text)
+            columns = {
+                "rank": runs.ranks[runs.anchor].view(np.int64),
+                "run": span_hashes(runs.data, runs.begin, runs.last + PASSAGE).view(np.int64),
+                "doc_id": batch.column("doc_id").take(text),
+                "copy": batch.column("copy").take(text),
+                "place": runs.place,
+                "last": (runs.last - runs.begin).astype(np.int32),
+                "anchor": (runs.anchor - runs.begin).astype(np.int32),
+                # Where the text has no such 32 bytes, no passage asks for them.
+                "before": double[np.clip(runs.anchor - ANCHOR, 0, len(double) - 1)].view(np.int64),
+                "after": double[np.clip(runs.anchor, 0, len(double) - 1)].view(np.int64),
+            }
+            yield from pa.table(columns).to_batches(BATCH_ROWS)
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of opened runs, each with its rank and that of its anchor."""
+    for batch in batches:
+        texts = batch.column("text").cast(pa.large_binary())
+        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        lists = batch.column("runs")
+        opened = {f.name: lists.flatten().field(f.name).to_numpy(zero_copy_only=False) for f in lists.type.value_type}
+        owner = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        for i in range(0, len(owner), BATCH_ROWS // 32):
+            run = {k: v[i : i + BATCH_ROWS // 32] for k, v in opened.items()}
+            text = owner[i : i + BATCH_ROWS // 32]
+            size = run["last"] + PASSAGE
+            taken = data[np.repeat(bounds[text] + run["place"], size) + ramp(size)]
+            ranks = mix(_pairs(_pairs(_anchor_ranks(taken), ANCHOR), PASSAGE - DOUBLE))
+            row, offset = np.repeat(np.arange(len(size)), run["last"] + 1), ramp(run["last"] + 1)
+            asked = np.where(run["anchor"][row] - offset >= MIDDLE, run["before"][row], run["after"][row])
             row, offset = row[asked], offset[asked]
-            columns = [batch.column(k).take(pa.array(row)) for k in ("rank", "run", "doc_id")]
-            passage = ranks[(bounds[:-1] - bounds[0])[row] + offset].view(np.int64)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(offset.astype(np.int32)), pa.array(passage)], names=["rank", "run", "doc_id", "offset", "passage"])
+            columns = {
+                "rank": run["rank"][row],
+                "passage": ranks[(np.cumsum(size) - size)[row] + offset].view(np.int64),
+                "doc_id": batch.column("doc_id").take(pa.array(text[row])),
+                "copy": batch.column("copy").take(pa.array(text[row])),
+                "begin": run["place"][row] + offset,
+            }
+            yield from pa.table(columns).to_batches(BATCH_ROWS)
 
 
 def _in_several(rows: DataFrame, *rank: str) -> DataFrame:
@@ -167,36 +165,40 @@ def _in_several(rows: DataFrame, *rank: str) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte spans of ``texts(doc_id, copy, text)`` that a document with a smaller doc_id has too.
 
-    Returns ``(doc_id, copy, begin, end)``; spans of one text may overlap.
+    Returns ``(doc_id, copy, begins, ends)``, a row for each text that has any; its spans may overlap.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
+    work = WorkTables(texts.sparkSession, "repeated-passages")
     ranked = texts.select("doc_id", "text").mapInArrow(_anchors, f"rank long, doc_id {kind}")
-    common = stored(_in_several(ranked, "rank").select("rank"), "anchors")
-    marked = texts.mapInArrow(
-        _marked_runs, f"rank long, run long, doc_id {kind}, copy long, place long, before long, after long, anchor int, bytes binary"
-    )
-    runs = stored(bloom.join_few(marked, common, "rank"), "passage-runs")
+    common = work.store(_in_several(ranked, "rank").select("rank"), "anchors")
+    columns = f"rank long, run long, doc_id {kind}, copy int, place long, last int, anchor int, before long, after long"
+    runs = work.store(bloom.join_few(texts.mapInArrow(_marked_runs, columns), common, "rank"), "runs")
 
     # Equal runs repeat as a whole in all documents but the first, which then stands for them.
-    alike = runs.groupBy("rank", "run").agg(F.min("doc_id").alias("doc_id"), *(F.first(k).alias(k) for k in ("before", "after", "anchor", "bytes")))
-    alike = stored(alike, "distinct-runs")
-    doubled = stored(_in_several(alike.select("doc_id", F.explode(F.array("before", "after")).alias("double")), "double").select("double"), "doubles")
-    slots = bloom.slots_for(doubled.count())
-    filled = bloom.bitmaps(bloom.key_slots(doubled, "double", slots))
+    alike = runs.groupBy("rank", "run").agg(F.min("doc_id").alias("first"), F.min("before").alias("before"), F.min("after").alias("after"))
+    alike = work.store(alike, "alike")
+    doubles = alike.select(F.col("first").alias("doc_id"), F.explode(F.array("before", "after")).alias("double"))
+    doubles = work.store(_in_several(doubles, "double").select("double"), "doubles")
+    slots = bloom.slots_for(doubles.count())
+    filled = bloom.bitmaps(bloom.key_slots(doubles, "double", slots))
     for side in ("before", "after"):
-        alike = bloom.test(alike, side, filled, slots, f"{side}_repeats")
-    opened = alike.where("before_repeats or after_repeats").mapInArrow(_opened, f"rank long, run long, doc_id {kind}, offset int, passage long")
-    opened = stored(opened, "passages")
+        alike = bloom.test(alike, side, filled, slots, f"{side}_repeats").drop(side)
+    judged = runs.drop("before", "after").join(alike, ["rank", "run"]).withColumn("whole", F.col("doc_id") > F.col("first"))
+    judged = work.store(judged.where("whole or before_repeats or after_repeats").drop("run", "first"), "judged")
+    work.drop("anchors", "runs", "alike", "doubles")
+
+    run = F.struct("rank", "place", "last", "anchor", F.col("before_repeats").alias("before"), F.col("after_repeats").alias("after"))
+    opened = judged.where("not whole").groupBy("doc_id", "copy").agg(F.collect_list(run).alias("runs"))
+    passages = texts.join(opened, ["doc_id", "copy"]).mapInArrow(_passages, f"rank long, passage long, doc_id {kind}, copy int, begin long")
+    passages = work.store(passages, "passages")
     # The anchor's rank beside that of the passage makes a name of 128 bits.
-    again = opened.join(_in_several(opened, "rank", "passage"), ["rank", "passage"]).where("doc_id > first")
-    parts = again.groupBy("rank", "run").agg(F.collect_list("offset").alias("offsets"))
-
-    firsts = alike.select("rank", "run", F.col("doc_id").alias("first"), (F.octet_length("bytes") - PASSAGE).alias("last")).join(parts, ["rank", "run"], "left")
-    found = runs.select("rank", "run", "doc_id", "copy", "place").join(firsts, ["rank", "run"])
-    spans = found.where("doc_id > first").select("doc_id", "copy", F.col("place").alias("begin"), (F.col("place") + F.col("last") + PASSAGE).alias("end"))
-    begin = F.col("place") + F.col("offset")
-    some = found.where("doc_id = first").select("doc_id", "copy", "place", F.explode("offsets").alias("offset"))
-    return spans.union(some.select("doc_id", "copy", begin.alias("begin"), (begin + PASSAGE).alias("end")))
+    again = work.store(_in_several(passages, "rank", "passage").withColumnRenamed("rank", "of"), "again")
+    parts = bloom.join_few(passages, again, "passage").where("rank = of and doc_id > first").select("doc_id", "copy", "begin", (F.col("begin") + PASSAGE).alias("end"))
+    wholes = judged.where("whole").select("doc_id", "copy", F.col("place").alias("begin"), (F.col("place") + F.col("last") + PASSAGE).alias("end"))
+    spans = wholes.union(parts).groupBy("doc_id", "copy").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
+    spans = work.store(spans, "spans")
+    work.drop("judged", "passages", "again")
+    return spans
 
 
 _SPAN = T.StructType([T.StructField("begin", T.LongType()), T.StructField("end", T.LongType())])
@@ -231,9 +233,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     Other columns stay, save those of the added names.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(*(c for c in docs.columns if c not in ("kept", "removed"))).alias("row"))
-    docs = docs.withColumn("copy", F.xxhash64("text"))
+    docs = docs.withColumn("copy", F.hash("text"))
     spans = repeated_spans(docs.where("doc_id is not null").select("doc_id", "copy", "text"))
-    spans = stored(spans.groupBy("doc_id", "copy").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")), "repeated-spans")
     joined = docs.join(spans.hint("shuffle_hash"), ["doc_id", "copy"], "left")
     return joined.select("row", _without(F.col("text").cast("binary"), "begins", "ends").alias("cut")).select("row.*", "cut.*")
 
