@@ -37,11 +37,11 @@ from caseflow.plans import DEFAULT_AS_OF
 from caseflow.plans.feed_reports import CLEAN_SQL, LABEL_SQL, LAT_SQL, LON_SQL
 from caseflow.plans.quality import DEFAULT_LAST_OK, DEFAULT_NOW, FILLED_COLUMNS_SQL, catch_up_range
 from caseflow.session import new_work_dir, shared_root
-from caseflow.sinks import fs, serving
-from caseflow.sinks.partitions import replace_partitions, write_partitioned, write_tasks
+from caseflow.sinks import fs, serving, versions
+from caseflow.sinks.partitions import append_partitions, replace_partitions, write_partitioned, write_tasks
 from caseflow.sinks.quarantine import write_quarantine
 from caseflow.sources.freshness import ingest_if_modified
-from caseflow.sources.tables import read_table, scan_partitioned
+from caseflow.sources.tables import read_table
 
 
 class ServingContractError(ValueError):
@@ -73,10 +73,11 @@ def refresh_daily(feed: DataFrame, daily_root: str, start: dt.date) -> dict[str,
 
 def read_daily(spark: SparkSession, daily_root: str, start: dt.date | None = None) -> DataFrame:
     """The daily table (from ``start`` on, pruning older partitions), in feed column order."""
-    df = scan_partitioned(spark, daily_root, (S.UPDATED,), schema=None) if fs.has_partitions(
-        spark, daily_root, S.UPDATED
-    ) else spark.createDataFrame([], S.FEED_SCHEMA)
-    df = filter_since(df, start) if start is not None else df
+    def wanted(value: str) -> bool:
+        day = fs.date_value(value)
+        return start is None or (day is not None and day >= start)
+
+    df = versions.read(spark, daily_root, S.UPDATED, wanted, S.FEED_SCHEMA)
     return df.select([F.col(f.name).cast(f.dataType) for f in S.FEED_SCHEMA.fields])
 
 
@@ -338,7 +339,7 @@ def notebook_day_load(spark: SparkSession, tables_dir: str, day: dt.date = DEFAU
     root = new_work_dir(spark, "daily-day")
     day_rows = clean_feed(filter_on_date(_feed(spark, tables_dir), day))
     for _ in range(runs):
-        write_partitioned(day_rows, root, mode="append")
+        append_partitions(day_rows, root)
     return read_daily(spark, root)
 
 
@@ -363,7 +364,8 @@ def compact_daily(spark: SparkSession, daily_root: str) -> dict[str, list[str]]:
 
     Each partition's new files are complete before its old folder goes.
     """
-    values = [d for d in (fs.date_value(v) for v in fs.partition_values(spark, daily_root, S.UPDATED)) if d]
+    folders = versions.current(spark, daily_root, S.UPDATED).folders
+    values = [d for d in (fs.date_value(versions.value_of(f)) for f in folders) if d]
     return replace_partitions(read_daily(spark, daily_root), daily_root, values=values)
 
 

@@ -1,18 +1,16 @@
 """Folder operations on the cluster file system through Hadoop's FileSystem API.
 
 Used only for the steps the DataFrame writer cannot express: listing the
-partition folders of a table, and swapping staged partition folders into
-place. Works on any Hadoop-compatible store the session can write to. The
-Hadoop classes and file system handles are looked up once per session, so a
-swap of many partitions costs one gateway call per folder operation.
+partition folders of a table, and writing the small files that name its
+versions. Works on any Hadoop-compatible store the session can write to.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import lru_cache
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -81,62 +79,35 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def _move(fs, source, target) -> None:
-    fs.mkdirs(target.getParent())
-    if not fs.rename(source, target):
-        raise OSError(f"could not move {source} to {target}")
-
-
-def swap_folders(spark: SparkSession, staging: str, root: str, names: list[str], removed: list[str]) -> None:
-    """Replace ``root/<name>`` by ``staging/<name>`` for each name, and take
-    ``root/<name>`` away for each removed name.
-
-    Old folders first move into a hidden ``.swap-*`` folder of the root. It is
-    renamed once all are in place, and only then deleted, so that
-    ``undo_swaps`` can put an interrupted swap back as it was.
-    """
-    fs, root_path = _path(spark, root)
-    _, staging_path = _path(spark, staging)
-    make = _path_class(spark)
-    run = uuid.uuid4().hex
-    aside, done = make(root_path, f".swap-{run}"), make(root_path, f".swapped-{run}")
-    fs.mkdirs(aside)
-    present = {st.getPath().getName() for st in fs.listStatus(root_path)}
-    for name in names:
-        if name not in present:
-            fs.mkdirs(make(aside, f"added/{name}"))
-    for name in [*names, *removed]:
-        if name in present:
-            _move(fs, make(root_path, name), make(aside, f"old/{name}"))
-        if name in names:
-            _move(fs, make(staging_path, name), make(root_path, name))
-    _move(fs, aside, done)
-    fs.delete(done, True)
-
-
-def undo_swaps(spark: SparkSession, root: str) -> None:
-    """Put back what interrupted swaps of ``root`` moved.
-
-    Folders that such a swap had brought in are kept under a hidden
-    ``.undone-*`` folder. Call this before reading a table in order to change
-    it, never while another job writes to it.
-    """
-    fs, root_path = _path(spark, root)
-    make = _path_class(spark)
-    for child in _children(spark, root):
-        run = child.getPath().getName()
-        if not run.startswith(".swap-"):
-            continue
-        aside = child.getPath()
-        for kind in ("added", "old"):
-            for st in _children(spark, f"{aside}/{kind}"):
-                name = st.getPath().getName()
-                target = make(root_path, name)
-                if fs.exists(target):
-                    _move(fs, target, make(aside, f"new/{name}"))
-                if kind == "old":
-                    _move(fs, st.getPath(), target)
-        _move(fs, aside, make(root_path, run.replace(".swap-", ".undone-")))
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files directly under ``path``; none if there is no such folder."""
+    names = [st.getPath().getName() for st in _children(spark, path) if st.isFile()]
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small new file. False, and nothing written, if there is one already."""
+    fs, p = _path(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        stream = fs.create(p, False)
+    except Py4JJavaError as error:
+        if fs.exists(p):
+            return False
+        raise OSError(f"could not create {path}") from error
+    stream.write(text.encode())
+    stream.close()
+    return True
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -150,14 +121,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _path(spark, src)
-    _, d = _path(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def newest_modification(spark: SparkSession, path: str, suffix: str = ".parquet") -> int | None:
     """Latest modification time (epoch seconds) of the visible files ending in
     ``suffix`` under ``path``, from the file system's metadata only."""

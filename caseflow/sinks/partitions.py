@@ -1,26 +1,22 @@
-"""Date-partitioned Parquet tables: appends and staged partition replacement.
+"""Date-partitioned Parquet tables: appends and replacement of partitions.
 
 A refresh recomputes a range of dates. Spark's dynamic overwrite replaces
 the partitions that receive rows but leaves a partition that no longer has
-any rows in place, so a range replacement is done here in two steps: the
-new partitions are written completely into a staging folder inside the
-table root (its leading underscore hides it from readers), then each
-partition in the range is swapped: the old folder goes, the staged one
-moves in. A failure before the swap leaves the table as it was; the swap
-itself is a sequence of folder renames, which are metadata operations.
+any rows in place, and its folders change one by one. Here the new partitions are
+written completely and then published together as a new version of the table
+(:mod:`caseflow.sinks.versions`); a failure at any point leaves it as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow import schema as S
-from caseflow.sinks import fs
+from caseflow.sinks import fs, versions
 
 
 def write_tasks(df: DataFrame) -> int:
@@ -53,6 +49,9 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` under ``path/<by>=<value>/`` with at most ``max_records`` rows per file.
 
+    For plain folders. A table that has versions does not see files put beside
+    them; :func:`append_partitions` adds to one.
+
     ``private`` marks a folder no reader sees yet (staging, a new store):
     its task outputs are committed straight into place, saving a second
     rename of every file at job commit. ``fixed_tasks`` writes with
@@ -66,6 +65,24 @@ def write_partitioned(
     writer.partitionBy(by).parquet(path)
 
 
+def append_partitions(
+    df: DataFrame,
+    root: str,
+    key: str = S.UPDATED,
+    max_records: int = S.MAX_ROWS_PER_FILE,
+    sort_keys: Sequence[str] | None = S.DAILY_SORT_KEYS,
+    fixed_tasks: bool = True,
+) -> list[str]:
+    """Add the rows of ``df`` to the table, all at once, and return the partition values they went to."""
+    spark, root = df.sparkSession, root.rstrip("/")
+    before = versions.current(spark, root, key)
+
+    def store(folder: str) -> None:
+        write_partitioned(df, folder, key, max_records, sort_keys, "errorifexists", private=True, fixed_tasks=fixed_tasks)
+
+    return versions.write(spark, root, key, store, before, kept=before.folders)
+
+
 def replace_partitions(
     df: DataFrame,
     root: str,
@@ -82,12 +99,11 @@ def replace_partitions(
     partitions with the given ``values`` (dates or other keys), or the
     whole table when neither is given. Rows of ``df``
     outside the scope are not written. Partitions in scope that get no rows
-    are removed; partitions outside it are left untouched. Returns the
+    are no longer part of the table; partitions outside it are left untouched. Returns the
     replaced and removed partition values.
     """
-    spark = df.sparkSession
-    root = root.rstrip("/")
-    fs.undo_swaps(spark, root)
+    spark, root = df.sparkSession, root.rstrip("/")
+    before = versions.current(spark, root, key)
     scope_values = None if values is None else sorted(set(values))
     scope_names = None if scope_values is None else {str(v) for v in scope_values}
     data = df
@@ -96,18 +112,6 @@ def replace_partitions(
     if scope_values is not None:
         data = data.where(F.col(key).isin([F.lit(v) for v in scope_values]))
 
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    write_partitioned(
-        data,
-        staging,
-        by=key,
-        max_records=max_records,
-        sort_keys=sort_keys,
-        mode="errorifexists",
-        private=True,
-        fixed_tasks=fixed_tasks,
-    )
-
     def in_scope(value: str) -> bool:
         if scope_names is not None:
             return value in scope_names
@@ -116,12 +120,13 @@ def replace_partitions(
         d = fs.date_value(value)
         return d is not None and d >= since
 
-    staged = fs.partition_values(spark, staging, key)
-    existing = [v for v in fs.partition_values(spark, root, key) if in_scope(v)]
-    removed = [v for v in existing if v not in set(staged)]
-    fs.swap_folders(spark, staging, root, [f"{key}={v}" for v in staged], [f"{key}={v}" for v in removed])
-    fs.delete(spark, staging)
-    return {"replaced": staged, "removed": removed}
+    def store(folder: str) -> None:
+        write_partitioned(data, folder, key, max_records, sort_keys, "errorifexists", private=True, fixed_tasks=fixed_tasks)
+
+    kept = [f for f in before.folders if not in_scope(versions.value_of(f))]
+    written = versions.write(spark, root, key, store, before, kept)
+    removed = {versions.value_of(f) for f in before.folders} - {versions.value_of(f) for f in kept} - set(written)
+    return {"replaced": written, "removed": sorted(removed)}
 
 
 def replace_partitions_since(

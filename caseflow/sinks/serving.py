@@ -6,11 +6,11 @@ rather than one per date: a month holds a few large files instead of thirty
 tiny ones, and a date filter still skips whole months (the readers add the
 month bound) and row groups by their ``updated`` statistics.
 
-Writes are staged and swapped per month through
-:func:`caseflow.sinks.partitions.replace_partitions`: a refresh from date
+Every write becomes visible as a whole, as a new version of the store
+(:func:`caseflow.sinks.partitions.replace_partitions`): a refresh from date
 ``start`` rewrites the months from ``start``'s month on, keeping the rows of
 that month dated before ``start``. Rows before ``start`` keep their ids and
-content; a refresh that fails before the swap leaves the store unchanged.
+content; a write that fails leaves the store unchanged.
 New rows get fresh ids above the store's largest id.
 """
 
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow import schema as S
-from caseflow.sinks import fs
-from caseflow.sinks.partitions import replace_partitions, write_partitioned
+from caseflow.sinks import fs, versions
+from caseflow.sinks.partitions import append_partitions, replace_partitions
 
 MONTH = "month"
 
@@ -44,9 +44,9 @@ def _first_of_month(day: dt.date) -> dt.date:
 
 def seed_store(df: DataFrame, path: str) -> None:
     """Write an existing serving table into a new store folder."""
-    write_partitioned(
-        _with_month(df), path, by=MONTH, sort_keys=(MONTH, S.UPDATED), mode="errorifexists", private=True, fixed_tasks=False
-    )
+    if versions.current(df.sparkSession, path, MONTH).folders:
+        raise FileExistsError(f"{path} already holds a serving table")
+    append_partitions(_with_month(df), path, key=MONTH, sort_keys=(MONTH, S.UPDATED), fixed_tasks=False)
 
 
 def read_store(
@@ -58,21 +58,25 @@ def read_store(
 ) -> DataFrame:
     """Read a store back with the columns and types of ``schema``, optionally
     for a date range (whole months outside it are not read)."""
-    if not fs.has_partitions(spark, path, MONTH):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    first = None if start is None else _first_of_month(start)
+    last = None if end is None else _first_of_month(end)
+
+    def wanted(value: str) -> bool:
+        month = fs.date_value(value)
+        return month is None or (first is None or month >= first) and (last is None or month <= last)
+
+    df = _typed(versions.read(spark, path, MONTH, wanted, schema), schema)
     if start is not None:
-        df = df.where((F.col(MONTH) >= F.lit(_first_of_month(start))) & (F.col(S.UPDATED) >= F.lit(start)))
+        df = df.where(F.col(S.UPDATED) >= F.lit(start))
     if end is not None:
-        df = df.where((F.col(MONTH) <= F.lit(_first_of_month(end))) & (F.col(S.UPDATED) <= F.lit(end)))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = df.where(F.col(S.UPDATED) <= F.lit(end))
+    return df
 
 
 def next_id(spark: SparkSession, path: str) -> int:
     """One more than the largest id in the store (1 for an empty store)."""
-    if not fs.has_partitions(spark, path, MONTH):
-        return 1
-    top = spark.read.parquet(path).agg(F.max(S.ID)).first()[0]
+    ids = T.StructType([T.StructField(S.ID, T.LongType())])
+    top = versions.read(spark, path, MONTH, schema=ids).agg(F.max(S.ID)).first()[0]
     return 1 if top is None else int(top) + 1
 
 
@@ -109,7 +113,7 @@ def replace_range(
 def append_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: T.StructType) -> None:
     """Append ``new_rows`` under fresh ids, deleting nothing."""
     rows = _typed(with_fresh_ids(new_rows, next_id(spark, path)), schema)
-    write_partitioned(_with_month(rows), path, by=MONTH, sort_keys=(MONTH, S.UPDATED), mode="append", fixed_tasks=False)
+    append_partitions(_with_month(rows), path, key=MONTH, sort_keys=(MONTH, S.UPDATED), fixed_tasks=False)
 
 
 def rewrite_months(

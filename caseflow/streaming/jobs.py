@@ -33,7 +33,7 @@ from caseflow.plans import DEFAULT_AS_OF
 from caseflow.plans.feed_reports import CLEAN_SQL, LABEL_SQL
 from caseflow.plans.quality import DEFAULT_DAILY_ROOT, FILLED_COLUMNS_SQL
 from caseflow.session import new_work_dir
-from caseflow.sinks import fs
+from caseflow.sinks import fs, versions
 from caseflow.streaming.upsert import key_bucket, upsert
 
 
@@ -189,8 +189,8 @@ def stream_regional_totals(spark: SparkSession, tables_dir: str, paths: StreamPa
     return _read_store(spark, paths.output("regional"), REGIONAL_TOTAL_COLUMNS)
 
 
-def _read_store(spark: SparkSession, store: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(store).select(*columns)
+def _read_store(spark: SparkSession, store: str, columns: list[str], partition_col: str = "month") -> DataFrame:
+    return versions.read(spark, store, partition_col).select(*columns)
 
 
 def start_top_regions(stream: DataFrame, paths: StreamPaths, start: dt.date, end: dt.date, available_now: bool = True):
@@ -218,9 +218,8 @@ def stream_top_regions(
     paths = paths or StreamPaths(new_work_dir(spark, "stream-top"))
     start_top_regions(table_stream(spark, tables_dir, "case_reports"), paths, start, end)
     store = paths.output("label_totals")
-    if not fs.has_partitions(spark, store, "bucket"):
-        return spark.createDataFrame([], "region string, metric bigint")
-    totals = spark.read.parquet(store)
+    schema = T.StructType([T.StructField("region", T.StringType()), T.StructField("metric", T.LongType())])
+    totals = versions.read(spark, store, "bucket", schema=schema)
     return totals.orderBy(F.desc("metric"), F.asc("region")).limit(k).select("region", "metric")
 
 
@@ -228,12 +227,46 @@ def stream_top_regions(
 # Load lag per arrival day
 
 
+LAG_FIGURES = ["window_start", "loaded", "undated", "late", "max_lag_days"]
+
+COMPLETE_DAY_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("loaded", T.LongType()),
+        T.StructField("undated", T.LongType()),
+        T.StructField("late", T.LongType()),
+        T.StructField("max_lag_days", T.IntegerType()),
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("month", T.DateType()),
+    ]
+)
+
+
+def report_complete_days(spark: SparkSession, days_store: str, complete_store: str) -> None:
+    """Report every load day that a later one has followed, and report it anew when its figures have changed.
+
+    ``revision`` counts the reports of a day: 1 for the first, more for corrections.
+    What to report follows from the two stores alone, so a batch that is
+    replayed after a stop reports nothing twice and leaves nothing out.
+    """
+    days = versions.read(spark, days_store, "month")
+    newest = days.agg(F.max("window_start").alias("newest"))
+    told = versions.read(spark, complete_store, "month", schema=COMPLETE_DAY_SCHEMA).select(
+        F.col("window_start").alias("day"), F.struct(*LAG_FIGURES).alias("told"), "revision"
+    )
+    passed = days.join(F.broadcast(newest), F.col("window_start") < F.col("newest")).join(told, F.col("window_start") == F.col("day"), "left")
+    changed = passed.where(~F.struct(*LAG_FIGURES).eqNullSafe(F.col("told")))
+    revision = (F.coalesce("revision", F.lit(0)) + 1).cast("int").alias("revision")
+    upsert(changed.select(*LAG_FIGURES, revision, "month"), complete_store, ["window_start"], "month")
+
+
 def start_load_lag_windows(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Per UTC day of load_time: rows, undated rows, rows older than the
     lookback and the largest lag.
 
     Every row counts, however late it comes: there is no watermark, as the
-    state holds one row for each day of load_time.
+    state holds one row for each day of load_time. Days that load_time has moved past are
+    reported in the output ``complete`` (:func:`report_complete_days`).
     """
     rows = stream.where(F.col(S.LOAD_TIME).isNotNull()).withColumn("_lt", F.col(S.LOAD_TIME).cast("timestamp"))
     load_day = utc_day(S.LOAD_TIME)
@@ -255,11 +288,12 @@ def start_load_lag_windows(stream: DataFrame, paths: StreamPaths, available_now:
         )
         .withColumn("month", F.trunc(F.to_date("window_start"), "month"))
     )
-    writer = (
-        windows.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint("lag"))
-        .foreachBatch(_upsert_sink(paths.output("lag"), ["window_start"], "month"))
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, paths.output("lag"), ["window_start"], "month")
+        report_complete_days(batch.sparkSession, paths.output("lag"), paths.output("complete"))
+
+    writer = windows.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint("lag")).foreachBatch(write)
     return _run(writer, available_now)
 
 
@@ -267,7 +301,7 @@ def stream_load_lag_windows(spark: SparkSession, tables_dir: str, paths: StreamP
     """Rows loaded per UTC day and how many of them missed the refresh lookback."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-lag"))
     start_load_lag_windows(table_stream(spark, tables_dir, "case_reports"), paths)
-    return _read_store(spark, paths.output("lag"), ["window_start", "loaded", "undated", "late", "max_lag_days"])
+    return _read_store(spark, paths.output("lag"), LAG_FIGURES)
 
 
 # ----------------------------------------------------------------------------
@@ -363,7 +397,7 @@ def stream_partition_watch(spark: SparkSession, tables_dir: str, root: str = DEF
     """Per-date partition sizes of the daily folder, kept current from its listing."""
     paths = paths or StreamPaths(new_work_dir(spark, "stream-watch"))
     start_partition_watch(table_stream(spark, tables_dir, "daily_listing"), paths, root)
-    return _read_store(spark, paths.output("sizes"), ["updated", "files", "bytes", "last_modified"])
+    return _read_store(spark, paths.output("sizes"), ["updated", "files", "bytes", "last_modified"], "updated")
 
 
 # Reference SQL (DuckDB dialect): the final result once the whole table has been read.

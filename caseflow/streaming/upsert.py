@@ -4,7 +4,7 @@ A streaming aggregation in ``update`` mode emits, per micro-batch, the
 groups whose totals changed, each with its full current value from the
 state store. Writing such a batch is an upsert: in each partition the batch
 touches, rows with the batch's keys are replaced and all others kept. The
-partitions are rebuilt in staging and swapped in, so a batch replayed after
+partitions are rebuilt and published together, so a batch replayed after
 a restart writes the same content again (idempotent), and nothing is added
 twice.
 """
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.sinks import fs
+from caseflow.sinks import versions
 from caseflow.sinks.partitions import replace_partitions
 
 
@@ -33,13 +33,10 @@ def upsert(batch: DataFrame, store: str, keys: Sequence[str], partition_col: str
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if not touched:
             return
-        fs.undo_swaps(spark, store)
-        rows = batch
-        if fs.has_partitions(spark, store, partition_col):
-            current = spark.read.parquet(store).where(F.col(partition_col).isin(touched))
-            current = current.select(*batch.columns)
-            kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-            rows = kept.unionByName(batch)
+        names = {str(v) for v in touched}
+        current = versions.read(spark, store, partition_col, names.__contains__, batch.schema).select(*batch.columns)
+        kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
+        rows = kept.unionByName(batch)
         # A range shuffle on the folder key writes about one file per folder.
         replace_partitions(rows, store, key=partition_col, values=touched, sort_keys=(partition_col,), fixed_tasks=False)
     finally:

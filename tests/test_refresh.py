@@ -9,7 +9,7 @@ from caseflow import schema as S
 from caseflow.plans import refresh as RF
 from caseflow.plans.feed_reports import CLEAN_SQL
 from caseflow.plans.quality import FILLED_COLUMNS_SQL
-from caseflow.sinks import serving
+from caseflow.sinks import serving, versions
 from tests.oracle import assert_same, duck, rows_of
 
 START = dt.date(2021, 12, 28)
@@ -28,9 +28,9 @@ def test_daily_refresh_matches_sql_and_reruns(spark, sf001, workdir):
     sql = f"SELECT {FILLED_COLUMNS_SQL} FROM case_reports WHERE {CLEAN_SQL} AND updated >= DATE '2021-12-28'"
     assert_same(df, sf001, sql)
     assert df.schema == S.FEED_SCHEMA
-    first = sorted(os.listdir(root))
+    first = sorted(map(versions.value_of, versions.current(spark, root, "updated").folders))
     assert_same(RF.daily_clean_refresh(spark, sf001, daily_root=root), sf001, sql)
-    assert sorted(os.listdir(root)) == first
+    assert sorted(map(versions.value_of, versions.current(spark, root, "updated").folders)) == first
     for path in _files(root):
         t = pq.read_table(path).to_pylist()
         assert len(t) <= S.MAX_ROWS_PER_FILE
@@ -56,7 +56,8 @@ def test_daily_refresh_keeps_old_and_drops_stale(spark, workdir):
     refresh_daily(feed([(9, d), (5, d + dt.timedelta(1)), (6, d + dt.timedelta(3)), (7, d + dt.timedelta(400))]), root, d + dt.timedelta(1))
     got = sorted((r.id, r.updated) for r in read_daily(spark, root).collect())
     assert got == [(1, d), (5, d + dt.timedelta(1)), (6, d + dt.timedelta(3)), (7, d + dt.timedelta(400))]
-    assert not os.path.exists(os.path.join(root, f"updated={d + dt.timedelta(2)}"))
+    folders = versions.current(spark, root, "updated").folders
+    assert sorted(map(versions.value_of, folders)) == [str(day) for _, day in got]
     refresh_daily(feed([(9, d), (5, d + dt.timedelta(1)), (6, d + dt.timedelta(3)), (7, d + dt.timedelta(400))]), root, d + dt.timedelta(1))
     assert sorted((r.id, r.updated) for r in read_daily(spark, root).collect()) == got
 
@@ -66,8 +67,10 @@ def test_daily_partitions_are_pruned(spark, sf001, workdir):
 
     root = os.path.join(workdir, "daily")
     RF.daily_clean_refresh(spark, sf001, daily_root=root)
-    plan = read_daily(spark, root, START)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(updated" in plan and "2021-12-28" in plan
+    later = START + dt.timedelta(2)
+    days = lambda df: sorted({f.split("updated=")[1][:10] for f in df.inputFiles()})
+    assert days(read_daily(spark, root, later)) == [d for d in days(read_daily(spark, root)) if d >= str(later)]
+    assert days(read_daily(spark, root, later))[0] == str(later)
 
 
 REGIONAL_NEW_SQL = f"""

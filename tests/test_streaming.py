@@ -1,8 +1,11 @@
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
+from caseflow.sinks import versions
 from caseflow.streaming import jobs as J
 from tests.oracle import assert_same
 
@@ -71,7 +74,7 @@ def test_restart_resumes_without_double_counting(spark, sf0001, workdir, starter
     run()
     run()
     if name == "country":
-        out = spark.read.parquet(paths.output("country")).select(*reader)
+        out = versions.read(spark, paths.output("country"), "month").select(*reader)
         assert_same(out, sf0001, J.STREAM_COUNTRY_TOTALS_SQL)
     else:
         from caseflow import schema as S
@@ -119,3 +122,19 @@ def test_freshness_state_survives_restart(spark, sf001, workdir):
     log = spark.read.parquet(os.path.join(sf001, "feed_fetches.parquet"))
     batch = freshness_decisions(log, order=("fetch_id",), block=F.floor(F.col("fetch_id") / 256)).collect()
     assert got == {(r.fetch_id, r.remote_epoch, r.action, r.stamp_after) for r in batch}
+
+
+def test_complete_days_are_reported_and_corrected(spark, workdir):
+    # Made-up load times: the second file holds a late row of the first day, the third nothing new for it.
+    incoming, paths = os.path.join(workdir, "incoming"), J.StreamPaths(os.path.join(workdir, "job"))
+    schema = T.StructType([T.StructField("updated", T.DateType()), T.StructField("load_time", T.TimestampNTZType())])
+    at = lambda day, hour=5: dt.datetime(2021, 5, day, hour)
+    files = [[at(1), at(1), at(2)], [at(1, 23), at(3)], [at(3, 1), None]]
+    reports = []
+    for rows in files:
+        spark.createDataFrame([(dt.date(2021, 4, 20), t) for t in rows], schema).coalesce(1).write.mode("append").parquet(incoming)
+        J.start_load_lag_windows(spark.readStream.schema(schema).parquet(incoming), paths)
+        J.report_complete_days(spark, paths.output("lag"), paths.output("complete"))
+        found = versions.read(spark, paths.output("complete"), "month").select("window_start", "loaded", "revision").collect()
+        reports.append(sorted((r[0].day, r[1], r[2]) for r in found))
+    assert reports == [[(1, 2, 1)], [(1, 3, 2), (2, 1, 1)], [(1, 3, 2), (2, 1, 1)]]
