@@ -15,6 +15,7 @@ and return what the job stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -71,17 +72,20 @@ def refresh_daily(feed: DataFrame, daily_root: str, start: dt.date) -> dict[str,
         clean.unpersist()
 
 
-def read_daily(spark: SparkSession, daily_root: str, start: dt.date | None = None) -> DataFrame:
-    """The daily table (from ``start`` on, pruning older partitions), in feed column order."""
+def read_daily(spark: SparkSession, daily_root: str, start: dt.date | None = None, days: Iterable[dt.date] | None = None) -> DataFrame:
+    """The daily table in feed column order: all of it, from ``start`` on, or of the given ``days``.
+    Other partitions are not even listed."""
+    chosen = None if days is None else set(days)
+
     def wanted(value: str) -> bool:
         day = fs.date_value(value)
-        return start is None or (day is not None and day >= start)
+        return (start is None or (day is not None and day >= start)) and (chosen is None or day in chosen)
 
     df = versions.read(spark, daily_root, S.UPDATED, wanted, S.FEED_SCHEMA)
     return df.select([F.col(f.name).cast(f.dataType) for f in S.FEED_SCHEMA.fields])
 
 
-def _checked(rollup: DataFrame, violations_of, on_violation: str, report_path: str | None) -> DataFrame:
+def checked_rollup(rollup: DataFrame, violations_of, on_violation: str, report_path: str | None) -> DataFrame:
     """Cut lineage once, then report or refuse rows the serving table cannot hold."""
     shared_root(rollup.sparkSession)
     rollup = rollup.checkpoint()
@@ -108,7 +112,7 @@ def refresh_regional(
     and appends the affected rows to ``report_path``; ``"fail"`` refuses to
     write anything when a row breaks the contract.
     """
-    rollup = _checked(rollup_regional(clean_since_start), regional_violations, on_violation, report_path)
+    rollup = checked_rollup(rollup_regional(clean_since_start), regional_violations, on_violation, report_path)
     return serving.replace_range(spark, store, to_regional_serving(rollup), start, S.REGIONAL_SERVING_SCHEMA)
 
 
@@ -121,7 +125,7 @@ def refresh_country(
     report_path: str | None = None,
 ) -> dict[str, list[str]]:
     """Replace the country serving rows dated >= ``start`` with a new country rollup."""
-    rollup = _checked(rollup_country(clean_since_start), country_violations, on_violation, report_path)
+    rollup = checked_rollup(rollup_country(clean_since_start), country_violations, on_violation, report_path)
     return serving.replace_range(spark, store, to_country_serving(rollup), start, S.COUNTRY_SERVING_SCHEMA)
 
 
@@ -132,7 +136,7 @@ def rebuild_regional(spark: SparkSession, feed: DataFrame, daily_root: str, stor
     ``<store>-violations``. Returns the place rollup as it was before the cut.
     """
     replace_partitions(clean_feed(feed), daily_root)
-    rollup = _checked(rollup_regional(read_daily(spark, daily_root)), regional_violations, "cut", f"{store}-violations")
+    rollup = checked_rollup(rollup_regional(read_daily(spark, daily_root)), regional_violations, "cut", f"{store}-violations")
     serving.replace_range(spark, store, to_regional_serving(rollup), EARLIEST, S.REGIONAL_SERVING_SCHEMA)
     return rollup
 

@@ -5,6 +5,7 @@ from caseflow.sinks.partitions import append_partitions, replace_partitions, rep
 from caseflow.sinks.serving import (
     append_rows,
     read_store,
+    replace_dates,
     replace_range,
     rewrite_months,
     seed_store,
@@ -14,6 +15,7 @@ __all__ = [
     "append_partitions",
     "append_rows",
     "read_store",
+    "replace_dates",
     "replace_partitions",
     "replace_partitions_since",
     "replace_range",

@@ -110,6 +110,21 @@ def replace_range(
     )
 
 
+def replace_dates(
+    spark: SparkSession, path: str, new_rows: DataFrame, days: Iterable[dt.date], schema: T.StructType
+) -> dict[str, list[str]]:
+    """Put ``new_rows`` in place of every stored row of the given dates. Rows of other dates keep their ids."""
+    days = sorted(set(days))
+    if not days:
+        return {"replaced": [], "removed": []}
+    months = {_first_of_month(day) for day in days}
+    in_days = F.col(S.UPDATED).isin(days)
+    rows = _typed(with_fresh_ids(new_rows.where(in_days), next_id(spark, path)), schema)
+    stored = versions.read(spark, path, MONTH, lambda value: fs.date_value(value) in months, schema)
+    content = _with_month(_typed(stored, schema).where(~in_days).unionByName(rows))
+    return replace_partitions(content, path, key=MONTH, values=months, sort_keys=(MONTH, S.UPDATED), fixed_tasks=False)
+
+
 def append_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: T.StructType) -> None:
     """Append ``new_rows`` under fresh ids, deleting nothing."""
     rows = _typed(with_fresh_ids(new_rows, next_id(spark, path)), schema)
