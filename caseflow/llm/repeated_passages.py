@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.llm import bloom
-from caseflow.llm.components import WorkTables
+from caseflow.llm.work_tables import WorkTables
 from caseflow.llm.features import mix, ramp, span_hashes
 from caseflow.sources.tables import read_table
 
