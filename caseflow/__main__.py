@@ -2,10 +2,12 @@
 
     python -m caseflow --source SNAPSHOT --daily-root DIR \
         [--regional-store DIR] [--country-store DIR] [--landing DIR --state DIR] \
-        [--quarantine-root DIR] [--start YYYY-MM-DD | --as-of YYYY-MM-DD] [--job daily --job regional ...]
+        [--database-url jdbc:... --database-user NAME] [--quarantine-root DIR] [--start YYYY-MM-DD | --as-of YYYY-MM-DD] [--job daily --job regional ...]
 
 Without ``--start`` the refresh starts three days before ``--as-of`` (default
-today, UTC). Every setting is checked before any work starts.
+today, UTC). Every setting is checked before any work starts. With a database
+URL, the serving tables are in that database instead of two folders; its
+password is read from the environment variable CASEFLOW_DATABASE_PASSWORD.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import json
+import os
 
 from caseflow.plans.refresh import JOBS, RefreshConfig, run_refresh
 from caseflow.session import local_session
+from caseflow.sources.jdbc import Database
 
 
 def parse_args(argv=None) -> argparse.Namespace:
@@ -24,6 +28,9 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--daily-root")
     p.add_argument("--regional-store")
     p.add_argument("--country-store")
+    p.add_argument("--database-url")
+    p.add_argument("--database-user", default="")
+    p.add_argument("--database-driver", help="class name, where the driver does not register itself")
     p.add_argument("--landing")
     p.add_argument("--state")
     p.add_argument("--quarantine-root")
@@ -36,6 +43,13 @@ def parse_args(argv=None) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
+def database_of(args: argparse.Namespace) -> Database | None:
+    if not args.database_url:
+        return None
+    settings = {"user": args.database_user, "password": os.environ.get("CASEFLOW_DATABASE_PASSWORD"), "driver": args.database_driver}
+    return Database(args.database_url, {k: v for k, v in settings.items() if v})
+
+
 def main(argv=None) -> dict:
     args = parse_args(argv)
     jobs = tuple(args.jobs or JOBS)
@@ -48,6 +62,7 @@ def main(argv=None) -> dict:
         state=args.state,
         quarantine_root=args.quarantine_root,
         on_violation=args.on_violation,
+        database=database_of(args),
     )
     config.validate(jobs)
     start = args.start or args.as_of - dt.timedelta(days=args.lookback_days)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caseflow import schema as S
 from caseflow.functions.bands import severity_band
 from caseflow.functions.names import accent_fold, fold_accents_key
-from caseflow.operators.cleaning import filter_time_range
+from caseflow.operators.cleaning import filter_country, filter_time_range
 
 
 def _collated(df: DataFrame, col: str, collation: str | None) -> DataFrame:
@@ -102,7 +102,7 @@ def country_trend(
     """
     return (
         _collated(by_country.transform(filter_time_range, start, end), "country", collation)
-        .where(F.col("country") == F.lit(country))
+        .transform(filter_country, country)
         .select(F.col(S.UPDATED).alias("time"), F.col(metric).cast("bigint").alias("metric"))
         .orderBy("time")
     )

@@ -135,11 +135,17 @@ def country_violations(rollup: DataFrame) -> DataFrame:
 
 def conform_serving_schema(rollup: DataFrame, table: str = "regional") -> DataFrame:
     """Every rollup row in the serving table's stored form, with ``violations``:
-    the rules the row broke before it was cut and clamped ('' when none)."""
+    the rules the row broke before it was cut and clamped ('' when none).
+
+    The serving tables take no nulls, so each missing value is a violation
+    too (``null:<column>``). Coordinates are rounded to the six decimals that the table keeps.
+    """
     if table == "regional":
-        rules, stored = _regional_rules(), to_regional_serving
+        rules, stored, schema = _regional_rules(), to_regional_serving, S.REGIONAL_SERVING_SCHEMA
+        rollup = rollup.withColumns({c: F.round(c, 6) for c in (S.LATITUDE, S.LONGITUDE)})
     elif table == "country":
-        rules, stored = _country_rules(), to_country_serving
+        rules, stored, schema = _country_rules(), to_country_serving, S.COUNTRY_SERVING_SCHEMA
     else:
         raise ValueError(f"unknown serving table {table!r}")
-    return stored(rollup.withColumn("violations", _violations(rules)), keep=("violations",))
+    missing = [(f"null:{c}", F.col(c).isNull()) for c in schema.fieldNames() if c != S.ID]
+    return stored(rollup.withColumn("violations", _violations([*missing, *rules])), keep=("violations",))

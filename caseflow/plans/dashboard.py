@@ -8,16 +8,53 @@ country lines and the country selector, plus the stored map-builder queries
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow import schema as S
 from caseflow.operators import reports as R
 from caseflow.operators.cleaning import dashboard_range, filter_time_range
 from caseflow.plans import DEFAULT_AS_OF, DEFAULT_COUNTRY
+from caseflow.sources.jdbc import Database, scan_jdbc
 from caseflow.sources.tables import read_table
 
 
+PANEL_COLUMNS = {"panel": "string", "time": "date", "label": "string", "latitude": "double", "longitude": "double", "metric": "bigint"}
+
+
+def panels(regional: DataFrame, by_country: DataFrame, as_of: dt.date = DEFAULT_AS_OF, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """All seven panels as one table, from the serving tables wherever they are stored.
+
+    One row per panel row: ``panel, time, label, latitude, longitude, metric``. ``label`` is the
+    region, or the country in the lines and the selector; columns that a panel lacks are null.
+    """
+    start, end = dashboard_range(as_of, None, None)
+    found = {"countries": R.country_list(by_country).withColumnRenamed("country", "label")}
+    for name, metric in (("confirmed", "confirmed"), ("death", "death")):
+        found[f"map_{name}"] = R.map_points(regional, metric, start, end).withColumnRenamed("region", "label")
+        found[f"top_{name}"] = R.top_regions(regional, metric, start, end).withColumnRenamed("region", "label")
+        found[f"trend_{name}"] = R.country_trend(by_country, country, metric, start, end).withColumn("label", F.lit(country))
+    shaped = []
+    for name, rows in found.items():
+        rows = rows.withColumn("panel", F.lit(name))
+        shaped.append(rows.select(*((F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in PANEL_COLUMNS.items())))
+    return reduce(DataFrame.union, shaped)
+
+
+def dashboard_panels(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Everything the dashboard shows on one day, in one table."""
+    return panels(_regional(spark, tables_dir), _country(spark, tables_dir), as_of, country)
+
+
+def database_panels(spark: SparkSession, database: Database, as_of: dt.date = DEFAULT_AS_OF, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """All seven panels, answered from the serving tables in a SQL database."""
+    database.validate()
+    regional = scan_jdbc(spark, database, database.regional_table, dashboard_range(as_of, None, None))
+    return panels(regional, scan_jdbc(spark, database, database.country_table), as_of, country)
+
+
 def _regional(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "regional_based")
 

@@ -42,6 +42,7 @@ from caseflow.sinks import fs, serving, versions
 from caseflow.sinks.partitions import append_partitions, replace_partitions, write_partitioned, write_tasks
 from caseflow.sinks.quarantine import write_quarantine
 from caseflow.sources.freshness import ingest_if_modified
+from caseflow.sources.jdbc import Database, replace_jdbc_since
 from caseflow.sources.tables import read_table
 
 
@@ -98,35 +99,45 @@ def checked_rollup(rollup: DataFrame, violations_of, on_violation: str, report_p
     return rollup
 
 
+def _replace_range(spark: SparkSession, target: str | Database, table: str, rows: DataFrame, start: dt.date, schema) -> dict[str, list[str]]:
+    if isinstance(target, Database):
+        name = {"regional": target.regional_table, "country": target.country_table}[table]
+        replace_jdbc_since(rows, target, name, start)
+        return {"replaced": [f">={start}"], "removed": []}
+    return serving.replace_range(spark, target, rows, start, schema)
+
+
 def refresh_regional(
     spark: SparkSession,
     clean_since_start: DataFrame,
-    store: str,
+    store: str | Database,
     start: dt.date,
     on_violation: str = "cut",
     report_path: str | None = None,
 ) -> dict[str, list[str]]:
     """Replace the regional serving rows dated >= ``start`` with a new place rollup.
 
+    ``store`` is the folder of a Parquet store, or a database that holds the table.
+
     ``on_violation="cut"`` stores over-long labels cut and counts clamped
     and appends the affected rows to ``report_path``; ``"fail"`` refuses to
     write anything when a row breaks the contract.
     """
     rollup = checked_rollup(rollup_regional(clean_since_start), regional_violations, on_violation, report_path)
-    return serving.replace_range(spark, store, to_regional_serving(rollup), start, S.REGIONAL_SERVING_SCHEMA)
+    return _replace_range(spark, store, "regional", to_regional_serving(rollup), start, S.REGIONAL_SERVING_SCHEMA)
 
 
 def refresh_country(
     spark: SparkSession,
     clean_since_start: DataFrame,
-    store: str,
+    store: str | Database,
     start: dt.date,
     on_violation: str = "cut",
     report_path: str | None = None,
 ) -> dict[str, list[str]]:
     """Replace the country serving rows dated >= ``start`` with a new country rollup."""
     rollup = checked_rollup(rollup_country(clean_since_start), country_violations, on_violation, report_path)
-    return serving.replace_range(spark, store, to_country_serving(rollup), start, S.COUNTRY_SERVING_SCHEMA)
+    return _replace_range(spark, store, "country", to_country_serving(rollup), start, S.COUNTRY_SERVING_SCHEMA)
 
 
 def rebuild_regional(spark: SparkSession, feed: DataFrame, daily_root: str, store: str) -> DataFrame:
@@ -161,6 +172,16 @@ class RefreshConfig:
     #: What to do with rows that a serving table cannot hold: "fail" refuses the
     #: load, "cut" stores them shortened and lists them in ``<store>-violations``.
     on_violation: str = "fail"
+    #: A SQL database that holds the serving tables, in place of the two stores.
+    database: Database | None = None
+
+    def serving_target(self, table: str) -> str | Database | None:
+        return self.database or {"regional": self.regional_store, "country": self.country_store}[table]
+
+    def violations_path(self, table: str) -> str:
+        """Where rows are listed that the serving table could only take cut or capped."""
+        target = self.serving_target(table)
+        return f"{target}-violations" if isinstance(target, str) else f"{self.daily_root}-violations/{table}"
 
     def validate(self, jobs: tuple[str, ...]) -> None:
         unknown = [j for j in jobs if j not in JOBS]
@@ -170,10 +191,13 @@ class RefreshConfig:
             raise ValueError("on_violation must be fail or cut")
         if not self.daily_root:
             raise ValueError("an output path for the daily table is required")
-        if "regional" in jobs and not self.regional_store:
-            raise ValueError("the regional serving table location is required")
-        if "country" in jobs and not self.country_store:
-            raise ValueError("the country serving table location is required")
+        for table in ("regional", "country"):
+            if table in jobs and not self.serving_target(table):
+                raise ValueError(f"the {table} serving table location is required")
+        if self.database is not None:
+            if self.regional_store or self.country_store:
+                raise ValueError("the serving tables are either in stores or in a database")
+            self.database.validate()
 
 
 def run_refresh(spark: SparkSession, config: RefreshConfig, start: dt.date, jobs: tuple[str, ...] = JOBS) -> dict:
@@ -203,11 +227,11 @@ def run_refresh(spark: SparkSession, config: RefreshConfig, start: dt.date, jobs
     steps = {}
     if "regional" in jobs:
         steps["regional"] = lambda: refresh_regional(
-            spark, clean, config.regional_store, start, on_violation=config.on_violation, report_path=f"{config.regional_store}-violations"
+            spark, clean, config.serving_target("regional"), start, on_violation=config.on_violation, report_path=config.violations_path("regional")
         )
     if "country" in jobs:
         steps["country"] = lambda: refresh_country(
-            spark, clean, config.country_store, start, on_violation=config.on_violation, report_path=f"{config.country_store}-violations"
+            spark, clean, config.serving_target("country"), start, on_violation=config.on_violation, report_path=config.violations_path("country")
         )
     out.update(_run_side_by_side(steps))
     return out

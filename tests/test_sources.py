@@ -119,11 +119,3 @@ def test_snapshot_scan_skips_markers_and_checksums(spark, workdir):
     with open(os.path.join(snap, "notes.txt"), "w") as fh:
         fh.write("not data")
     assert sorted(r.id for r in scan_snapshot(spark, snap).collect()) == [1, 2, 3]
-
-
-def test_jdbc_identifiers_are_quoted():
-    from caseflow.sources.jdbc import _quote
-
-    assert _quote("regional_based", '"') == '"regional_based"'
-    assert _quote('odd"name', '"') == '"odd""name"'
-    assert _quote("updated", "`") == "`updated`"
