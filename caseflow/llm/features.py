@@ -1,9 +1,9 @@
 """Vectorised text features for Arrow batches: word hashes, shingle sets and
 MinHash signatures.
 
-A word is a run of ASCII letters and digits and of characters beyond ASCII,
-after lower-casing. A text with fewer words than a shingle takes forms one
-shingle of all its words; a text without words has none.
+A word is a run of letters and digits after lower-casing; in scripts that put no
+blanks between words, each character is one. A text with fewer words than a shingle takes
+forms one shingle of all its words; a text without words has none.
 """
 
 from __future__ import annotations
@@ -29,6 +29,39 @@ for _first, _last in ((48, 57), (65, 90), (97, 122), (128, 255)):
     _IN_WORD[_first : _last + 1] = True
 
 
+#: Ranges of code points beyond ASCII that are no letters: signs, punctuation, symbols and pictures.
+SIGNS = ((0x80, 0xA9), (0xAB, 0xB4), (0xB6, 0xB9), (0xBB, 0xBF), (0x2000, 0x2BFF), (0x2E00, 0x2FFF), (0x3000, 0x3004), (0x3008, 0x3020), (0xFE10, 0xFE6F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0x1F000, 0x1FAFF))
+#: Ranges of scripts without blanks: Thai, Lao, Myanmar, Khmer, and those of Chinese and Japanese.
+UNSPACED = ((0xE01, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3021, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+#: By lead byte, the bytes of a character in UTF-8.
+_WIDTH = np.select([np.arange(256) >= 0xF0, np.arange(256) >= 0xE0, np.arange(256) >= 0xC0], [4, 3, 2], 1)
+
+
+def _in_ranges(points: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    """Which code points lie in one of the ranges, which are in order."""
+    return np.searchsorted([a for a, _ in ranges], points, "right") > np.searchsorted([b for _, b in ranges], points, "left")
+
+
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of lower-case UTF-8 text begin and end. The text must end in a blank."""
+    inside, begins = _IN_WORD[data], np.zeros(len(data), bool)
+    lead = np.flatnonzero(data >= 0xC0)
+    # A character cut off at the end of the data has no whole code point.
+    lead = lead[lead + _WIDTH[data[lead]] < len(data)]
+    if len(lead):
+        width = _WIDTH[data[lead]]
+        point = (data[lead] & (0x7F >> width)).astype(np.int64)
+        for k in (1, 2, 3):
+            point = np.where(width > k, point << 6 | data[np.minimum(lead + k, len(data) - 1)] & 0x3F, point)
+        sign, alone = _in_ranges(point, SIGNS), _in_ranges(point, UNSPACED)
+        for k in range(4):
+            inside[lead[sign & (width > k)] + k] = False
+        begins[lead[alone]] = True
+        begins[lead[alone] + width[alone]] = True
+    before = np.concatenate(([False], inside[:-1]))
+    return np.flatnonzero(inside & (~before | begins)), np.flatnonzero(before & (~inside | begins))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -83,11 +116,7 @@ def chunks(texts: list[str | None]) -> Iterator[tuple[int, int, list[bytes]]]:
 
 def words(encoded: list[bytes]) -> Words:
     data = np.frombuffer(b" ".join(encoded) + b" ", np.uint8)
-    inside = _IN_WORD[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    if len(inside) and inside[0]:
-        edges = np.concatenate(([0], edges))
-    start, end = edges[0::2], edges[1::2]
+    start, end = word_edges(data)
     text_end = np.cumsum([len(x) + 1 for x in encoded])
     last = np.searchsorted(start, text_end)
     first = np.concatenate(([0], last[:-1])).astype(last.dtype)

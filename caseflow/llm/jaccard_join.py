@@ -27,7 +27,7 @@ TOLERANCE = 0.001
 #: At the threshold, twenty bands of five values miss one pair in two thousand.
 BANDS, ROWS = 20, 5
 
-_has_words = "[0-9A-Za-z]|[^\\x00-\\x7F]"
+_has_words = "[0-9A-Za-z]|[^\\x00-\\x7F" + "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in features.SIGNS) + "]"
 
 
 def text_key(text: Column) -> Column:

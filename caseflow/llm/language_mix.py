@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import features
+from caseflow.llm.work_tables import unused_name
 from caseflow.sources.tables import read_table
 
 #: Characters (bytes of UTF-8) of an n-gram, and buckets that n-grams are hashed to.
@@ -77,6 +78,11 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "bucket": used, "n": seen[used]})
 
 
+def _lettered(text: Column) -> Column:
+    """The text with blanks for signs beyond ASCII; null if no letter of any script is in it."""
+    return F.when(text.rlike(r"\p{L}"), F.regexp_replace(text, r"[^\p{L}\p{M}\x00-\x7F]+", " "))
+
+
 def _most_of_each(counts: list[int], most: int) -> float:
     """How many documents each language may have so that all together have ``most``, if small ones keep all."""
     left = float(most)
@@ -90,12 +96,12 @@ def _most_of_each(counts: list[int], most: int) -> float:
 def fit(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Languages and a table (buckets, languages + 1) of log likelihoods; the last column is for no language.
 
-    Learns from ``labelled(text, lang)`` rows with both values, all of them or
+    Learns from ``labelled(text, lang)`` rows with a lang and a letter in the text, all of them or
     about ``most``, chosen by a hash of the text. Only large languages are
     thinned out, so that a rare one is learned in a corpus of any size. The table
     takes 64 thousand numbers per language, whatever the size of the corpus.
     """
-    labelled = labelled.where("text is not null and lang is not null")
+    labelled = labelled.select(_lettered(F.col("text")).alias("text"), "lang").where("text is not null and lang is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     each = _most_of_each(list(sizes.values()), most)
     shares = labelled.sparkSession.createDataFrame([(lang, min(1.0, each / n)) for lang, n in sizes.items()], "lang string, _share double")
@@ -181,7 +187,10 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
         return pd.DataFrame(rows, columns=["lang_pred", "score", "languages", "accepted"])
 
     names = ["lang_pred", "score", "languages", "accepted"]
-    return docs.drop(*names).withColumn("_guess", guess("text")).select("*", *(F.col(f"_guess.{n}").alias(n) for n in names)).drop("_guess")
+    docs = docs.drop(*names)
+    held_in = unused_name(docs, "guess")
+    found = docs.withColumn(held_in, guess(_lettered(F.col("text"))))
+    return found.select("*", *(F.col(held_in)[n].alias(n) for n in names)).drop(held_in)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -42,21 +42,17 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
 
 
-def record_head(page_id: int | None, url: str | None, refers_to: int | None, revisit: bool, payload_bytes: int, digest: str) -> tuple[bytes, bytes]:
+def record_head(page_id: str | None, url: str | None, refers_to: str | None, revisit: bool, payload_bytes: int, digest: str) -> tuple[bytes, bytes]:
     """The WARC header and the HTTP header of a page. A revisit ends after them."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
     address = re.sub(r"\s", "%20", url or "about:blank")
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:x-page:{_number(page_id)}>", f"WARC-Target-URI: {address}", f"WARC-Payload-Digest: sha1:{digest}"]
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:x-page:{page_id or ''}>", f"WARC-Target-URI: {address}", f"WARC-Payload-Digest: sha1:{digest}"]
     if revisit:
-        lines += [f"WARC-Refers-To: <urn:x-page:{_number(refers_to)}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        lines += [f"WARC-Refers-To: <urn:x-page:{refers_to or ''}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + (0 if revisit else payload_bytes)}"]
     return ("\r\n".join(lines) + "\r\n\r\n").encode("utf-8", "replace"), http
 
 
-def _number(page_id: int | None) -> str:
-    return "" if page_id is None or pd.isna(page_id) else str(int(page_id))
-
-
 def headers(block: bytes) -> dict[str, str]:
     """Header fields by lower-case name; the first line is left out."""
     pairs = (line.partition(":") for line in block.decode("utf-8", "replace").split("\r\n")[1:])
@@ -103,7 +99,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 out.write(packer.flush())
             yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [records]})
 
-    return pages.select("page_id", "url", "html", "digest", "payload_bytes", "revisit", "response_id").mapInPandas(write, _ARCHIVES)
+    # Ids go as text: pandas keeps integers beside nulls as floats, which round large ones.
+    ids = [F.col(k).cast("string").alias(k) for k in ("page_id", "response_id")]
+    return pages.select("url", "html", "digest", "payload_bytes", "revisit", *ids).mapInPandas(write, _ARCHIVES)
 
 
 class Inflated:
@@ -228,8 +226,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         size = int(http["content-length"]) if revisit else len(payload)
                         digest = fields["warc-payload-digest"].removeprefix("sha1:") if revisit else sha1(payload).hexdigest()
                         rows.append((_page(fields["warc-record-id"]), size, digest, fields["warc-type"], _page(fields.get("warc-refers-to", ""))))
-                frame = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
-                yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+                names = [c.split()[0] for c in schema.split(", ")]
+                columns = dict(zip(names, zip(*rows))) if rows else {name: [] for name in names}
+                yield pd.DataFrame({k: pd.array(v, "Int64") if k in ("page_id", "refers_to") else v for k, v in columns.items()})
 
     return archives.select("path").mapInPandas(read, schema)
 

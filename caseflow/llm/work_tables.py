@@ -9,6 +9,14 @@ from caseflow.session import new_work_dir
 from caseflow.sinks import fs
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a passing column that no column of df has, in whatever case."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Like ``cut_lineage``, as a Parquet table, which takes less room than a checkpoint where rows hold arrays."""
     path = new_work_dir(df.sparkSession, purpose)
