@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm import bloom
+from caseflow.operators.graphs import cut_lineage
 from caseflow.session import new_work_dir
 from caseflow.sinks import fs
 from caseflow.sources.tables import read_table
@@ -87,9 +89,10 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
         blobs = blobs.join(seen, "blob", "left").withColumn("todo", F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>")))).where(F.size("todo") > 0)
     else:
         blobs = blobs.withColumn("todo", wanted)
-    # One path per unseen text brings the text; the small side is hashed, so texts are not sorted.
-    one = blobs.select(F.col("blob").alias("_blob"), F.col("path").alias("_path"), "todo").hint("shuffle_hash")
-    texts = keyed.join(one, (F.col("blob") == F.col("_blob")) & F.col("path").eqNullSafe(F.col("_path")))
+    # One path per unseen text brings the text. Known texts are stopped before the shuffle, all of them where
+    # nothing is new; the small side is hashed, so texts are not sorted.
+    one = cut_lineage(blobs.select("blob", F.col("path").alias("first_path"), "todo")).hint("shuffle_hash")
+    texts = bloom.join_few(keyed, one, "blob").where(F.col("path").eqNullSafe(F.col("first_path")))
     found = F.concat(*(F.when(F.array_contains("todo", r.key), rule_spans(F.col("text"), r, k)).otherwise(F.array().cast(_SPANS)) for k, r in enumerate(rules)))
     texts.select("blob", F.col("todo").alias("rules"), found.alias("spans")).write.mode("append").parquet(ledger)
 

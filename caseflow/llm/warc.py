@@ -21,6 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm import bloom
 from caseflow.operators.graphs import cut_lineage
 from caseflow.session import new_work_dir
 from caseflow.sources.tables import read_table
@@ -60,7 +61,7 @@ def headers(block: bytes) -> dict[str, str]:
 
 
 def choose_revisits(pages: DataFrame) -> DataFrame:
-    """Add ``digest``, ``payload_bytes`` and ``response_id`` to ``pages(page_id, html)``.
+    """Add ``digest``, ``payload_bytes``, ``revisit`` and ``response_id`` to ``pages(page_id, html)``.
 
     response_id is the page whose record holds the payload, null where the
     page's own record does. Of equal payloads from REVISIT_FROM bytes on, the
@@ -68,11 +69,15 @@ def choose_revisits(pages: DataFrame) -> DataFrame:
     payload counts as empty.
     """
     sized = pages.withColumn("html", F.coalesce("html", F.lit(""))).withColumns({"digest": F.sha1("html"), "payload_bytes": F.octet_length("html").cast("long")})
-    large = sized.where(F.col("payload_bytes") >= REVISIT_FROM).groupBy(F.col("digest").alias("_digest"))
-    shared = large.agg(F.max("page_id").alias("_largest"), F.count("*").alias("_n")).where("_n > 1").drop("_n").hint("shuffle_hash")
-    found = sized.join(shared, F.col("digest") == F.col("_digest"), "left")
-    own = F.col("_digest").isNull() | F.col("page_id").eqNullSafe(F.col("_largest"))
-    return found.withColumns({"revisit": ~own, "response_id": F.when(~own, F.col("_largest"))}).drop("_digest", "_largest")
+    large = sized.where(F.col("payload_bytes") >= REVISIT_FROM).groupBy(F.col("digest").alias("of"))
+    shared = cut_lineage(large.agg(F.max("page_id").alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Only pages whose digest may be a shared one are shuffled; the others keep their place.
+    slots = bloom.slots_for(shared.count())
+    rows = bloom.test(sized.select(F.struct("*").alias("page"), "digest"), "digest", bloom.bitmaps(bloom.key_slots(shared, "of", slots)), slots, "maybe")
+    alone = rows.where("not maybe").select("page.*", F.lit(False).alias("revisit"), F.lit(None).cast(shared.schema["largest"].dataType).alias("response_id"))
+    own = F.col("of").isNull() | F.col("page.page_id").eqNullSafe(F.col("largest"))
+    again = rows.where("maybe").join(shared.hint("shuffle_hash"), F.col("digest") == F.col("of"), "left")
+    return alone.union(again.select("page.*", (~own).alias("revisit"), F.when(~own, F.col("largest")).alias("response_id")))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
