@@ -230,16 +230,6 @@ def serving_duplicates(regional: DataFrame) -> DataFrame:
     )
 
 
-def keep_first_load(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row (the smallest id) of each set of rows equal in ``keys``.
-
-    An anti-join against the rows that have a smaller twin, so no window
-    gathers a set into one task.
-    """
-    firsts = df.groupBy(*keys).agg(F.min(S.ID).alias("_first"))
-    return df.join(firsts, [df[k].eqNullSafe(firsts[k]) for k in keys] + [df[S.ID] == firsts["_first"]], "left_semi")
-
-
 def tables_consistency(regional: DataFrame, by_country: DataFrame) -> DataFrame:
     """Per date, the two serving tables' totals side by side."""
     r = regional.groupBy(S.UPDATED).agg(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from caseflow import schema as S
 from caseflow.operators.cleaning import clean_feed, filter_on_date, filter_since
-from caseflow.operators.quality import keep_first_load
+from caseflow.operators.graphs import cut_lineage
 from caseflow.operators.rollups import (
     country_violations,
     regional_violations,
@@ -41,7 +41,7 @@ from caseflow.session import new_work_dir, shared_root
 from caseflow.sinks import fs, serving, versions
 from caseflow.sinks.partitions import append_partitions, replace_partitions, write_partitioned, write_tasks
 from caseflow.sinks.quarantine import write_quarantine
-from caseflow.sources.freshness import ingest_if_modified
+from caseflow.sources.freshness import check_source, ingest_if_modified, write_stamp
 from caseflow.sources.jdbc import Database, replace_jdbc_since
 from caseflow.sources.tables import read_table
 
@@ -205,7 +205,8 @@ def run_refresh(spark: SparkSession, config: RefreshConfig, start: dt.date, jobs
 
     Every setting is checked before any work. The snapshot is copied to the
     landing folder only when it is strictly newer than the stored stamp; the
-    later jobs run either way, reading the landed copy. The rollups read only
+    later jobs run either way, reading the landed copy. Without a landing folder the snapshot is read
+    in place, and the stamp advances once all jobs have succeeded. The rollups read only
     the daily partitions from ``start`` on.
     """
     config.validate(jobs)
@@ -214,6 +215,8 @@ def run_refresh(spark: SparkSession, config: RefreshConfig, start: dt.date, jobs
     if config.landing and config.state:
         fetched = ingest_if_modified(spark, config.source, config.landing, config.state)
         source = fetched["landed"] or config.source
+    elif config.state:
+        fetched = check_source(spark, config.source, config.state)
     feed = spark.read.parquet(source)
     out = {"ingest": fetched}
     if "daily" in jobs:
@@ -234,6 +237,8 @@ def run_refresh(spark: SparkSession, config: RefreshConfig, start: dt.date, jobs
             spark, clean, config.serving_target("country"), start, on_violation=config.on_violation, report_path=config.violations_path("country")
         )
     out.update(_run_side_by_side(steps))
+    if config.state and fetched["stamp_after"] > fetched["stamp_before"] and not config.landing:
+        write_stamp(spark, config.state, fetched["stamp_after"])
     return out
 
 
@@ -349,7 +354,6 @@ def _refresh_tables(spark: SparkSession, tables_dir: str, start: dt.date) -> Ref
         daily_root=f"{work}/daily",
         regional_store=f"{work}/regional_based",
         country_store=f"{work}/country_based",
-        landing=f"{work}/landing",
         state=f"{work}/state",
     )
     _run_side_by_side(
@@ -388,13 +392,19 @@ def day_rollups_append(spark: SparkSession, tables_dir: str, day: dt.date = DEFA
 
 
 def compact_daily(spark: SparkSession, daily_root: str) -> dict[str, list[str]]:
-    """Rewrite every partition into sorted files of at most 262,144 rows.
+    """Rewrite partitions that several loads or other tools left in pieces into sorted files of at most 262,144 rows.
 
-    Each partition's new files are complete before its old folder goes.
+    A partition that one sorted write of this library stored is as it should be and stays.
+    The old files of a partition count until its new ones are complete.
     """
-    folders = versions.current(spark, daily_root, S.UPDATED).folders
-    values = [d for d in (fs.date_value(versions.value_of(f)) for f in folders) if d]
-    return replace_partitions(read_daily(spark, daily_root), daily_root, values=values)
+    pieces: dict[str, list[str]] = {}
+    for folder in versions.current(spark, daily_root, S.UPDATED).folders:
+        pieces.setdefault(versions.value_of(folder), []).append(folder)
+    loose = [value for value, folders in pieces.items() if len(folders) > 1 or not folders[0].startswith(versions.LOAD)]
+    days = [day for day in map(fs.date_value, loose) if day]
+    if not days:
+        return {"replaced": [], "removed": []}
+    return replace_partitions(read_daily(spark, daily_root, days=days), daily_root, values=days)
 
 
 def daily_file_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,21 +420,13 @@ def daily_file_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_store(spark: SparkSession, store: str, schema, keys: list[str]) -> dict[str, list[str]]:
     """Keep the first-loaded row of each set of identical loads, rewriting only
-    the months that hold duplicates."""
-    table = serving.read_store(spark, store, schema)
-    months = [
-        r[0]
-        for r in table.groupBy(*keys)
-        .count()
-        .where(F.col("count") > 1)
-        .select(serving.month_of().alias("m"))
-        .distinct()
-        .collect()
-    ]
+    the months that hold duplicates. ``keys`` are all columns but the id."""
+    loads = serving.read_store(spark, store, schema).groupBy(*keys).agg(F.min(S.ID).alias(S.ID), F.count("*").alias("loads"))
+    kept = cut_lineage(loads)
+    months = [r[0] for r in kept.where("loads > 1").select(serving.month_of().alias("m")).distinct().collect()]
     if not months:
         return {"replaced": [], "removed": []}
-    affected = table.where(serving.month_of().isin(months))
-    return serving.rewrite_months(spark, store, keep_first_load(affected, keys), months, schema)
+    return serving.rewrite_months(spark, store, kept.where(serving.month_of().isin(months)), months, schema)
 
 
 def serving_dedupe_regional(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,13 @@ def source_epoch(spark: SparkSession, source: str) -> int | None:
     return fs.newest_modification(spark, source, ".parquet")
 
 
+def check_source(spark: SparkSession, source: str, state: str) -> dict:
+    """Decide whether a snapshot that is read in place is strictly newer than the stamp. Nothing is copied or stored."""
+    before, remote = read_stamp(spark, state), source_epoch(spark, source)
+    action = "error" if remote is None else "load" if remote > before else "skip"
+    return {"action": action, "stamp_before": before, "stamp_after": max(before, remote or 0), "landed": None}
+
+
 def ingest_if_modified(spark: SparkSession, source: str, landing: str, state: str) -> dict:
     """Copy the whole snapshot under ``landing`` if it is strictly newer than the stamp.
 

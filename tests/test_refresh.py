@@ -9,7 +9,7 @@ from caseflow import schema as S
 from caseflow.plans import refresh as RF
 from caseflow.plans.feed_reports import CLEAN_SQL
 from caseflow.plans.quality import FILLED_COLUMNS_SQL
-from caseflow.sinks import serving, versions
+from caseflow.sinks import partitions, serving, versions
 from tests.oracle import assert_same, duck, rows_of
 
 START = dt.date(2021, 12, 28)
@@ -231,3 +231,26 @@ def test_full_rebuild_replaces_both_tables(spark, sf0001, workdir):
     stored = serving.read_store(spark, store, S.REGIONAL_SERVING_SCHEMA)
     sums = [F.count("*"), F.sum("confirmed"), F.sum("death")]
     assert stored.agg(*sums).first() == rollup.agg(*sums).first()
+
+
+def test_a_snapshot_is_read_in_place_and_stamped_after_success(spark, sf0001, workdir, monkeypatch):
+    source = f"{workdir}/snapshot"
+    spark.read.parquet(f"{sf0001}/case_reports.parquet").limit(100).write.parquet(source)
+    config = RF.RefreshConfig(source=source, daily_root=f"{workdir}/daily", state=f"{workdir}/state")
+    with monkeypatch.context() as broken:
+        broken.setattr(RF, "refresh_daily", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            RF.run_refresh(spark, config, START, ("daily",))
+    assert [RF.run_refresh(spark, config, START, ("daily",))["ingest"]["action"] for _ in range(2)] == ["load", "skip"]
+    assert not os.path.exists(f"{workdir}/landing")
+
+
+def test_compaction_leaves_compact_partitions_alone(spark, workdir):
+    # Made-up reports of two days, the second loaded twice.
+    day = [START, START + dt.timedelta(1)]
+    feed = spark.createDataFrame([(i, day[i], None, 1, None, 1, None, None, None, None, None, None, "A", None, None, None, None) for i in (0, 1)], S.FEED_SCHEMA)
+    partitions.append_partitions(feed, workdir)
+    partitions.append_partitions(feed.where("id = 1"), workdir)
+    assert RF.compact_daily(spark, workdir)["replaced"] == [str(day[1])]
+    assert RF.compact_daily(spark, workdir)["replaced"] == []
+    assert sorted(r["id"] for r in RF.read_daily(spark, workdir).collect()) == [0, 1, 1]
