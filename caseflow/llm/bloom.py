@@ -27,8 +27,15 @@ def key_slots(keys: DataFrame, key: str, slots: int) -> DataFrame:
 
 
 def bitmaps(marked: DataFrame) -> DataFrame:
-    """The slots of ``marked(slot)`` as a table of 4 KB bitmaps."""
-    return marked.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    """The slots of ``marked(slot)`` as a table of 4 KB bitmaps, each an array of 32-bit integers."""
+    packed = marked.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+
+    def word(at: Column) -> Column:
+        value = F.conv(F.hex(F.substring(F.col("bits"), at * 4 + 1, F.lit(4))), 16, 10).cast("long")
+        # Shifted up and back, the value gets the sign that an integer with these bits has.
+        return F.shiftright(F.shiftleft(value, 32), 32).cast("int")
+
+    return packed.select("bucket", F.transform(F.sequence(F.lit(0), F.lit(1023)), word).alias("bits"))
 
 
 def test(rows: DataFrame, key: str, filled: DataFrame, slots: int, name: str) -> DataFrame:
@@ -38,9 +45,10 @@ def test(rows: DataFrame, key: str, filled: DataFrame, slots: int, name: str) ->
         at, bits = slot(F.col(key), k, slots), f"_bits{k}"
         part = filled.select(F.col("bucket").alias(f"_bucket{k}"), F.col("bits").alias(bits))
         rows = rows.join(F.broadcast(part), F.bitmap_bucket_number(at) == F.col(f"_bucket{k}"), "left").drop(f"_bucket{k}")
-        bit = F.bitmap_bit_position(at)
-        byte = F.conv(F.hex(F.substring(F.col(bits), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        maybe = maybe & F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
+        # The bytes of a word begin with the highest, the bits of a byte with the lowest.
+        bit = F.bitmap_bit_position(at).cast("int")
+        place = (F.lit(3) - F.shiftright(bit, 3).bitwiseAND(F.lit(3))) * 8 + bit.bitwiseAND(F.lit(7))
+        maybe = maybe & F.coalesce(F.getbit(F.get(F.col(bits), F.shiftright(bit, 5)), place) == 1, F.lit(False))
     return rows.withColumn(name, maybe).drop(*(f"_bits{k}" for k in range(_HASHES)))
 
 
