@@ -11,7 +11,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow import schema as S
@@ -155,3 +155,36 @@ def place_registry(feed: DataFrame) -> DataFrame:
     places = places.join(commonest("raw"), ["iso2", "names"]).join(commonest("at"), ["iso2", "names"], "left")
     place_id = F.sha2(F.to_json(F.struct("iso2", "names")), 256).alias("place_id")
     return places.select(place_id, "iso2", "raw.*", "at.latitude", "at.longitude", "reports", "first_date", "last_date")
+
+
+def repair_reports(feed: DataFrame) -> DataFrame:
+    """Reports without a country or a daily change, with what the rest of the feed tells about them.
+
+    A country is taken from the country code: the name that most of its reports carry, the smallest of equally
+    common ones. A change is the running total less that of the place's nearest earlier date, where of several reports
+    the one loaded last counts (null is earliest; of equal ones the largest id). It stays null if either total is missing
+    or the total fell. Values that are present stay. Rows with equal id count once; rows without date or country
+    code and world totals are left out. Returns all feed columns and ``usable``: whether the cleaning would keep the row now.
+    """
+    used = feed.where(F.col(S.UPDATED).isNotNull() & F.col("iso2").isNotNull() & (F.col(S.COUNTRY).isNull() | ~is_world_row()))
+    changes = {S.CONFIRMED_CHANGE: "confirmed", S.DEATHS_CHANGE: "deaths"}
+    broken = used.where(F.greatest(*(F.col(c).isNull() for c in (S.COUNTRY, *changes)))).dropDuplicates([S.ID])
+
+    named = used.where(F.col(S.COUNTRY).isNotNull()).select(S.ID, "iso2", S.COUNTRY).dropDuplicates([S.ID])
+    names = named.groupBy("iso2", S.COUNTRY).agg(F.count("*").alias("n")).groupBy("iso2").agg(F.min(F.struct(-F.col("n"), S.COUNTRY)).alias("most"))
+    broken = broken.join(names.select("iso2", F.col(f"most.{S.COUNTRY}").alias("usual_name")), "iso2", "left")
+
+    # A place has one row a date before its dates are put in order.
+    place = ("iso2", S.ADMIN1, S.ADMIN2)
+    latest = F.max(F.struct(S.LOAD_TIME, S.ID, *changes.values())).alias("latest")
+    dates = used.groupBy(*place, S.UPDATED).agg(latest)
+    before = dates.select(*(F.col(c).alias(f"at_{c}") for c in (*place, S.UPDATED)), F.lag("latest").over(Window.partitionBy(*place).orderBy(S.UPDATED)).alias("before"))
+    same = [F.col(c).eqNullSafe(F.col(f"at_{c}")) for c in (S.ADMIN1, S.ADMIN2)]
+    found = broken.join(before, [F.col("iso2") == F.col("at_iso2"), F.col(S.UPDATED) == F.col(f"at_{S.UPDATED}"), *same], "left")
+
+    def change(name: str, total: str) -> Column:
+        grown = F.col(total).cast("long") - F.col(f"before.{total}")
+        return F.coalesce(F.col(name).cast("long"), F.when(grown >= 0, grown)).alias(name)
+
+    repaired = {S.COUNTRY: F.coalesce(S.COUNTRY, "usual_name").alias(S.COUNTRY)} | {name: change(name, total) for name, total in changes.items()}
+    return found.select(*(repaired.get(c, F.col(c)) for c in S.FEED_COLUMNS)).withColumn("usable", F.coalesce(clean_report(), F.lit(False)))

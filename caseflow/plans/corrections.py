@@ -2,7 +2,8 @@
 
 The daily refresh recomputes the last few dates. Reports that arrive later
 touch dates it no longer looks at; :func:`refresh_corrected_dates` recomputes
-just those. :func:`rollup_conservation` compares the tables as they are stored.
+just those. :func:`add_repaired_reports` brings back reports that the cleaning dropped for a gap
+that the feed itself can fill. :func:`rollup_conservation` compares the tables as they are stored.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caseflow import schema as S
 from caseflow.functions.places import clean_report
+from caseflow.operators import histories
 from caseflow.operators.cleaning import clean_feed
 from caseflow.operators.graphs import cut_lineage
 from caseflow.operators.rollups import country_violations, regional_violations, rollup_country, rollup_regional, to_country_serving, to_regional_serving
@@ -21,7 +23,7 @@ from caseflow.plans.feed_reports import CLEAN_SQL, LAT_SQL, LON_SQL
 from caseflow.plans.refresh import EARLIEST, checked_rollup, read_daily
 from caseflow.session import new_work_dir
 from caseflow.sinks import serving
-from caseflow.sinks.partitions import replace_partitions
+from caseflow.sinks.partitions import append_partitions, replace_partitions
 from caseflow.sources.freshness import read_stamp, write_stamp
 from caseflow.sources.tables import read_table
 
@@ -38,6 +40,14 @@ def changed_dates(feed: DataFrame, since: dt.datetime) -> list[dt.date]:
     return sorted(row[0] for row in loaded.select(S.UPDATED).distinct().collect())
 
 
+def _replace_rollups(spark: SparkSession, clean: DataFrame, regional_store: str, country_store: str, days: list[dt.date]) -> None:
+    """Make both serving tables hold the rollups of ``clean`` on the given days."""
+    regional = checked_rollup(rollup_regional(clean), regional_violations, "cut", f"{regional_store}-violations")
+    serving.replace_dates(spark, regional_store, to_regional_serving(regional), days, S.REGIONAL_SERVING_SCHEMA)
+    country = checked_rollup(rollup_country(clean), country_violations, "cut", f"{country_store}-violations")
+    serving.replace_dates(spark, country_store, to_country_serving(country), days, S.COUNTRY_SERVING_SCHEMA)
+
+
 def refresh_corrected_dates(
     spark: SparkSession,
     feed: DataFrame,
@@ -66,11 +76,7 @@ def refresh_corrected_dates(
     days = changed_dates(feed, since)
     if days:
         replace_partitions(clean_feed(feed), daily_root, values=days)
-        clean = read_daily(spark, daily_root, days=days)
-        regional = checked_rollup(rollup_regional(clean), regional_violations, "cut", f"{regional_store}-violations")
-        serving.replace_dates(spark, regional_store, to_regional_serving(regional), days, S.REGIONAL_SERVING_SCHEMA)
-        country = checked_rollup(rollup_country(clean), country_violations, "cut", f"{country_store}-violations")
-        serving.replace_dates(spark, country_store, to_country_serving(country), days, S.COUNTRY_SERVING_SCHEMA)
+        _replace_rollups(spark, read_daily(spark, daily_root, days=days), regional_store, country_store, days)
     if state is not None and seen is not None:
         write_stamp(spark, state, int((seen - epoch).total_seconds()))
     return days
@@ -86,6 +92,32 @@ def corrected_dates_refresh(spark: SparkSession, tables_dir: str, since: dt.date
     return serving.read_store(spark, stores["country_based"], S.COUNTRY_SERVING_SCHEMA)
 
 
+def add_repaired_reports(spark: SparkSession, repaired: DataFrame, daily_root: str, regional_store: str, country_store: str) -> list[dt.date]:
+    """Add the usable rows of :func:`histories.repair_reports` to the daily table and recompute both rollups of their dates.
+
+    Reports that the daily table has by date and id are not added again. It takes the new ones last, so a run that failed
+    is done over in full, and one that is repeated changes nothing. Returns the dates.
+    """
+    rows = clean_feed(repaired.where("usable").select(*S.FEED_COLUMNS))
+    # The daily table holds 32-bit counts; a change between two totals can be larger.
+    rows = rows.withColumns({c: F.least(F.col(c), F.lit(S.INT32_MAX)).cast("int") for c in (S.CONFIRMED_CHANGE, S.DEATHS_CHANGE)})
+    new = cut_lineage(rows.join(read_daily(spark, daily_root).select(S.UPDATED, S.ID), [S.UPDATED, S.ID], "left_anti").select(*S.FEED_COLUMNS))
+    days = sorted(row[0] for row in new.select(S.UPDATED).distinct().collect())
+    if days:
+        _replace_rollups(spark, read_daily(spark, daily_root, days=days).union(new), regional_store, country_store, days)
+        append_partitions(new, daily_root)
+    return days
+
+
+def recover_dropped_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily table, bring back the reports it lacks for a missing country or change, and list what became of each."""
+    feed, work = read_table(spark, tables_dir, "case_reports"), new_work_dir(spark, "recovered")
+    replace_partitions(clean_feed(feed), f"{work}/daily")
+    repaired = cut_lineage(histories.repair_reports(feed))
+    add_repaired_reports(spark, repaired, f"{work}/daily", f"{work}/regional", f"{work}/country")
+    return repaired.select(S.ID, S.UPDATED, S.COUNTRY, S.CONFIRMED_CHANGE, S.DEATHS_CHANGE, F.col("usable").alias("recovered"))
+
+
 COUNTS = ("confirmed", "death")
 
 
@@ -168,3 +200,26 @@ SELECT updated, c::BIGINT AS daily_confirmed, d::BIGINT AS daily_death, rc::BIGI
        cc::BIGINT AS country_confirmed, cd::BIGINT AS country_death, k::BIGINT AS clamped, c = rc AND c = cc AND d = rd AND d = cd AS conserved
 FROM daily JOIN sums USING (updated)
 """
+
+RECOVER_DROPPED_REPORTS_SQL = """
+WITH used AS (
+  SELECT DISTINCT ON (id) * FROM case_reports
+  WHERE updated IS NOT NULL AND iso2 IS NOT NULL AND country_region IS DISTINCT FROM 'Worldwide'),
+names AS (
+  SELECT iso2, country_region AS name FROM used WHERE country_region IS NOT NULL GROUP BY iso2, country_region
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY iso2 ORDER BY COUNT(*) DESC, country_region) = 1),
+dates AS (
+  SELECT DISTINCT ON (iso2, admin_region_1, admin_region_2, updated) * FROM used
+  ORDER BY iso2, admin_region_1, admin_region_2, updated, load_time DESC NULLS LAST, id DESC),
+earlier AS (
+  SELECT iso2, admin_region_1 AS a, admin_region_2 AS b, updated, LAG(confirmed) OVER place AS c, LAG(deaths) OVER place AS d
+  FROM dates WINDOW place AS (PARTITION BY iso2, admin_region_1, admin_region_2 ORDER BY updated)),
+repaired AS (
+  SELECT u.id, u.updated, COALESCE(u.country_region, n.name) AS country_region,
+         COALESCE(u.confirmed_change, CASE WHEN u.confirmed >= e.c THEN u.confirmed::BIGINT - e.c END) AS confirmed_change,
+         COALESCE(u.deaths_change, CASE WHEN u.deaths >= e.d THEN u.deaths::BIGINT - e.d END) AS deaths_change
+  FROM used u LEFT JOIN names n USING (iso2)
+  JOIN earlier e ON u.iso2 = e.iso2 AND u.updated = e.updated AND u.admin_region_1 IS NOT DISTINCT FROM e.a AND u.admin_region_2 IS NOT DISTINCT FROM e.b
+  WHERE u.country_region IS NULL OR u.confirmed_change IS NULL OR u.deaths_change IS NULL)
+SELECT *, COALESCE(country_region IS NOT NULL AND confirmed_change >= 0 AND deaths_change >= 0, FALSE) AS recovered FROM repaired
+"""

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from caseflow import schema as S
+from caseflow.operators import histories
 from caseflow.plans import corrections as C
 from caseflow.plans.refresh import read_daily
 from caseflow.sinks import serving
@@ -80,3 +81,40 @@ def test_capped_counts_are_explained_and_lost_rows_are_not(spark, workdir):
     assert C.rollup_conservation(daily, {"country": (sums, sums)}).first()["conserved"]
     with pytest.raises(C.ConservationError, match="2021-03-01"):
         C.rollup_conservation(daily, {"country": (sums, sums.limit(0))})
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_dropped_reports_match_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(C.recover_dropped_reports(spark, folder), folder, C.RECOVER_DROPPED_REPORTS_SQL)
+
+
+def test_repaired_reports_reach_every_table_once(spark, workdir, monkeypatch):
+    def report(id, day, country="A", change=0, total=None, deaths=0, at=None, iso="AA", place=None):
+        values = {"id": id, "updated": DAY + dt.timedelta(day), "country_region": country, "confirmed_change": change, "confirmed": total}
+        values |= {"deaths_change": deaths, "load_time": at, "iso2": iso, "admin_region_1": place}
+        return tuple(values.get(f.name) for f in S.FEED_SCHEMA.fields)
+
+    late = dt.datetime(2021, 4, 1)
+    rows = [
+        report(1, 0, change=5, total=100), report(2, 0, change=9, total=120, at=late), report(3, 0, "B", 1, place="x", total=S.INT32_MAX),
+        report(4, 3, change=None, total=150), report(4, 3, change=None, total=150), report(5, 4, None, 7), report(6, 5, change=None, total=160),
+        report(7, 1, change=None, total=1, place="x"), report(8, 1, None, 3, iso="ZZ"), report(9, 0, change=-4), report(10, 6, None, -1),
+    ]
+    feed = spark.createDataFrame(rows, S.FEED_SCHEMA)
+    places = [f"{workdir}/{name}" for name in ("daily", "regional", "country")]
+    C.replace_partitions(C.clean_feed(feed), places[0])
+    repaired = histories.repair_reports(feed)
+    found = {r["id"]: (r["country_region"], r["confirmed_change"], r["usable"]) for r in repaired.collect()}
+    # The report before id 6 has no total, the total of id 7 fell, and nobody names the country ZZ.
+    assert found == {4: ("A", 30, True), 5: ("A", 7, True), 6: ("A", None, False), 7: ("A", None, False), 8: (None, 3, False), 10: ("A", -1, False)}
+    with monkeypatch.context() as broken:
+        broken.setattr(C, "rollup_country", lambda clean: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            C.add_repaired_reports(spark, repaired, *places)
+    days = [DAY + dt.timedelta(3), DAY + dt.timedelta(4)]
+    assert C.add_repaired_reports(spark, repaired, *places) == days
+    assert C.add_repaired_reports(spark, repaired, *places) == []
+    assert sorted(r["id"] for r in read_daily(spark, places[0]).collect()) == [1, 2, 3, 4, 5]
+    for store, schema in ((places[1], S.REGIONAL_SERVING_SCHEMA), (places[2], S.COUNTRY_SERVING_SCHEMA)):
+        assert sorted((r["updated"], r["confirmed"]) for r in serving.read_store(spark, store, schema).collect()) == [(days[0], 30), (days[1], 7)]
