@@ -98,8 +98,11 @@ def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, tolerance: f
     """
     keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("node"))
     found = keyed.select("doc_id", "node").join(_groups(keyed, threshold, tolerance), "node")
-    extra = found.where("not (doc_id <=> stays.doc_id and node = stays.node)").select(F.col("doc_id").alias("_id"), F.col("node").alias("_node")).distinct()
-    return docs.join(extra, (text_key(docs["text"]) == F.col("_node")) & docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    extra = found.where("not (doc_id <=> stays.doc_id and node = stays.node)").select(F.col("doc_id").alias("extra_id"), F.col("node").alias("extra_node")).distinct()
+    # As one struct, the document's own columns cannot clash with those of the join.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_key(F.col("text")).alias("node"))
+    same = (F.col("node") == F.col("extra_node")) & F.col("row.doc_id").eqNullSafe(F.col("extra_id"))
+    return rows.join(extra, same, "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm.work_tables import unused_name
 from caseflow.sources.tables import read_table
 
 #: The model is fitted on at most about this many labelled documents.
@@ -201,7 +202,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             clean = [math.prod((1 - reliable[p] * sure for p, sure in f), start=1 - BACKGROUND) for f in found]
             yield pd.DataFrame({"score": [1 - c for c in clean], "patterns": [[p for p, _ in f] for f in found]})
 
-    return docs.drop("score", "patterns").withColumn("_judged", judge("text")).select("*", "_judged.score", "_judged.patterns").drop("_judged")
+    docs = docs.drop("score", "patterns")
+    held_in = unused_name(docs, "judged")
+    return docs.withColumn(held_in, judge("text")).select("*", f"{held_in}.score", f"{held_in}.patterns").drop(held_in)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -66,7 +66,8 @@ def test_near_copies_finds_all_links(spark, monkeypatch, block):
 def test_drop_near_copies_keeps_one_of_each_group_and_every_column(spark):
     same = "one two three four five six seven eight nine ten"
     rows = [(1, same, "x"), (2, same.upper(), "y"), (None, same, "z"), (None, "something else altogether", "u"), (None, None, None), (4, "", "v")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, node string")
+    docs = spark.createDataFrame([(*r, r[2]) for r in rows], "doc_id long, text string, node string, _id string")
+    rows = [(*r, r[2]) for r in rows]
     assert sorted(jaccard_join.drop_near_copies(docs).collect(), key=str) == sorted((rows[i] for i in (1, 3, 4, 5)), key=str)
 
 
@@ -76,6 +77,34 @@ def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(docs).count() == 0
 
 
+def alike(a, b):
+    """Whether two lines are similar by the n-grams of short lines or by those of long ones."""
+    grams = lambda s, n: {s[i : i + n] for i in range(max(len(s) - n + 1, 1))}
+    short, long = max(len(a), len(b)) <= 110, min(len(a), len(b)) >= 80
+    return (short and jaccard(grams(a, 3), grams(b, 3)) >= 0.8) or (long and jaccard(grams(a, 8), grams(b, 8)) >= 0.8)
+
+
+def test_one_changed_character_does_not_save_a_line(spark):
+    rng = random.Random(11)
+    base = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size)) for size in (*range(30, 130, 5), 400)]
+    edited = [line[: (at := len(line) // 2)] + "7" + line[at + 1 :] for line in base]
+    docs = [(1, "\n".join(base), "a", "b"), (2, "\n".join([*edited, "another line"]), "c", "d")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string, _id string, kept string"))
+    assert found.columns == ["doc_id", "text", "_id", "kept", "lines", "dropped"]
+    got = {r["doc_id"]: tuple(r)[1:] for r in found.collect()}
+    assert got == {1: (docs[0][1], "a", "b", len(base), 0), 2: ("another line", "c", "d", len(base) + 1, len(base))}
+
+
+def test_lines_of_middling_length_tie_short_and_long_ones(spark):
+    """75 characters are short, 112 are long; those between are similar to either."""
+    rng = random.Random(2)
+    whole = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=112))
+    lines = [whole[:size] for size in (75, 88, 100, 112)]
+    assert [alike(a, b) for a, b in itertools.pairwise(lines)] == [True] * 3 and not alike(lines[0], lines[-1])
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string"))
+    assert sorted(r["dropped"] for r in found.collect()) == [0, 1, 1, 1]
+
+
 def test_repeated_lines_against_brute_force(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdefgh", k=6))
@@ -83,16 +112,15 @@ def test_repeated_lines_against_brute_force(spark):
     near = [line + "x" for line in base[:6]] + [line.upper() + "  " for line in base[6:]]
     lines = base + near + ["", "  ", "ab", "ab", "abc"]
     docs = [(i, "\n".join(rng.choices(lines, k=6))) for i in range(20)] + [(20, None), (21, ""), (None, base[0]), (None, "only here")]
-    grams = lambda s: {s[i : i + 8] for i in range(max(len(s) - 7, 1))}
     seen, expected = [], {}
     for key, text in docs:
         kept = []
         for line in (text or "").split("\n"):
             plain = line.strip(" ").lower()
-            if not plain or not any(jaccard(grams(plain), s) >= 0.8 for s in seen):
+            if not plain or not any(alike(plain, s) for s in seen):
                 kept.append(line)
                 if plain:
-                    seen.append(grams(plain))
+                    seen.append(plain)
         expected.setdefault(key, []).append(None if text is None else "\n".join(kept))
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     got = {}
