@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that
-``run`` writes as Parquet and hands to the next.
+``run`` writes as Parquet and hands to the next. All columns of the documents stay, whatever
+their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -19,26 +20,28 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents go that have no letters or whose words are mostly in no language of the corpus."""
+    """Documents go that have no letters, null texts among them, or whose words are mostly in no language of the corpus."""
     return language_mix.identify(docs, language_mix.fit(docs)).where("accepted").select(*docs.columns)
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Of equal texts, letter case aside, the row with the largest doc_id stays; null and empty texts are equal."""
     return exact_dedup.drop_exact_copies(docs)
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Of texts connected by similarity, the row with the largest doc_id stays. Rows without a word all stay."""
     return jaccard_join.drop_near_copies(docs)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents go that contain an item, or a passage of one, of the ``benchmark`` table."""
+    """Documents go that contain an item, or a passage of one, of the ``benchmark`` table. Null texts contain none."""
     found = decontaminate.find_items(docs, read_table(spark, tables_dir, "benchmark"))
     return found.where(F.size("leaks") == 0).select(*docs.columns)
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the balanced sample takes, with ``copies``, how often it takes them."""
+    """The documents that the balanced sample takes, with ``copies``, how often it takes them. Texts without words are never taken."""
     return mixing.mix(docs).where("copies > 0")
 
 
