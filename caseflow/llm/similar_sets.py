@@ -229,22 +229,34 @@ def shared_counts(items: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def similar_groups(
+def similar_links(
     sketches: DataFrame,
     sets_of: Callable[[DataFrame], DataFrame],
     threshold: float,
     tolerance: float,
 ) -> DataFrame:
-    """Groups of sets connected by a similarity of at least ``threshold``.
+    """Rows of :func:`measure` that connect all sets with a similarity of at least ``threshold``.
 
     ``sketches(node, sketch)`` has one row per node and is read more than once;
     ``sets_of(near)`` adds ``items`` and ``copies`` to rows ``(node, root, size)``.
-    Returns ``(node, root, links)`` for nodes with a partner; links counts
-    partners with their copies.
     """
     near = neighbourhoods(sketches, threshold, tolerance)
     # Neighbourhoods are counted before their sets are there, which are much larger.
     near = cut_lineage(near.join(near.groupBy("root").agg(F.count("*").alias("size")), "root"))
-    edges = cut_lineage(measure(sets_of(near), threshold))
+    return measure(sets_of(near), threshold)
+
+
+def similar_groups(
+    sketches: DataFrame,
+    sets_of: Callable[[DataFrame], DataFrame],
+    threshold: float,
+    tolerance: float,
+) -> DataFrame:
+    """Groups of sets connected by :func:`similar_links`.
+
+    Returns ``(node, root, links)`` for nodes with a partner; links counts
+    partners with their copies.
+    """
+    edges = cut_lineage(similar_links(sketches, sets_of, threshold, tolerance))
     links = edges.groupBy("node").agg(F.sum("links").alias("links"))
     return connected_components(edges.select("a", "b")).join(links, "node")
