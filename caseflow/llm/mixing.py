@@ -7,7 +7,7 @@ The weights then set how often each document is taken.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,23 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import features
-from caseflow.operators.graphs import cut_lineage
-from caseflow.llm.work_tables import unused_name
+from caseflow.operators.graphs import cut_lineage, freed_shuffles
+from caseflow.llm.work_tables import WorkTables, unused_name
 from caseflow.sources.tables import read_table
 
 MARGINALS = ("source", "lang", "topic")
 #: Texts fall into this many topics at most, by the words that occur together in them.
 TOPICS = 8
-#: Topics are learned from about this many whole texts, spread evenly over the corpus.
-FIT_DOCUMENTS = 10_000
 #: Buckets that words are hashed to.
 BUCKETS = 1 << 15
 #: Small clusters found first, and steps to find them. Similar ones are then joined, so that a frequent subject stays one topic.
 CLUSTERS, STEPS = 64, 8
 #: Clusters whose mean texts are this similar are one topic, even if that leaves fewer than TOPICS.
 SAME = 0.5
-#: Texts that a language needs among those learned from to get word weights of its own.
-OWN_WEIGHTS = 20
+#: Texts, and share of all texts, that a language needs to get word weights of its own. The share bounds the number of such languages.
+OWN_WEIGHTS, OWN_SHARE = 20, 0.002
+#: Vectors are added up in whole numbers of this fraction, so that their order makes no difference.
+UNITS = 1 << 20
+#: Tasks hand their sums on in pieces of so many numbers.
+PIECE = 1024
 #: Default targets are the present shares to this power: below 1, small groups gain.
 TEMPERATURE = 0.7
 #: Tokens that the sample should hold, as a share of the corpus.
@@ -67,11 +69,6 @@ def _similar(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, centres: n
     return np.stack([np.bincount(text, value * column[bucket], texts) for column in np.ascontiguousarray(centres.T)], axis=1)
 
 
-def _centres(group: np.ndarray, text: np.ndarray, bucket: np.ndarray, value: np.ndarray, groups: int) -> np.ndarray:
-    """Summed texts (buckets, groups)."""
-    return np.bincount(bucket * groups + group[text], value, BUCKETS * groups).reshape(BUCKETS, groups)
-
-
 def _unit(centres: np.ndarray) -> np.ndarray:
     return (centres / np.maximum(np.linalg.norm(centres, axis=0), 1e-12)).astype(np.float32)
 
@@ -98,17 +95,8 @@ def _joined(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
-def learn_topics(docs: DataFrame) -> Topics:
-    """Cluster a bounded sample of ``docs(doc_id, text, lang)`` by TF-IDF vectors.
-
-    Words are weighed by how few texts of the same language have them; else
-    the topics would be the languages. All rows are learned from or an even
-    share of about FIT_DOCUMENTS, chosen by a hash of id and text. What is
-    held is bounded by that and by BUCKETS, whatever the size of the corpus.
-    """
-    docs = docs.where("text is not null")
-    share = min(1.0, FIT_DOCUMENTS / max(docs.count(), 1))
-    draw = F.xxhash64("doc_id", "text", F.lit("topics"))
+def _bag_rows(docs: DataFrame) -> DataFrame:
+    """``(draw, lang, buckets, counts)`` of every text with a word; draw is a hash of id and text."""
 
     def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -116,37 +104,115 @@ def learn_topics(docs: DataFrame) -> Topics:
                 text, bucket, value, _ = _bags(encoded)
                 cut = np.searchsorted(text, np.arange(1, len(encoded)))
                 parts = {"buckets": np.split(bucket.astype(np.uint16), cut), "counts": np.split(value, cut)}
-                yield batch[["draw", "lang"]].iloc[i:j].assign(**{k: [x.tobytes() for x in v] for k, v in parts.items()})
+                rows = batch[["draw", "lang"]].iloc[i:j].assign(**{k: [x.tobytes() for x in v] for k, v in parts.items()})
+                yield rows[rows["buckets"].str.len() > 0]
+
+    rows = docs.where("text is not null").select("text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.xxhash64("doc_id", "text", F.lit("topics")).alias("draw"))
+    return rows.mapInPandas(shrink, "draw long, lang string, buckets binary, counts binary")
+
+
+def _unpacked(rows: pd.DataFrame, langs: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each text of ``_bag_rows`` begins; and the weights' row, bucket and damped count of every word."""
+    size = rows["buckets"].str.len().to_numpy(np.int64) // 2
+    lang = np.repeat(rows["lang"].map(langs).fillna(0).to_numpy(np.int64), size)
+    bucket = np.frombuffer(b"".join(rows["buckets"]), np.uint16).astype(np.int64)
+    return np.cumsum(size) - size, lang, bucket, np.frombuffer(b"".join(rows["counts"]), np.float32)
+
+
+def _vectors(rows: pd.DataFrame, langs: dict[str, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """TF-IDF vectors of length 1: where each text begins, buckets and values."""
+    first, lang, bucket, value = _unpacked(rows, langs)
+    value = value * weights[lang, bucket]
+    length = np.maximum(np.sqrt(np.add.reduceat(value**2, first)), 1e-12)
+    return first, bucket, value / np.repeat(length, np.diff(first, append=len(bucket)))
 
-    chosen = docs.select("text", F.coalesce("lang", F.lit("")).alias("lang"), draw.alias("draw")).where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
-    rows = chosen.mapInPandas(shrink, "draw long, lang string, buckets binary, counts binary").toPandas().sort_values("draw", kind="stable")
-    rows = rows[rows["buckets"].str.len() > 0]
-    bags = [np.frombuffer(x, np.uint16) for x in rows["buckets"]]
-    if not bags:
+
+def _tallied(rows: DataFrame, size: int, tally: Callable[[pd.DataFrame, np.ndarray], None]) -> np.ndarray:
+    """An array of ``size`` whole numbers to which ``tally`` has added all rows: one array per task, then their sum."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(-(-size // PIECE) * PIECE, np.int64)
+        for batch in batches:
+            if len(batch):
+                tally(batch, total)
+        pieces = total.reshape(-1, PIECE)
+        filled = np.flatnonzero(pieces.any(axis=1))
+        yield pd.DataFrame({"piece": filled, "total": [pieces[k].tobytes() for k in filled]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, total in zip(batch["piece"], batch["total"]):
+                held[piece] = held.get(piece, 0) + np.frombuffer(total, np.int64)
+        yield pd.DataFrame({"piece": list(held), "total": [x.tobytes() for x in held.values()]})
+
+    schema = "piece int, total binary"
+    with freed_shuffles(rows.sparkSession):
+        found = rows.mapInPandas(count, schema).repartition("piece").mapInPandas(add, schema).collect()
+    out = np.zeros((-(-size // PIECE), PIECE), np.int64)
+    for piece, total in found:
+        out[piece] = np.frombuffer(total, np.int64)
+    return out.reshape(-1)[:size]
+
+
+def _word_weights(bags: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """How telling each word is, by how few texts have it: of all texts, and of those in each language with word weights of its own."""
+    often = bags.groupBy("lang").agg(F.count("*").alias("texts"))
+    texts = often.agg(F.sum("texts")).first()[0]
+    own = {row["lang"]: row["texts"] for row in often.where(F.col("texts") >= max(OWN_WEIGHTS, OWN_SHARE * texts)).collect()}
+    langs = {lang: k for k, lang in enumerate(sorted(own), 1)}
+
+    def tally(rows: pd.DataFrame, total: np.ndarray) -> None:
+        _, lang, bucket, _ = _unpacked(rows, langs)
+        np.add.at(total, lang * BUCKETS + bucket, 1)
+
+    having = _tallied(bags, (len(langs) + 1) * BUCKETS, tally).reshape(-1, BUCKETS)
+    having[0] = having.sum(axis=0)
+    whole = np.array([texts, *(own[lang] for lang in langs)])
+    return langs, -np.log((having + 1) / (whole[:, None] + 1)).astype(np.float32)
+
+
+def _regrouped(bags: DataFrame, langs: dict[str, int], weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give every text to the most similar cluster of ``sums``; returns the new summed texts (buckets, clusters) and the clusters' sizes."""
+    clusters = sums.shape[1]
+    held = bags.sparkSession.sparkContext.broadcast((langs, weights, _unit(sums)))
+
+    def tally(rows: pd.DataFrame, total: np.ndarray) -> None:
+        langs, weights, centres = held.value
+        first, bucket, value = _vectors(rows, langs, weights)
+        end = np.append(first[1:], len(bucket))
+        nearest = np.array([(value[i:j] @ centres.take(bucket[i:j], axis=0)).argmax() for i, j in zip(first, end)])
+        np.add.at(total, bucket * clusters + np.repeat(nearest, end - first), np.rint(value * UNITS).astype(np.int64))
+        # The numbers of texts follow the vectors.
+        np.add.at(total, BUCKETS * clusters + nearest, 1)
+
+    total = _tallied(bags, (BUCKETS + 1) * clusters, tally)
+    held.destroy()
+    return total[: BUCKETS * clusters].reshape(BUCKETS, clusters) / UNITS, total[BUCKETS * clusters :]
+
+
+def learn_topics(docs: DataFrame) -> Topics:
+    """Cluster all texts of ``docs(doc_id, text, lang)`` by TF-IDF vectors.
+
+    Words are weighed by how few texts of the same language have them; else
+    the topics would be the languages. Every text counts in the word weights and in each
+    step of the clustering. What the driver holds is bounded by BUCKETS and CLUSTERS, whatever the size of the corpus.
+    """
+    work = WorkTables(docs.sparkSession, "topics")
+    bags = work.store(_bag_rows(docs), "bags")
+    # In the order of a hash, the first texts are a random choice to begin with.
+    begin = bags.orderBy("draw").limit(CLUSTERS).toPandas()
+    if begin.empty:
+        work.drop("bags")
         return Topics({}, np.ones((1, BUCKETS), np.float32), np.zeros((BUCKETS, 0), np.float32))
-    text = np.repeat(np.arange(len(bags)), [len(x) for x in bags])
-    bucket, value = np.concatenate(bags).astype(np.int64), np.frombuffer(b"".join(rows["counts"]), np.float32)
-
-    often = rows["lang"].value_counts()
-    langs = {lang: k for k, lang in enumerate(sorted(often.index[often >= OWN_WEIGHTS]), 1)}
-    lang = rows["lang"].map(langs).fillna(0).to_numpy(np.int64)
-    having = np.bincount(bucket, minlength=BUCKETS) / len(bags)
-    weights = [-np.log((having * len(bags) + 1) / (len(bags) + 1))]
-    for k, name in enumerate(langs, 1):
-        own = np.bincount(bucket[lang[text] == k], minlength=BUCKETS)
-        weights.append(-np.log((own + 1) / (often[name] + 1)))
-    weights = np.stack(weights).astype(np.float32)
-    value = value * weights[lang[text], bucket]
-    value /= np.maximum(np.sqrt(np.bincount(text, value**2)), 1e-12)[text]
-
-    # Texts come in the order of a hash, so the first ones are a random choice.
-    clusters = min(CLUSTERS, len(bags))
-    first = text < clusters
-    sums = _centres(np.arange(clusters), text[first], bucket[first], value[first], clusters)
+    langs, weights = _word_weights(bags)
+    first, bucket, value = _vectors(begin, langs, weights)
+    sums = np.zeros((BUCKETS, len(begin)))
+    sums[bucket, np.repeat(np.arange(len(begin)), np.diff(first, append=len(bucket)))] = value
     for _ in range(STEPS):
-        nearest = _similar(text, bucket, value, _unit(sums), len(bags)).argmax(axis=1)
-        sums = _centres(nearest, text, bucket, value, clusters)
-    return Topics(langs, weights, _unit(_joined(sums, np.bincount(nearest, minlength=clusters))))
+        sums, sizes = _regrouped(bags, langs, weights, sums)
+    work.drop("bags")
+    return Topics(langs, weights, _unit(_joined(sums, sizes)))
 
 
 def with_topics(docs: DataFrame, topics: Topics) -> DataFrame:
