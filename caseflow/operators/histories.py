@@ -61,6 +61,8 @@ def spread_backlogs(feed: DataFrame) -> DataFrame:
     """
     daily = feed.where(clean_report()).groupBy(S.UPDATED, *PLACE).agg(F.sum(S.CONFIRMED_CHANGE).cast("long").alias("reported"))
     place = Window.partitionBy(*PLACE)
+    # Sorted by date at once, the rows serve both of the next windows; each further sort would hold them in memory again.
+    daily = daily.repartition(*PLACE).sortWithinPartitions(*PLACE, S.UPDATED)
     daily = daily.withColumn("usual", F.median("reported").over(place))
     daily = daily.withColumn("dump", (F.col("reported") >= DUMP_CASES) & (F.col("reported") > DUMP_TIMES * F.col("usual")))
     earlier = place.orderBy(S.UPDATED).rowsBetween(Window.unboundedPreceding, -1)

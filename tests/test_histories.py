@@ -122,3 +122,9 @@ def test_history_grows_run_by_run(spark, sf0001, workdir):
     assert H.extend_history(spark, feed, workdir) and H.extend_history(spark, feed, workdir) == []
     columns = H.HISTORY_SCHEMA.fieldNames()
     assert_same(versions.read(spark, workdir, "month").select(*columns), sf0001, H.REPORT_HISTORY_SQL)
+
+
+def test_backlogs_are_spread_with_two_sorts(spark):
+    feed = spark.createDataFrame([{"id": 1, "updated": dt.date(2021, 1, 1), "country_region": "X", "confirmed_change": 5, "deaths_change": 0}], S.FEED_SCHEMA)
+    plan = histories.spread_backlogs(feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Sort [") == 2
