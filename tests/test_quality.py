@@ -183,3 +183,28 @@ def test_reporting_lag_against_brute_force(spark, sf001):
         lo = sum(v < r.median_lag_days for v in values) + 1
         hi = sum(v <= r.median_lag_days for v in values)
         assert lo - 1 <= 0.5 * n + 0.01 * n and hi + 1 >= 0.5 * n - 0.01 * n
+
+
+def test_quarantined_rows_are_written_without_a_sort(spark, workdir, monkeypatch):
+    import datetime as dt
+
+    from pyspark.sql import DataFrameWriter
+
+    from caseflow import schema as S
+    from caseflow.sinks.quarantine import write_quarantine
+
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noted(self, *args, **kwargs):
+        open_files.append(int(spark.conf.get(setting)))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(setting)
+    whole = {"updated": dt.date(2021, 1, 2), "country_region": "X", "confirmed_change": 1, "deaths_change": 0}
+    faults = [{}, {"updated": None}, {"updated": dt.date(2021, 1, 1)}, {"country_region": None}, {"country_region": "Worldwide"}, {"deaths_change": None}, {"confirmed_change": -1}]
+    feed = spark.createDataFrame([{"id": k} | whole | fault for k, fault in enumerate(faults)], S.FEED_SCHEMA)
+    write_quarantine(feed, f"{workdir}/dropped", dt.date(2021, 1, 2))
+    stored = dict(map(tuple, spark.read.parquet(f"{workdir}/dropped").select("id", "reason").collect()))
+    assert stored == {1: "no_date", 2: "before_start", 3: "no_country", 4: "total_row", 5: "null_change", 6: "negative_change"}
+    assert open_files[0] >= len(stored) and spark.conf.get(setting) == before
