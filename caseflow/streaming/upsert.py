@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.operators.graphs import cut_lineage
 from caseflow.sinks import versions
 from caseflow.sinks.partitions import replace_partitions
 
@@ -28,19 +29,18 @@ def upsert(batch: DataFrame, store: str, keys: Sequence[str], partition_col: str
     folders keep the number of files per batch small.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        if not touched:
-            return
-        names = {str(v) for v in touched}
-        current = versions.read(spark, store, partition_col, names.__contains__, batch.schema).select(*batch.columns)
-        kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-        rows = kept.unionByName(batch)
-        # A range shuffle on the folder key writes about one file per folder.
-        replace_partitions(rows, store, key=partition_col, values=touched, sort_keys=(partition_col,), fixed_tasks=False)
-    finally:
-        batch.unpersist()
+    # The batch is read several times below. A cached one would be worked out anew where a plan
+    # refers to it twice, and with it the stream's whole state.
+    batch = cut_lineage(batch)
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    names = {str(v) for v in touched}
+    current = versions.read(spark, store, partition_col, names.__contains__, batch.schema).select(*batch.columns)
+    kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
+    rows = kept.unionByName(batch)
+    # A range shuffle on the folder key writes about one file per folder.
+    replace_partitions(rows, store, key=partition_col, values=touched, sort_keys=(partition_col,), fixed_tasks=False)
 
 
 def key_bucket(keys: Sequence[str], buckets: int = 64):

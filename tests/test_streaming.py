@@ -138,3 +138,23 @@ def test_complete_days_are_reported_and_corrected(spark, workdir):
         found = versions.read(spark, paths.output("complete"), "month").select("window_start", "loaded", "revision").collect()
         reports.append(sorted((r[0].day, r[1], r[2]) for r in found))
     assert reports == [[(1, 2, 1)], [(1, 3, 2), (2, 1, 1)], [(1, 3, 2), (2, 1, 1)]]
+
+
+def test_an_upsert_does_not_work_the_state_out_again(spark, workdir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from caseflow.streaming import upsert as U
+
+    write, lineage = U.replace_partitions, []
+
+    def noted(rows, *args, **kwargs):
+        lineage.append(rows._jdf.queryExecution().toRdd().toDebugString())
+        return write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(U, "replace_partitions", noted)
+    spark.range(20).select((F.col("id") % 5).alias("k")).write.parquet(f"{workdir}/rows")
+    totals = spark.readStream.schema("k long").parquet(f"{workdir}/rows").groupBy("k").count().withColumn("part", F.col("k") % 2)
+    paths = J.StreamPaths(workdir)
+    J._run(totals.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint("rows")).foreachBatch(J._upsert_sink(paths.output("store"), ["k"], "part")))
+    assert len(lineage) == 1 and "StateStore" not in lineage[0]
+    assert sorted(map(tuple, versions.read(spark, paths.output("store"), "part").select("k", "count").collect())) == [(k, 4) for k in range(5)]
