@@ -7,6 +7,7 @@ The weights then set how often each document is taken.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ OWN_WEIGHTS, OWN_SHARE = 20, 0.002
 UNITS = 1 << 20
 #: Tasks hand their sums on in pieces of so many numbers.
 PIECE = 1024
+#: Clusters that are scaled at once.
+COLUMNS = 8
 #: Default targets are the present shares to this power: below 1, small groups gain.
 TEMPERATURE = 0.7
 #: Tokens that the sample should hold, as a share of the corpus.
@@ -70,7 +73,21 @@ def _similar(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, centres: n
 
 
 def _unit(centres: np.ndarray) -> np.ndarray:
-    return (centres / np.maximum(np.linalg.norm(centres, axis=0), 1e-12)).astype(np.float32)
+    """Columns of length 1. A few are worked out at a time, so that no second table of full precision is held."""
+    out = np.empty(centres.shape, np.float32)
+    for k in range(0, centres.shape[1], COLUMNS):
+        part = centres[:, k : k + COLUMNS].astype(float)
+        out[:, k : k + COLUMNS] = part / np.maximum(np.linalg.norm(part, axis=0), 1e-12)
+    return out
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in little room: their bytes in order of place, so that the upper ones, mostly 0, lie together."""
+    return zlib.compress(np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
 
 
 def _joined(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -144,14 +161,14 @@ def _tallied(rows: DataFrame, size: int, tally: Callable[[pd.DataFrame, np.ndarr
         for batch in batches:
             for piece, total in zip(batch["piece"], batch["total"]):
                 held[piece] = held.get(piece, 0) + np.frombuffer(total, np.int64)
-        yield pd.DataFrame({"piece": list(held), "total": [x.tobytes() for x in held.values()]})
+        yield pd.DataFrame({"piece": list(held), "total": [_packed(x) for x in held.values()]})
 
     schema = "piece int, total binary"
     with freed_shuffles(rows.sparkSession):
         found = rows.mapInPandas(count, schema).repartition("piece").mapInPandas(add, schema).collect()
     out = np.zeros((-(-size // PIECE), PIECE), np.int64)
     for piece, total in found:
-        out[piece] = np.frombuffer(total, np.int64)
+        out[piece] = _numbers(total)
     return out.reshape(-1)[:size]
 
 
@@ -173,7 +190,7 @@ def _word_weights(bags: DataFrame) -> tuple[dict[str, int], np.ndarray]:
 
 
 def _regrouped(bags: DataFrame, langs: dict[str, int], weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give every text to the most similar cluster of ``sums``; returns the new summed texts (buckets, clusters) and the clusters' sizes."""
+    """Give every text to the most similar cluster of ``sums``; returns the new summed texts (buckets, clusters), in UNITS, and the clusters' sizes."""
     clusters = sums.shape[1]
     held = bags.sparkSession.sparkContext.broadcast((langs, weights, _unit(sums)))
 
@@ -188,7 +205,7 @@ def _regrouped(bags: DataFrame, langs: dict[str, int], weights: np.ndarray, sums
 
     total = _tallied(bags, (BUCKETS + 1) * clusters, tally)
     held.destroy()
-    return total[: BUCKETS * clusters].reshape(BUCKETS, clusters) / UNITS, total[BUCKETS * clusters :]
+    return total[: BUCKETS * clusters].reshape(BUCKETS, clusters), total[BUCKETS * clusters :]
 
 
 def learn_topics(docs: DataFrame) -> Topics:
@@ -212,7 +229,7 @@ def learn_topics(docs: DataFrame) -> Topics:
     for _ in range(STEPS):
         sums, sizes = _regrouped(bags, langs, weights, sums)
     work.drop("bags")
-    return Topics(langs, weights, _unit(_joined(sums, sizes)))
+    return Topics(langs, weights, _unit(_joined(sums / UNITS, sizes)))
 
 
 def with_topics(docs: DataFrame, topics: Topics) -> DataFrame:
