@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm.work_tables import stored
+from caseflow.operators.graphs import stored
 from caseflow.sources.tables import read_table
 
 #: A term counts if at least so many documents of its language have it.

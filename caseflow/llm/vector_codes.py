@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.work_tables import stored
+from caseflow.operators.graphs import stored
 from caseflow.sources.tables import read_table
 
 PARTS = 16

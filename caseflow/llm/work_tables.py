@@ -17,14 +17,6 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Like ``cut_lineage``, as a Parquet table, which takes less room than a checkpoint where rows hold arrays."""
-    path = new_work_dir(df.sparkSession, purpose)
-    with freed_shuffles(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 class WorkTables:
     """Intermediate Parquet tables of one run in the shared folder. Those that nothing reads any more can go before it ends."""
 

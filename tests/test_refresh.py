@@ -228,6 +228,8 @@ def test_full_rebuild_replaces_both_tables(spark, sf0001, workdir):
     serving.seed_store(spark.read.parquet(f"{sf0001}/regional_based.parquet"), store)
     rollup = RF.rebuild_regional(spark, spark.read.parquet(f"{sf0001}/case_reports.parquet"), daily, store)
     assert_same(RF.read_daily(spark, daily), sf0001, RF.DAILY_FILE_COMPACTION_SQL)
+    # The sums are read from a table's columns, not from whole rows.
+    assert rollup.inputFiles() and all(path.endswith(".parquet") for path in rollup.inputFiles())
     stored = serving.read_store(spark, store, S.REGIONAL_SERVING_SCHEMA)
     sums = [F.count("*"), F.sum("confirmed"), F.sum("death")]
     assert stored.agg(*sums).first() == rollup.agg(*sums).first()
