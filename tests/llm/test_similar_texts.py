@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from caseflow.llm import jaccard_join, line_dedup, similar_sets
+from caseflow.llm import features, jaccard_join, line_dedup, similar_sets
 
 
 def components(nodes, edges):
@@ -130,6 +131,13 @@ def test_repeated_lines_against_brute_force(spark):
     assert {k: sorted(v, key=str) for k, v in got.items()} == {k: sorted(v, key=str) for k, v in expected.items()}
 
 
+def test_sets_of_many_lines_are_found_together():
+    counts = np.array([0, 3, 0, 1, 4, 0])
+    hashes = np.array([7, 2, 7, 7, 9, 7, 9, 1], np.uint32)
+    expected = [np.array(x, np.uint32).tobytes() for x in ([], [2, 7], [], [7], [1, 7, 9], [])]
+    assert features.packed_sets(hashes, counts) == expected
+
+
 def test_pruning_spares_pairs_at_the_threshold():
     """A pair at the threshold has 0.8 n equal values on average; the limit lies well below."""
     assert similar_sets.least_matches(16, 0.8, 0.001) <= 9
