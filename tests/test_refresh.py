@@ -256,3 +256,24 @@ def test_compaction_leaves_compact_partitions_alone(spark, workdir):
     assert RF.compact_daily(spark, workdir)["replaced"] == [str(day[1])]
     assert RF.compact_daily(spark, workdir)["replaced"] == []
     assert sorted(r["id"] for r in RF.read_daily(spark, workdir).collect()) == [0, 1, 1]
+
+
+def _made_up_reports(spark, days, places):
+    """Made-up reports, the places of each day in falling order."""
+    rows = [(i, day, None, 1, None, 1, None, None, None, None, None, None, f"C{places - i:03d}", None, None, None, None) for day in days for i in range(places)]
+    return spark.createDataFrame(rows, S.FEED_SCHEMA)
+
+
+def _assert_sorted(paths):
+    for path in paths:
+        names = pq.read_table(path)["country_region"].to_pylist()
+        assert names == sorted(names)
+
+
+def test_a_large_date_is_written_by_several_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    feed = _made_up_reports(spark, [START], 80)
+    partitions.write_partitioned(feed, f"{workdir}/daily")
+    stored = list(_files(f"{workdir}/daily"))
+    assert len(stored) > 2 and sum(pq.read_metadata(path).num_rows for path in stored) == 80
+    _assert_sorted(stored)
