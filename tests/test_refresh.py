@@ -270,6 +270,24 @@ def _assert_sorted(paths):
         assert names == sorted(names)
 
 
+def test_compaction_sorts_whole_files_without_a_shuffle(spark, workdir, monkeypatch):
+    days = [START, START + dt.timedelta(1)]
+    feed = _made_up_reports(spark, days, 20)
+    # Another tool's files: the first day in one piece, the second in two.
+    feed.where(F.col("updated") == days[0]).coalesce(1).write.partitionBy("updated").parquet(workdir, mode="append")
+    for half in ("id < 10", "id >= 10"):
+        feed.where(F.col("updated") == days[1]).where(half).coalesce(1).write.partitionBy("updated").parquet(workdir, mode="append")
+    shuffled = []
+    dealt = partitions._dealt
+    monkeypatch.setattr(partitions, "_dealt", lambda df, *keys: shuffled.extend(r[0] for r in df.select("updated").distinct().collect()) or dealt(df, *keys))
+    assert RF.compact_daily(spark, workdir)["replaced"] == [str(day) for day in days]
+    assert shuffled == [days[1]]
+    stored = [path for path in _files(workdir) if "/load=" in path]
+    assert len(stored) == 2
+    _assert_sorted(stored)
+    assert sorted(RF.read_daily(spark, workdir).collect()) == sorted(feed.collect())
+
+
 def test_a_large_date_is_written_by_several_tasks(spark, workdir, monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
     feed = _made_up_reports(spark, [START], 80)
