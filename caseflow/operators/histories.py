@@ -170,19 +170,19 @@ def repair_reports(feed: DataFrame) -> DataFrame:
     """
     used = feed.where(F.col(S.UPDATED).isNotNull() & F.col("iso2").isNotNull() & (F.col(S.COUNTRY).isNull() | ~is_world_row()))
     changes = {S.CONFIRMED_CHANGE: "confirmed", S.DEATHS_CHANGE: "deaths"}
-    broken = used.where(F.greatest(*(F.col(c).isNull() for c in (S.COUNTRY, *changes)))).dropDuplicates([S.ID])
 
-    named = used.where(F.col(S.COUNTRY).isNotNull()).select(S.ID, "iso2", S.COUNTRY).dropDuplicates([S.ID])
+    named = used.where(F.col(S.COUNTRY).isNotNull()).select(S.ID, "iso2", S.COUNTRY).distinct()
     names = named.groupBy("iso2", S.COUNTRY).agg(F.count("*").alias("n")).groupBy("iso2").agg(F.min(F.struct(-F.col("n"), S.COUNTRY)).alias("most"))
-    broken = broken.join(names.select("iso2", F.col(f"most.{S.COUNTRY}").alias("usual_name")), "iso2", "left")
 
-    # A place has one row a date before its dates are put in order.
+    # All reports of a place meet once, with few columns; only broken ones bring the others along.
+    # The hash comes first, as numbers are sorted faster than names.
     place = ("iso2", S.ADMIN1, S.ADMIN2)
-    latest = F.max(F.struct(S.LOAD_TIME, S.ID, *changes.values())).alias("latest")
-    dates = used.groupBy(*place, S.UPDATED).agg(latest)
-    before = dates.select(*(F.col(c).alias(f"at_{c}") for c in (*place, S.UPDATED)), F.lag("latest").over(Window.partitionBy(*place).orderBy(S.UPDATED)).alias("before"))
-    same = [F.col(c).eqNullSafe(F.col(f"at_{c}")) for c in (S.ADMIN1, S.ADMIN2)]
-    found = broken.join(before, [F.col("iso2") == F.col("at_iso2"), F.col(S.UPDATED) == F.col(f"at_{S.UPDATED}"), *same], "left")
+    broken = F.greatest(*(F.col(c).isNull() for c in (S.COUNTRY, *changes)))
+    totals = F.struct(S.UPDATED, S.LOAD_TIME, S.ID, *changes.values()).alias("totals")
+    reports = used.select(F.xxhash64(*place).alias("place"), *place, S.UPDATED, totals, F.when(broken, F.struct(*S.FEED_COLUMNS)).alias("report"))
+    earlier = Window.partitionBy("place", *place).orderBy(F.unix_date(S.UPDATED).cast("long")).rangeBetween(Window.unboundedPreceding, -1)
+    found = reports.withColumn("before", F.max("totals").over(earlier)).where("report is not null").select("report.*", "before").dropDuplicates([S.ID])
+    found = found.join(names.select("iso2", F.col(f"most.{S.COUNTRY}").alias("usual_name")), "iso2", "left")
 
     def change(name: str, total: str) -> Column:
         grown = F.col(total).cast("long") - F.col(f"before.{total}")

@@ -89,6 +89,12 @@ def test_dropped_reports_match_sql(spark, request, tables):
     assert_same(C.recover_dropped_reports(spark, folder), folder, C.RECOVER_DROPPED_REPORTS_SQL)
 
 
+def test_repair_passes_once_over_a_places_reports(spark):
+    plan = histories.repair_reports(feed_of(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    # Only the usual names are joined; the totals before a report come from its place's own history.
+    assert plan.count("Join ") == 1 and plan.count("Window ") == 1
+
+
 def test_repaired_reports_reach_every_table_once(spark, workdir, monkeypatch):
     def report(id, day, country="A", change=0, total=None, deaths=0, at=None, iso="AA", place=None):
         values = {"id": id, "updated": DAY + dt.timedelta(day), "country_region": country, "confirmed_change": change, "confirmed": total}
