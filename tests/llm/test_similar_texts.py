@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseflow.llm import features, jaccard_join, line_dedup, similar_sets
@@ -131,6 +132,14 @@ def test_repeated_lines_against_brute_force(spark):
     assert {k: sorted(v, key=str) for k, v in got.items()} == {k: sorted(v, key=str) for k, v in expected.items()}
 
 
+def test_a_line_repeated_in_a_batch_is_hashed_once():
+    batch = pa.RecordBatch.from_pydict({"node": [2, 4, 2, 5], "line": ["one line", "another", "one line", "another"]})
+    found = pa.Table.from_batches(line_dedup._sketch(iter([batch]))).to_pydict()
+    assert found["node"] == [2, 4, 5]
+    hashes, counts = features.char_shingles(["one line", "another"], line_dedup.GRAMS[0])
+    assert found["bands"][:2] == features.packed_bands(features.minhash(hashes, counts, line_dedup.BANDS * line_dedup.ROWS)).tolist()
+
+
 def test_sets_of_many_lines_are_found_together():
     counts = np.array([0, 3, 0, 1, 4, 0])
     hashes = np.array([7, 2, 7, 7, 9, 7, 9, 1], np.uint32)
