@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import features
-from caseflow.operators.graphs import cut_lineage, freed_shuffles
+from caseflow.operators.graphs import cut_lineage, freed_shuffles, stored
 from caseflow.llm.work_tables import WorkTables, unused_name
 from caseflow.sources.tables import read_table
 
@@ -63,13 +63,20 @@ def _bags(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     count = found.last - found.first
     text = np.repeat(np.arange(len(encoded)), count)
     key = text * BUCKETS + (found.hashes % np.uint64(BUCKETS)).astype(np.int64)
-    key, times = np.unique(key, return_counts=True)
+    # Short integers are sorted in less than half the time.
+    key, times = np.unique(key.astype(np.min_scalar_type(len(encoded) * BUCKETS)), return_counts=True)
+    key = key.astype(np.int64)
     return key // BUCKETS, key % BUCKETS, (1 + np.log(times)).astype(np.float32), count
 
 
-def _similar(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, centres: np.ndarray, texts: int) -> np.ndarray:
-    """A table (texts, centres) of dot products; words come grouped by text."""
-    return np.stack([np.bincount(text, value * column[bucket], texts) for column in np.ascontiguousarray(centres.T)], axis=1)
+def _topic(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, centres: np.ndarray, texts: int) -> np.ndarray:
+    """The most similar centre of each text, -1 without any in common; words come grouped by text."""
+    if not centres.size or not len(text):
+        return np.full(texts, -1)
+    near, first = np.zeros((texts, centres.shape[1])), np.flatnonzero(np.diff(text, prepend=-1))
+    for k, column in enumerate(np.ascontiguousarray(centres.T)):
+        near[text[first], k] = np.add.reduceat(value * column.take(bucket), first, dtype=float)
+    return np.where(near.max(axis=1) > 0, near.argmax(axis=1), -1)
 
 
 def _unit(centres: np.ndarray) -> np.ndarray:
@@ -112,24 +119,32 @@ def _joined(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _bag_rows(docs: DataFrame) -> DataFrame:
-    """``(draw, lang, buckets, counts)`` of every text with a word; draw is a hash of id and text."""
+def _counted(texts: pd.Series) -> pd.DataFrame:
+    """Number of words of each text, and the buckets and damped counts of the different ones."""
+    out = {"tokens": [], "buckets": [], "counts": []}
+    for _, _, encoded in features.chunks(texts.tolist()):
+        text, bucket, value, count = _bags(encoded)
+        cut = np.searchsorted(text, np.arange(len(encoded) + 1)).tolist()
+        out["tokens"].extend(count.tolist())
+        for name, data in (("buckets", bucket.astype(np.uint16)), ("counts", value)):
+            size, packed = data.itemsize, data.tobytes()
+            out[name].extend(packed[i * size : j * size] for i, j in zip(cut, cut[1:]))
+    return pd.DataFrame(out)
+
+
+def _with_words(docs: DataFrame, name: str) -> DataFrame:
+    """Add a struct ``name`` of ``lang``, ``tokens``, ``buckets`` and ``counts`` to ``docs(text, lang)``."""
+    found = unused_name(docs, "counted")
+    words = F.struct(F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), *(F.col(found)[x].alias(x) for x in ("tokens", "buckets", "counts")))
+    return docs.withColumn(found, F.pandas_udf(_counted, "tokens long, buckets binary, counts binary")("text")).withColumn(name, words).drop(found)
 
-    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i, j, encoded in features.chunks(batch["text"].tolist()):
-                text, bucket, value, _ = _bags(encoded)
-                cut = np.searchsorted(text, np.arange(1, len(encoded)))
-                parts = {"buckets": np.split(bucket.astype(np.uint16), cut), "counts": np.split(value, cut)}
-                rows = batch[["draw", "lang"]].iloc[i:j].assign(**{k: [x.tobytes() for x in v] for k, v in parts.items()})
-                yield rows[rows["buckets"].str.len() > 0]
 
-    rows = docs.where("text is not null").select("text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.xxhash64("doc_id", "text", F.lit("topics")).alias("draw"))
-    return rows.mapInPandas(shrink, "draw long, lang string, buckets binary, counts binary")
+def _topic_draw() -> Column:
+    return F.xxhash64("doc_id", "text", F.lit("topics"))
 
 
 def _unpacked(rows: pd.DataFrame, langs: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where each text of ``_bag_rows`` begins; and the weights' row, bucket and damped count of every word."""
+    """Where each text of ``_with_words`` begins; and the weights' row, bucket and damped count of every word."""
     size = rows["buckets"].str.len().to_numpy(np.int64) // 2
     lang = np.repeat(rows["lang"].map(langs).fillna(0).to_numpy(np.int64), size)
     bucket = np.frombuffer(b"".join(rows["buckets"]), np.uint16).astype(np.int64)
@@ -164,6 +179,8 @@ def _tallied(rows: DataFrame, size: int, tally: Callable[[pd.DataFrame, np.ndarr
         yield pd.DataFrame({"piece": list(held), "total": [_packed(x) for x in held.values()]})
 
     schema = "piece int, total binary"
+    # Each task hands on a whole array, so there are no more tasks than can run at once.
+    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     with freed_shuffles(rows.sparkSession):
         found = rows.mapInPandas(count, schema).repartition("piece").mapInPandas(add, schema).collect()
     out = np.zeros((-(-size // PIECE), PIECE), np.int64)
@@ -198,7 +215,7 @@ def _regrouped(bags: DataFrame, langs: dict[str, int], weights: np.ndarray, sums
         langs, weights, centres = held.value
         first, bucket, value = _vectors(rows, langs, weights)
         end = np.append(first[1:], len(bucket))
-        nearest = np.array([(value[i:j] @ centres.take(bucket[i:j], axis=0)).argmax() for i, j in zip(first, end)])
+        nearest = np.array([(value[i:j] @ centres.take(bucket[i:j], axis=0)).argmax() for i, j in zip(first.tolist(), end.tolist())])
         np.add.at(total, bucket * clusters + np.repeat(nearest, end - first), np.rint(value * UNITS).astype(np.int64))
         # The numbers of texts follow the vectors.
         np.add.at(total, BUCKETS * clusters + nearest, 1)
@@ -216,41 +233,50 @@ def learn_topics(docs: DataFrame) -> Topics:
     step of the clustering. What the driver holds is bounded by BUCKETS and CLUSTERS, whatever the size of the corpus.
     """
     work = WorkTables(docs.sparkSession, "topics")
-    bags = work.store(_bag_rows(docs), "bags")
+    worded = _with_words(docs.select("doc_id", "text", "lang"), "words")
+    topics = _learned(work.store(worded.select(_topic_draw().alias("draw"), "words.*"), "words"))
+    work.drop("words")
+    return topics
+
+
+def _learned(words: DataFrame) -> Topics:
+    """``learn_topics`` from a stored table of the fields of ``_with_words`` and of ``draw``, a hash of id and text."""
+    bags = words.where("tokens > 0").select("draw", "lang", "buckets", "counts")
     # In the order of a hash, the first texts are a random choice to begin with.
     begin = bags.orderBy("draw").limit(CLUSTERS).toPandas()
     if begin.empty:
-        work.drop("bags")
         return Topics({}, np.ones((1, BUCKETS), np.float32), np.zeros((BUCKETS, 0), np.float32))
+    bags = bags.drop("draw")
     langs, weights = _word_weights(bags)
     first, bucket, value = _vectors(begin, langs, weights)
     sums = np.zeros((BUCKETS, len(begin)))
     sums[bucket, np.repeat(np.arange(len(begin)), np.diff(first, append=len(bucket)))] = value
     for _ in range(STEPS):
         sums, sizes = _regrouped(bags, langs, weights, sums)
-    work.drop("bags")
     return Topics(langs, weights, _unit(_joined(sums / UNITS, sizes)))
 
 
+def _nearest(spark: SparkSession, topics: Topics, words: str) -> Column:
+    """The topic of a text from its column of ``_with_words``."""
+    held = spark.sparkContext.broadcast(topics)
+
+    @F.pandas_udf("int")
+    def nearest(lang: pd.Series, buckets: pd.Series, counts: pd.Series) -> pd.Series:
+        model, rows = held.value, pd.DataFrame({"lang": lang, "buckets": buckets, "counts": counts})
+        first, row, bucket, value = _unpacked(rows, model.langs)
+        text = np.repeat(np.arange(len(rows)), np.diff(first, append=len(bucket)))
+        return pd.Series(_topic(text, bucket, value * model.weights[row, bucket], model.centres, len(rows)))
+
+    return nearest(*(F.col(words)[x] for x in ("lang", "buckets", "counts")))
+
+
 def with_topics(docs: DataFrame, topics: Topics) -> DataFrame:
     """Add ``tokens`` and ``topic``, the most similar one of ``topics``, to ``docs(text, lang)``.
 
     Topics are numbers from 0; a text without words, or without a word of any topic, has topic -1.
     """
-    held = docs.sparkSession.sparkContext.broadcast(topics)
-
-    @F.pandas_udf("tokens long, topic int")
-    def nearest(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
-        model, out = held.value, []
-        lang = langs.fillna("").map(model.langs).fillna(0).to_numpy(np.int64)
-        for i, j, encoded in features.chunks(texts.tolist()):
-            text, bucket, value, count = _bags(encoded)
-            near = _similar(text, bucket, value * model.weights[lang[i:j][text], bucket], model.centres, j - i) if model.centres.size else np.zeros((j - i, 1))
-            out.append(pd.DataFrame({"tokens": count, "topic": np.where(near.max(axis=1) > 0, near.argmax(axis=1), -1)}))
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame({"tokens": [], "topic": []})
-
-    held_in = unused_name(docs, "nearest")
-    return docs.withColumn(held_in, nearest("text", F.col("lang").cast("string"))).select("*", f"{held_in}.tokens", f"{held_in}.topic").drop(held_in)
+    words = unused_name(docs, "words")
+    return _with_words(docs, words).select("*", f"{words}.tokens", _nearest(docs.sparkSession, topics, words).alias("topic")).drop(words)
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -315,7 +341,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return cells.withColumn("weight", F.col("weight") * F.lit(whole / total if whole and total else 1.0))
 
 
-def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, sample: float = SAMPLE, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, sample: float = SAMPLE, seed: int = 0, keep_text: bool = True) -> DataFrame:
     """Add ``topic``, ``tokens``, ``weight`` and ``copies`` to ``docs(doc_id, text, source, lang)``.
 
     copies says how often the sample takes a document: on average its weight
@@ -323,10 +349,16 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, sample: fl
     that a rerun agrees. Without ``targets`` each marginal gets its tempered
     shares. A null source or language is a value of its own. Texts without
     words are never taken. Existing columns of the added names are replaced.
+    The documents are stored once with the words found in them, from which all
+    further steps read; without ``keep_text``, neither that table nor the result has the texts.
     """
     added = ["tokens", "topic", "weight", "copies"]
     docs = docs.drop(*added)
-    rows = with_topics(docs, learn_topics(docs))
+    words, draws = unused_name(docs, "words"), unused_name(docs, "draws")
+    worded = _with_words(docs, words).withColumn(draws, F.struct(_topic_draw().alias("topic"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("copies")))
+    held = stored(worded if keep_text else worded.drop("text"), "mixed-words")
+    topics = _learned(held.select(F.col(draws)["topic"].alias("draw"), f"{words}.*"))
+    rows = held.select("*", f"{words}.tokens", _nearest(docs.sparkSession, topics, words).alias("topic")).drop(words)
     names = {name: unused_name(rows, f"{name}_value") for name in MARGINALS}
     keys = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(key) for name, key in names.items()]
     cells = cut_lineage(rows.groupBy(*keys).agg(F.sum("tokens").alias("tokens")))
@@ -334,11 +366,11 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, sample: fl
     weights = _small(cut_lineage(rake(cells, goals).drop("tokens")))
     known = rows.select("*", *keys).join(weights, [*names.values()], "left").drop(*names.values())
     chance = F.coalesce("weight", F.lit(0.0)) * sample
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    return known.withColumns({"weight": F.coalesce("weight", F.lit(0.0)), "copies": F.floor(chance + draw).cast("int")})
+    draw = F.pmod(F.col(draws)["copies"], F.lit(1 << 40)) / (1 << 40)
+    return known.withColumns({"weight": F.coalesce("weight", F.lit(0.0)), "copies": F.floor(chance + draw).cast("int")}).drop(draws)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document goes into a balanced sample of the corpus, and why."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
-    return mix(docs).drop("text")
+    return mix(docs, keep_text=False)
