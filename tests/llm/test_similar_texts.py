@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -147,6 +148,25 @@ def test_sets_of_many_lines_are_found_together():
     assert features.packed_sets(hashes, counts) == expected
 
 
+def test_only_buckets_with_several_nodes_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "PART", 2)
+    rows = [(1, ([10, 20],)), (2, ([10, 30],)), (3, ([10, 20],)), (4, ([-5, 40],)), (5, None)]
+    found = similar_sets.shared_buckets(spark.createDataFrame(rows, "node long, sketch struct<bands: array<long>>"))
+    assert sorted(map(tuple, found.collect())) == [(1, 10, 3), (1, 20, 2), (2, 10, 3), (3, 10, 3), (3, 20, 2)]
+
+
+def test_connected_rows_are_not_compared_again():
+    frame = pd.DataFrame({"bucket": [1] * 6 + [2] * 3, "i": 0, "j": 0, "side": 0})
+    root, seen = np.arange(9), []
+    for a, b in similar_sets.pairs_within(frame, ["bucket", "i", "j"], root):
+        seen += zip(a.tolist(), b.tolist())
+        root[:6] = 0
+    # All of the first group are connected after the first slice, none of the second.
+    assert sorted(seen) == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5), (6, 7), (6, 8), (7, 8)]
+    a, b = np.array([[0, 1 << 63, 0x0102]], np.uint64), np.array([[0, 0, 0x0201]], np.uint64)
+    assert similar_sets.different_bytes(a, b).tolist() == [[0, 1, 2]]
+
+
 def test_pruning_spares_pairs_at_the_threshold():
     """A pair at the threshold has 0.8 n equal values on average; the limit lies well below."""
     assert similar_sets.least_matches(16, 0.8, 0.001) <= 9
